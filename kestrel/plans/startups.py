@@ -40,3 +40,78 @@ def key_overlap_three(a: DataFrame, b: DataFrame, c: DataFrame) -> DataFrame:
     counts = overlap_counts([a, b, c])
     return counts.select(F.col("in_0").alias("in_a"), F.col("in_1").alias("in_b"),
                          F.col("in_2").alias("in_c"), "keys")
+
+
+# Company head-count bands, right-closed: (lower, upper] with their labels.
+SIZE_EDGES = [0, 1, 2, 3, 5, 10, 25, float("inf")]
+SIZE_LABELS = ["1", "2", "3", "4-5", "6-10", "11-25", "26+"]
+TOKEN_PRICE = 2.0
+MIN_CATEGORY_DEALS = 15
+
+
+def staff_education_by_size(people: DataFrame, education: DataFrame, person: str = "person_id",
+                            company: str = "company_id") -> DataFrame:
+    """Per head-count band of companies: staff, staff with and without an
+    education record and both shares.  People are counted once (education
+    rows are reduced to the set of people who have one before the join)."""
+    from kestrel.functions.bands import right_closed_bin
+    sizes = people.groupBy(company).agg(F.count_distinct(person).alias("_size"))
+    educated = education.select(F.col(person)).distinct().withColumn("_educated", F.lit(1))
+    staff = people.select(person, company).distinct().join(educated, person, "left") \
+        .join(sizes, company)
+    number, label = right_closed_bin(F.col("_size"), SIZE_EDGES, SIZE_LABELS)
+    per = staff.groupBy(number.alias("band"), label.alias("size_band")).agg(
+        F.count("*").alias("staff"), F.count("_educated").alias("with_education"))
+    return per.select(
+        "band", "size_band", "staff", "with_education",
+        (F.col("staff") - F.col("with_education")).alias("without_education"),
+        (F.col("with_education") / F.col("staff")).alias("share_with"),
+        ((F.col("staff") - F.col("with_education")) / F.col("staff")).alias("share_without"))
+
+
+def deal_review(companies: DataFrame, acquisitions: DataFrame, company: str = "company_id",
+                token_price: float = TOKEN_PRICE, min_deals: int = MIN_CATEGORY_DEALS) -> DataFrame:
+    """Deal candidates and prices as rows of (section, key, value, n):
+
+    * ``candidates``: companies with funding rounds or acquired (key NULL);
+    * ``mean_rounds``: mean funding rounds of candidates per status;
+    * ``token_deals``: acquisitions for less than ``token_price`` of companies
+      with known, non-zero funding (key NULL, value = their count);
+    * ``price_median`` and ``price_std``: per category with more than
+      ``min_deals`` positive prices below the category's upper IQR fence,
+      the median and standard deviation of those prices (n = deals kept).
+
+    ``companies`` has company, status, category, funding_total and
+    funding_rounds; ``acquisitions`` has company and price_amount."""
+    from kestrel.operators.outliers import iqr_fences
+    acquired = acquisitions.select(company).distinct().withColumn("_acquired", F.lit(True))
+    marked = companies.join(acquired, company, "left")
+    candidate = (F.coalesce(F.col("funding_rounds"), F.lit(0)) > 0) | F.col("_acquired").isNotNull()
+    cands = marked.where(candidate)
+    section = [
+        cands.agg(F.lit("candidates").alias("section"), F.lit(None).cast("string").alias("key"),
+                  F.count("*").cast("double").alias("value"), F.count("*").alias("n")),
+        cands.groupBy(F.col("status").alias("key")).agg(
+            F.lit("mean_rounds").alias("section"), F.avg("funding_rounds").alias("value"),
+            F.count("*").alias("n")).select("section", "key", "value", "n")]
+    deals = acquisitions.join(companies.select(company, "category", "funding_total"), company, "left")
+    token = deals.where((F.col("price_amount") < token_price) & F.col("funding_total").isNotNull()
+                        & (F.col("funding_total") != 0))
+    section.append(token.agg(F.lit("token_deals").alias("section"), F.lit(None).cast("string").alias("key"),
+                             F.count("*").cast("double").alias("value"), F.count("*").alias("n")))
+    positive = deals.where(F.col("price_amount") > 0).select("category", F.col("price_amount").cast("double").alias("p"))
+    fences = iqr_fences(positive, "p", by="category").select("category", "upper_fence")
+    kept = positive.join(fences, "category").where(F.col("p") < F.col("upper_fence"))
+    from kestrel.operators.quantiles import exact_quantiles
+    stats = kept.groupBy("category").agg(F.count("*").alias("n"), F.stddev_samp("p").alias("_std")) \
+        .where(F.col("n") > min_deals)
+    med = exact_quantiles(kept, "p", {"_median": 0.5}, by="category").drop("n")
+    spread = stats.join(med, "category")
+    section.append(spread.select(F.lit("price_median").alias("section"), F.col("category").alias("key"),
+                                 F.col("_median").alias("value"), "n"))
+    section.append(spread.select(F.lit("price_std").alias("section"), F.col("category").alias("key"),
+                                 F.col("_std").alias("value"), "n"))
+    out = section[0]
+    for s in section[1:]:
+        out = out.unionByName(s)
+    return out

@@ -22,3 +22,74 @@ def salary_range(vacancies: DataFrame) -> DataFrame:
     return stats.select(round_half_away(F.col("_from_mean"), 0).alias("from_mean"),
                         "from_min", "from_max",
                         round_half_away(F.col("_to_mean"), 0).alias("to_mean"), "to_min", "to_max")
+
+
+# Breakdowns of the vacancy table: (name, grouping columns, how many top rows; None keeps all).
+BREAKDOWNS = [
+    ("area", ["area"], 5),
+    ("employer", ["employer"], 10),
+    ("employment", ["employment"], 10),
+    ("schedule", ["schedule"], 10),
+    ("schedule_employment", ["schedule", "employment"], 10),
+    ("first_skill", ["key_skill"], 10),
+    ("experience", ["experience"], None),
+]
+
+
+def vacancy_breakdowns(vacancies: DataFrame, breakdowns=BREAKDOWNS) -> DataFrame:
+    """Vacancy counts per breakdown with its own top-k (ties by value): rows of
+    (breakdown, value, second_value, vacancies, rank).  NULL is a value.
+
+    All breakdowns come from one grouping-sets aggregate; each top-k is a
+    distributed take-ordered over that aggregate's rows of one set."""
+    from pyspark.sql import Window
+    columns = sorted({c for _, cols, _ in breakdowns for c in cols})
+    sets = [cols for _, cols, _ in breakdowns]
+    counts = vacancies.groupingSets(sets, *columns).agg(
+        F.count("*").alias("vacancies"), F.grouping_id(*columns).alias("_gid"))
+    parts = []
+    for name, cols, k in breakdowns:
+        gid = sum(1 << (len(columns) - 1 - i) for i, c in enumerate(columns) if c not in cols)
+        rows = counts.where(F.col("_gid") == gid).select(
+            F.col(cols[0]).cast("string").alias("value"),
+            (F.col(cols[1]).cast("string") if len(cols) > 1 else F.lit(None).cast("string")).alias("second_value"),
+            "vacancies")
+        order = [F.col("vacancies").desc(), F.col("value").asc_nulls_first(),
+                 F.col("second_value").asc_nulls_first()]
+        top = rows.orderBy(*order).limit(k) if k else rows
+        parts.append(top.select(F.lit(name).alias("breakdown"), "value", "second_value", "vacancies",
+                                F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank")))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def _title_matches(patterns) -> F.Column:
+    cond = None
+    for p in patterns:
+        c = F.col("title").contains(p)
+        cond = c if cond is None else cond | c
+    return F.coalesce(cond, F.lit(False))
+
+
+def grade_share(vacancies: DataFrame, patterns) -> DataFrame:
+    """Vacancies per experience level among titles containing any pattern
+    (case-sensitive), with their percent of those vacancies (2 decimals)."""
+    matching = vacancies.where(_title_matches(patterns))
+    per = matching.groupBy("experience").agg(F.count("*").alias("vacancies"))
+    total = matching.agg(F.count("*").alias("_n"))
+    return per.crossJoin(F.broadcast(total)).select(
+        "experience", "vacancies",
+        round_half_away(F.col("vacancies") * 100.0 / F.col("_n"), 2).alias("percent"))
+
+
+def employer_offers(vacancies: DataFrame, patterns, k: int = 5) -> DataFrame:
+    """The ``k`` (employer, schedule, employment) combinations with most
+    matching vacancies (ties by the combination), with mean salary bounds
+    (2 decimals)."""
+    per = vacancies.where(_title_matches(patterns)).groupBy("employer", "schedule", "employment").agg(
+        round_half_away(F.avg("salary_from"), 2).alias("salary_from_mean"),
+        round_half_away(F.avg("salary_to"), 2).alias("salary_to_mean"),
+        F.count("*").alias("vacancies"))
+    return per.orderBy(F.col("vacancies").desc(), "employer", "schedule", "employment").limit(k)
