@@ -309,3 +309,21 @@ SELECT "column", missing, missing / (SELECT n FROM t) AS share FROM m
 UNION ALL
 SELECT '__all__', sum(missing), sum(missing) / ((SELECT n FROM t) * 11) FROM m
 """
+
+
+# Listing columns for the correlation matrix: interval-scaled, then categorical.
+PHIK_INTERVAL = ["last_price", "total_area", "price_per_m2", "rooms", "balcony", "ceiling_height",
+                 "floor", "days_exposition"]
+PHIK_CATEGORICAL = ["type", "main_city", "exposition_month"]
+
+
+def listing_phik_matrix(spark: SparkSession, root: str) -> DataFrame:
+    """phi-K correlation of every pair of trimmed-listing columns, to see which
+    attributes move with the price."""
+    from kestrel.operators.correlation import phik_matrix
+    flats = _trimmed(spark, root).select(
+        *[c for c in PHIK_INTERVAL if c != "price_per_m2"], "type",
+        _price_per_m2().alias("price_per_m2"),
+        (F.col("city") == MAIN_CITY).alias("main_city"),
+        F.month("first_day_exposition").alias("exposition_month"))
+    return phik_matrix(flats, PHIK_INTERVAL, PHIK_CATEGORICAL)
