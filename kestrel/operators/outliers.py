@@ -83,3 +83,14 @@ def strictly_inside(col: str, low: Column | None = None, high: Column | None = N
     if high is not None:
         cond = cond & (c < high)
     return (c.isNull() | cond) if keep_null else (c.isNotNull() & cond)
+
+
+def trim_above_iqr_fence(df: DataFrame, value: str, by: Sequence[str] | str | None = None,
+                         k: float = 1.5) -> DataFrame:
+    """Keep rows whose ``value`` is strictly below their group's upper fence
+    q3 + k x IQR (interpolated quartiles); NULL values are dropped.  The fence
+    table has one row per group and joins back by key."""
+    by = as_list(by)
+    fences = iqr_fences(df.where(F.col(value).isNotNull()), value, by=by, k=k).select(*by, "upper_fence")
+    joined = df.join(fences, by, "inner") if by else with_row(df, fences)
+    return joined.where(F.col(value) < F.col("upper_fence")).drop("upper_fence")

@@ -83,7 +83,7 @@ def deal_review(companies: DataFrame, acquisitions: DataFrame, company: str = "c
 
     ``companies`` has company, status, category, funding_total and
     funding_rounds; ``acquisitions`` has company and price_amount."""
-    from kestrel.operators.outliers import iqr_fences
+    from kestrel.operators.outliers import trim_above_iqr_fence
     acquired = acquisitions.select(company).distinct().withColumn("_acquired", F.lit(True))
     marked = companies.join(acquired, company, "left")
     candidate = (F.coalesce(F.col("funding_rounds"), F.lit(0)) > 0) | F.col("_acquired").isNotNull()
@@ -100,8 +100,7 @@ def deal_review(companies: DataFrame, acquisitions: DataFrame, company: str = "c
     section.append(token.agg(F.lit("token_deals").alias("section"), F.lit(None).cast("string").alias("key"),
                              F.count("*").cast("double").alias("value"), F.count("*").alias("n")))
     positive = deals.where(F.col("price_amount") > 0).select("category", F.col("price_amount").cast("double").alias("p"))
-    fences = iqr_fences(positive, "p", by="category").select("category", "upper_fence")
-    kept = positive.join(fences, "category").where(F.col("p") < F.col("upper_fence"))
+    kept = trim_above_iqr_fence(positive, "p", by="category")
     from kestrel.operators.quantiles import exact_quantiles
     stats = kept.groupBy("category").agg(F.count("*").alias("n"), F.stddev_samp("p").alias("_std")) \
         .where(F.col("n") > min_deals)
