@@ -70,7 +70,8 @@ def test_split_entities(spark):
     df = spark.createDataFrame(rows, "company_id int, name string, round_id int, raised double")
     companies, rounds = split_entities(df, ["company_id", "name"], ["round_id", "company_id", "raised"])
     assert sorted(tuple(r) for r in companies.collect()) == [(1, "acme"), (2, "beta")]
-    assert sorted(tuple(r) for r in rounds.collect()) == [(10, 1, 100.0), (11, 1, 200.0), (None, 2, None)]
+    assert sorted((tuple(r) for r in rounds.collect()), key=str) == sorted(
+        [(10, 1, 100.0), (11, 1, 200.0), (None, 2, None)], key=str)
 
 
 def test_trim_above_iqr_fence(spark):
