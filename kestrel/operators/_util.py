@@ -16,12 +16,33 @@ def as_list(cols: str | Sequence[str] | None) -> list[str]:
     return list(cols)
 
 
+def with_row(df: DataFrame, one_row: DataFrame) -> DataFrame:
+    """Attach every column of ``one_row`` (a global aggregate: at most one
+    row) to every row of ``df``.
+
+    The row is evaluated once as a scalar subquery and read as a constant,
+    so ``df`` keeps its partitioning: no join, no exchange, no broadcast of
+    anything that grows with the data.  An empty ``one_row`` gives NULLs.
+    """
+    packed = one_row.select(F.struct(*[F.col(c) for c in one_row.columns]).alias("_row")).scalar()
+    return df.select("*", *[packed[c].alias(c) for c in one_row.columns])
+
+
+def one_row_of(*parts: DataFrame) -> DataFrame:
+    """Put the columns of several one-row aggregates side by side in one row."""
+    first, *rest = parts
+    for part in rest:
+        first = with_row(first, part)
+    return first
+
+
 def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str],
                    how: str = "inner") -> DataFrame:
-    """Join on same-named keys where NULL matches NULL; keeps one copy of each key."""
+    """Join on same-named keys where NULL matches NULL; keeps one copy of each key.
+    With no keys, ``right`` must be one row, which is attached to every row."""
     keys = list(keys)
     if not keys:
-        return left.crossJoin(right) if how == "inner" else left.join(right, how=how)
+        return with_row(left, right)
     r = right.select(*[F.col(k).alias(f"__r_{k}") for k in keys],
                      *[c for c in right.columns if c not in keys])
     cond = None

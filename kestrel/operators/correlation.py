@@ -29,6 +29,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from kestrel.operators._util import with_row
+
 DEFAULT_BINS = 10
 
 _NODES, _WEIGHTS = np.polynomial.legendre.leggauss(48)
@@ -131,7 +133,7 @@ def phik_matrix(df: DataFrame, interval: Sequence[str], categorical: Sequence[st
     if interval:
         ranges = df.agg(*[F.min(F.col(c).cast("double")).alias(f"_lo_{c}") for c in interval],
                         *[F.max(F.col(c).cast("double")).alias(f"_hi_{c}") for c in interval])
-        staged = df.crossJoin(F.broadcast(ranges))
+        staged = with_row(df, ranges)
     else:
         staged = df
     codes = []

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from kestrel.functions.numeric import safe_ratio
 from kestrel.functions.probability import normal_quantile_literal
-from kestrel.operators._util import as_list
+from kestrel.operators._util import as_list, with_row
 from kestrel.operators.inference import z_test_columns
 
 
@@ -145,7 +145,7 @@ def conversion(cohort: DataFrame, user: str, arm: str, goal, a="A", b="B",
         *z_test_columns(F.coalesce(F.col("_ba"), F.lit(0)), F.coalesce(F.col("_va"), F.lit(0)),
                         F.coalesce(F.col("_bb"), F.lit(0)), F.coalesce(F.col("_vb"), F.lit(0)),
                         alternative, alpha))
-    return per_arm.crossJoin(F.broadcast(tests)).select(
+    return with_row(per_arm, tests).select(
         arm, "visitors", "buyers", safe_ratio("buyers", "visitors").alias("rate"),
         "lift_percent", "z_statistic", "p_value", "reject")
 

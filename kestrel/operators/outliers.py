@@ -7,7 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kestrel.operators._util import as_list
+from kestrel.operators._util import as_list, with_row
 from kestrel.operators.quantiles import exact_quantiles
 
 
@@ -34,11 +34,6 @@ def percentile_limits(df: DataFrame, rules: Mapping[str, tuple[str, float]],
                    for limit, (c, p) in rules.items()])
 
 
-def with_row(df: DataFrame, one_row: DataFrame) -> DataFrame:
-    """Attach the columns of a one-row DataFrame to every row (broadcast)."""
-    return df.crossJoin(F.broadcast(one_row))
-
-
 def iqr_fences(df: DataFrame, value: str, by: Sequence[str] | str | None = None,
                k: float = 1.5, extra: Mapping[str, float] | None = None) -> DataFrame:
     """Per group: n, q1, median, q3 (linear), lower/upper fences at k x IQR,
@@ -66,7 +61,7 @@ def row_loss(before: DataFrame, after: DataFrame, step: str) -> DataFrame:
     of the original rows."""
     b = before.agg(F.count("*").alias("rows_before"))
     a = after.agg(F.count("*").alias("rows_after"))
-    return (b.crossJoin(a)
+    return (with_row(b, a)
             .select(F.lit(step).alias("step"), "rows_before", "rows_after",
                     (F.col("rows_before") - F.col("rows_after")).alias("removed"),
                     F.try_divide((F.col("rows_before") - F.col("rows_after")) * 100.0,

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kestrel.operators._util import is_floating
+from kestrel.operators._util import is_floating, with_row
 
 _INT_TYPES = {"byte": 0, "short": 1, "integer": 2, "long": 3}
 _INT_RANGES = [("tinyint", -(2 ** 7), 2 ** 7 - 1), ("smallint", -(2 ** 15), 2 ** 15 - 1),
@@ -69,7 +69,7 @@ def profile_categories(df: DataFrame, columns: Sequence[str]) -> DataFrame:
         for c in columns])).alias("r")).select("r.*")
     counts = long.groupBy("column", "value").agg(F.count("*").alias("rows"))
     total = df.agg(F.count("*").alias("_n"))
-    return counts.crossJoin(F.broadcast(total)) \
+    return with_row(counts, total) \
         .withColumn("share", F.col("rows") / F.col("_n")).drop("_n")
 
 

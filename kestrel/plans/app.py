@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from kestrel.functions.bands import threshold_flag
 from kestrel.functions.dates import hours_between
+from kestrel.operators._util import with_row
 from kestrel.operators.experiments import (arm_balance, covariate_balance, distinct_by_arm,
                                            duration_days, rate_readout, sample_size)
 from kestrel.operators.inference import t_test_two_sample
@@ -87,7 +88,7 @@ def app_session_depth(spark: SparkSession, root: str) -> DataFrame:
     log = sessions(spark, root)
     per = log.groupBy("page_counter").agg(F.count("*").alias("sessions"))
     total = log.agg(F.count("*").alias("_n"))
-    return per.crossJoin(F.broadcast(total)) \
+    return with_row(per, total) \
         .select("page_counter", "sessions", (F.col("sessions") / F.col("_n")).alias("share"))
 
 
@@ -172,7 +173,7 @@ def ab_duration(spark: SparkSession, root: str) -> DataFrame:
     daily = history.groupBy("session_date").agg(F.count_distinct("user_id").alias("_users"))
     mean_daily = daily.agg(F.ceil(F.avg("_users")).cast("long").alias("mean_daily_users"))
     n = history_sample_size(history).select(F.col("n_normal").alias("n_per_arm"))
-    return mean_daily.crossJoin(n).select(
+    return with_row(mean_daily, n).select(
         "mean_daily_users", "n_per_arm",
         duration_days(F.col("mean_daily_users"), F.col("n_per_arm")).alias("days"))
 

@@ -12,6 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from kestrel.operators._util import with_row
+
 # Login channels in the order that decides a donor's first channel.
 CHANNELS = ["vk", "ok", "tg", "yandex", "google"]
 
@@ -87,7 +89,7 @@ def cohort_frequency(donations: DataFrame, as_of=None, donor: str = "donor_id",
         ref = donations.agg(F.max(date).alias("_as_of"))
     else:
         ref = donations.sparkSession.range(1).select(F.lit(as_of).cast("date").alias("_as_of"))
-    per = per.crossJoin(F.broadcast(ref))
+    per = with_row(per, ref)
     span = F.datediff("_last", "_first")
     gap = F.when(F.col("_n") > 1, span / (F.col("_n") - 1)) if exact else F.floor(span / F.col("_n"))
     band = None

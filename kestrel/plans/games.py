@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from kestrel.functions.dates import combine_date_time
 from kestrel.functions.numeric import round_half_away, safe_ratio
+from kestrel.operators._util import one_row_of, with_row
 from kestrel.operators.quantiles import exact_quantiles
 from kestrel.operators.ranks import ntile_of_row, row_numbers
 from kestrel.session import new_run_dir
@@ -146,9 +147,9 @@ def popularity(purchases: DataFrame, players: DataFrame) -> DataFrame:
     buys = purchases.where(is_buy())
     per = buys.groupBy("item_code").agg(
         F.count("*").alias("sales"), F.count_distinct("id").alias("buyers"))
-    totals = buys.agg(F.count("*").alias("_sales")).crossJoin(
-        players.agg(F.count("*").alias("_players")))
-    return per.crossJoin(F.broadcast(totals)).select(
+    totals = one_row_of(buys.agg(F.count("*").alias("_sales")),
+                        players.agg(F.count("*").alias("_players")))
+    return with_row(per, totals).select(
         "item_code", "sales", (F.col("sales") / F.col("_sales")).alias("sales_share"),
         "buyers", (F.col("buyers") / F.col("_players")).alias("buyer_share"))
 

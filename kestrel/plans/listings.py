@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from kestrel.functions.dates import add_days, month_name
 from kestrel.functions.numeric import round_half_away, safe_ratio
 from kestrel.operators.distributions import box_stats, describe
-from kestrel.operators.outliers import percentile_limits, strictly_inside, with_row
+from kestrel.operators._util import one_row_of, with_row
+from kestrel.operators.outliers import percentile_limits, strictly_inside
 from kestrel.operators.profile import profile_missing
 from kestrel.operators.quantiles import exact_quantiles
 from kestrel.session import new_run_dir
@@ -58,7 +59,7 @@ def listing_outlier_trim(spark: SparkSession, root: str) -> DataFrame:
     written = spark.read.parquet(f"{out}/listings")
     before = flats.agg(F.count("*").alias("rows_before"))
     after = written.agg(F.count("*").alias("rows_after"))
-    report = (limits.crossJoin(before).crossJoin(after)
+    report = (one_row_of(limits, before, after)
               .withColumn("removed", F.col("rows_before") - F.col("rows_after"))
               .withColumn("removed_percent", F.col("removed") * 100.0 / F.col("rows_before")))
     report.write.mode("error").parquet(f"{out}/report")

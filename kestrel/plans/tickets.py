@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from kestrel.functions.bands import right_closed_bin
 from kestrel.functions.dates import hours_between, season_of, weekday
 from kestrel.functions.numeric import relative_change, safe_ratio
+from kestrel.operators._util import one_row_of, with_row
 from kestrel.operators.aggregates import share_of_total
 from kestrel.operators.distributions import histogram
 from kestrel.operators.inference import mann_whitney, shapiro_wilk
@@ -97,13 +98,13 @@ def ticket_order_preparation(spark: SparkSession, root: str) -> DataFrame:
     out = new_run_dir(spark, "ticket_order_preparation")
     table.write.mode("error").parquet(f"{out}/orders")
     written = spark.read.parquet(f"{out}/orders")
-    counts = (orders.agg(F.count("*").alias("raw_rows"))
-              .crossJoin(trimmed.agg(F.count("*").alias("after_trim")))
-              .crossJoin(folded.agg(F.count("*").alias("after_fold")))
-              .crossJoin(written.agg(
-                  F.count("*").alias("prepared_rows"),
-                  F.count_if(F.col("revenue_rub").isNull()).alias("without_rate"),
-                  F.count_if(F.col("event_type_main").isNull()).alias("without_event"))))
+    counts = one_row_of(orders.agg(F.count("*").alias("raw_rows")),
+                        trimmed.agg(F.count("*").alias("after_trim")),
+                        folded.agg(F.count("*").alias("after_fold")),
+                        written.agg(
+                            F.count("*").alias("prepared_rows"),
+                            F.count_if(F.col("revenue_rub").isNull()).alias("without_rate"),
+                            F.count_if(F.col("event_type_main").isNull()).alias("without_event")))
     report = counts.select(
         "*",
         (F.col("raw_rows") - F.col("after_trim")).alias("trim_removed"),
@@ -132,7 +133,7 @@ def ticket_event_key_overlap(spark: SparkSession, root: str) -> DataFrame:
     orphan_keys = masks.where(F.col("mask") == 1).select("event_id")
     orphans = orders.join(orphan_keys, "event_id", "left_semi") \
         .agg(F.count("*").alias("orders_without_event"))
-    return sizes.crossJoin(orphans)
+    return with_row(sizes, orphans)
 
 
 def ticket_revenue_fences(spark: SparkSession, root: str) -> DataFrame:
@@ -304,7 +305,7 @@ def _device_test(sample: DataFrame, value: str) -> DataFrame:
         F.max(F.when(F.col("device") == "mobile", F.col("p_value"))).alias("shapiro_p_a"),
         F.max(F.when(F.col("device") == "desktop", F.col("p_value"))).alias("shapiro_p_b"))
     mw = mann_whitney(sample, value, "device", "mobile", "desktop", "greater")
-    return mw.crossJoin(F.broadcast(sw)).select(
+    return with_row(mw, sw).select(
         "n_a", "n_b", "shapiro_p_a", "shapiro_p_b", "u_statistic", "p_value", "reject")
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kestrel.functions.numeric import round_half_away
+from kestrel.operators._util import with_row
 
 
 def salary_range(vacancies: DataFrame) -> DataFrame:
@@ -79,7 +80,7 @@ def grade_share(vacancies: DataFrame, patterns) -> DataFrame:
     matching = vacancies.where(_title_matches(patterns))
     per = matching.groupBy("experience").agg(F.count("*").alias("vacancies"))
     total = matching.agg(F.count("*").alias("_n"))
-    return per.crossJoin(F.broadcast(total)).select(
+    return with_row(per, total).select(
         "experience", "vacancies",
         round_half_away(F.col("vacancies") * 100.0 / F.col("_n"), 2).alias("percent"))
 

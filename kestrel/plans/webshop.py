@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kestrel.functions.numeric import safe_ratio
+from kestrel.operators._util import one_row_of, with_row
 from kestrel.operators.experiments import (arm_balance, clean_participants, contamination,
                                            conversion, lifetime_days)
 from kestrel.operators.setops import overlap_two
@@ -84,8 +85,8 @@ def ab_clean_cohort(spark: SparkSession, root: str) -> DataFrame:
     table.write.mode("error").parquet(f"{out}/cohort")
     studied_users = participants.where(F.col("ab_test") == STUDIED_TEST).select("user_id").distinct()
     kept = clean_participants(participants, STUDIED_TEST)
-    report = studied_users.join(kept, "user_id", "left_anti").agg(
-        F.count("*").alias("users_dropped")).crossJoin(
+    report = one_row_of(
+        studied_users.join(kept, "user_id", "left_anti").agg(F.count("*").alias("users_dropped")),
         studied_users.agg(F.count("*").alias("studied_users")))
     report.write.mode("error").parquet(f"{out}/report")
     return spark.read.parquet(f"{out}/cohort")
@@ -97,7 +98,7 @@ def ab_event_counts(spark: SparkSession, root: str) -> DataFrame:
     per_name = c.groupBy("event_name").agg(F.count("*").alias("events"),
                                            F.count_distinct("user_id").alias("users"))
     active = c.agg(F.count_distinct("user_id").alias("active_users"))
-    return per_name.crossJoin(F.broadcast(active))
+    return with_row(per_name, active)
 
 
 def ab_conversion_test(spark: SparkSession, root: str) -> DataFrame:
