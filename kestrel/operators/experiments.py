@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from kestrel.functions.numeric import safe_ratio
 from kestrel.functions.probability import normal_quantile_literal
-from kestrel.operators._util import as_list, with_row
+from kestrel.operators._util import as_list
 from kestrel.operators.inference import z_test_columns
 
 
@@ -130,23 +130,29 @@ def conversion(cohort: DataFrame, user: str, arm: str, goal, a="A", b="B",
                alpha: float = 0.05, alternative: str = "less") -> DataFrame:
     """Per arm: visitors (distinct users), buyers (distinct users meeting
     ``goal``), rate, lift of b over a in percent, and the pooled z-test of
-    rate_a against rate_b, repeated on both rows."""
-    per_arm = cohort.where(F.col(arm).isin(a, b)).groupBy(arm).agg(
-        F.count_distinct(user).alias("visitors"),
-        F.count_distinct(F.when(goal, F.col(user))).alias("buyers"))
-    wide = per_arm.agg(
-        F.max(F.when(F.col(arm) == F.lit(a), F.col("visitors"))).alias("_va"),
-        F.max(F.when(F.col(arm) == F.lit(a), F.col("buyers"))).alias("_ba"),
-        F.max(F.when(F.col(arm) == F.lit(b), F.col("visitors"))).alias("_vb"),
-        F.max(F.when(F.col(arm) == F.lit(b), F.col("buyers"))).alias("_bb"))
+    rate_a against rate_b, repeated on both rows.
+
+    Both arms are counted in one aggregate (one row), which then unfolds
+    into a row per arm, so the cohort is read once.  An arm with no
+    visitors has no row."""
+    in_a, in_b = F.col(arm) == F.lit(a), F.col(arm) == F.lit(b)
+    wide = cohort.where(in_a | in_b).agg(
+        F.count_distinct(F.when(in_a, F.col(user))).alias("_va"),
+        F.count_distinct(F.when(in_a & goal, F.col(user))).alias("_ba"),
+        F.count_distinct(F.when(in_b, F.col(user))).alias("_vb"),
+        F.count_distinct(F.when(in_b & goal, F.col(user))).alias("_bb"))
     ra, rb = safe_ratio("_ba", "_va"), safe_ratio("_bb", "_vb")
-    tests = wide.select(
-        F.try_divide((rb - ra) * 100.0, ra).alias("lift_percent"),
-        *z_test_columns(F.coalesce(F.col("_ba"), F.lit(0)), F.coalesce(F.col("_va"), F.lit(0)),
-                        F.coalesce(F.col("_bb"), F.lit(0)), F.coalesce(F.col("_vb"), F.lit(0)),
-                        alternative, alpha))
-    return with_row(per_arm, tests).select(
-        arm, "visitors", "buyers", safe_ratio("buyers", "visitors").alias("rate"),
+    tested = wide.select(
+        "*", F.try_divide((rb - ra) * 100.0, ra).alias("lift_percent"),
+        *z_test_columns(F.col("_ba"), F.col("_va"), F.col("_bb"), F.col("_vb"), alternative, alpha))
+    arms = F.explode(F.array(
+        F.struct(F.lit(a).alias("arm"), F.col("_va").alias("visitors"), F.col("_ba").alias("buyers")),
+        F.struct(F.lit(b).alias("arm"), F.col("_vb").alias("visitors"), F.col("_bb").alias("buyers"))))
+    rows = tested.select(arms.alias("_arm"), "lift_percent", "z_statistic", "p_value", "reject")
+    return rows.where(F.col("_arm.visitors") > 0).select(
+        F.col("_arm.arm").alias(arm), F.col("_arm.visitors").alias("visitors"),
+        F.col("_arm.buyers").alias("buyers"),
+        safe_ratio(F.col("_arm.buyers"), F.col("_arm.visitors")).alias("rate"),
         "lift_percent", "z_statistic", "p_value", "reject")
 
 
