@@ -23,9 +23,13 @@ def with_row(df: DataFrame, one_row: DataFrame) -> DataFrame:
     The row is evaluated once as a scalar subquery and read as a constant,
     so ``df`` keeps its partitioning: no join, no exchange, no broadcast of
     anything that grows with the data.  An empty ``one_row`` gives NULLs.
+    The row is held in one struct column first so that the subquery runs
+    once, not once per field.
     """
     packed = one_row.select(F.struct(*[F.col(c) for c in one_row.columns]).alias("_row")).scalar()
-    return df.select("*", *[packed[c].alias(c) for c in one_row.columns])
+    return (df.withColumn("_with_row", packed)
+            .select(*[F.col(f"`{c}`") for c in df.columns],
+                    *[F.col("_with_row")[c].alias(c) for c in one_row.columns]))
 
 
 def one_row_of(*parts: DataFrame) -> DataFrame:

@@ -21,6 +21,7 @@ from pyspark.sql import types as T
 
 from kestrel.functions.text import title_case
 from kestrel.operators._util import as_list, null_safe_join
+from kestrel.operators.outliers import long_values
 from kestrel.operators.quantiles import exact_quantiles
 from kestrel.sources.csv import DEFAULT_TOKENS, typed_column
 
@@ -77,18 +78,23 @@ def fill_constant(df: DataFrame, values: Mapping[str, object]) -> DataFrame:
 
 def impute_group_median(df: DataFrame, columns: Sequence[str], by: Sequence[str] | str) -> DataFrame:
     """Fill missing values of each column with its group's interpolated
-    median; a group with no values stays missing.  Medians come from a
-    distributed rank, one row per group, joined back by key."""
-    by = as_list(by)
-    out = df
+    median; a group with no values stays missing.
+
+    All columns are unpivoted into (group, column, value) rows and ranked in
+    one distributed pass; the medians, one row per group with a column per
+    filled column, are joined back once by key."""
+    by, columns = as_list(by), list(columns)
+    cells = long_values(df, columns, by=by, name="_column", value="_value")
+    medians = exact_quantiles(cells, "_value", {"_median": 0.5}, by=by + ["_column"])
+    wide = medians.groupBy(*by).agg(*[
+        F.max(F.when(F.col("_column") == c, F.col("_median"))).alias(f"_med_{c}") for c in columns])
+    out = null_safe_join(df, wide, by, "left")
     for name in columns:
-        med = exact_quantiles(df, name, {f"_med_{name}": 0.5}, by=by).drop("n")
-        out = null_safe_join(out, med, by, "left")
         c = F.col(name)
         missing = c.isNull() | F.isnan(c) if df.schema[name].dataType.typeName() in ("double", "float") \
             else c.isNull()
         out = out.withColumn(name, F.when(missing, F.col(f"_med_{name}")).otherwise(c)
-                             .cast(df.schema[name].dataType)).drop(f"_med_{name}")
+                             .cast(df.schema[name].dataType))
     return out.select(*df.columns)
 
 

@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 
 from kestrel.functions.bands import score_band
 from kestrel.functions.text import title_case
-from kestrel.operators.aggregates import value_counts
 from kestrel.operators.cleaning import (clean_column_names, clean_sentinels, dedup_keep,
                                         fill_constant, impute_group_median)
+from kestrel.operators.profile import profile_categories
 
 NUMERIC_TYPES = {"year_of_release": "int", "na_sales": "double", "eu_sales": "double",
                  "jp_sales": "double", "other_sales": "double", "critic_score": "double",
@@ -57,16 +57,16 @@ def clean_catalog(raw: DataFrame, first_year: int = FIRST_YEAR, last_year: int =
 def catalog_summary(catalog: DataFrame, k: int = TOP_PLATFORMS) -> DataFrame:
     """Games per user-score band, per critic-score band and for the ``k``
     platforms with most games (ties by platform name), as rows of
-    (dimension, value, games, share)."""
-    user = value_counts(catalog.select(score_band(F.col("user_score"), *USER_BANDS, NO_SCORE)
-                                       .alias("value")), "value", count_name="games")
-    critic = value_counts(catalog.select(score_band(F.col("critic_score"), *CRITIC_BANDS, NO_SCORE)
-                                         .alias("value")), "value", count_name="games")
-    platforms = value_counts(catalog.select(F.col("platform").alias("value")), "value",
-                             count_name="games")
-    top = platforms.orderBy(F.col("games").desc(), F.col("value").asc_nulls_last()).limit(k)
-    return (user.select(F.lit("user_score_band").alias("dimension"), "value", "games", "share")
-            .unionByName(critic.select(F.lit("critic_score_band").alias("dimension"), "value",
-                                       "games", "share"))
-            .unionByName(top.select(F.lit("top_platform").alias("dimension"), "value", "games",
-                                    "share")))
+    (dimension, value, games, share).
+
+    The three breakdowns are counted in one pass over the catalog: each game
+    contributes one (dimension, value) pair per breakdown."""
+    bands = catalog.select(
+        score_band(F.col("user_score"), *USER_BANDS, NO_SCORE).alias("user_score_band"),
+        score_band(F.col("critic_score"), *CRITIC_BANDS, NO_SCORE).alias("critic_score_band"),
+        F.col("platform").alias("top_platform"))
+    counts = profile_categories(bands, bands.columns).select(
+        F.col("column").alias("dimension"), "value", F.col("rows").alias("games"), "share")
+    top = counts.where(F.col("dimension") == "top_platform") \
+        .orderBy(F.col("games").desc(), F.col("value").asc_nulls_last()).limit(k)
+    return counts.where(F.col("dimension") != "top_platform").unionByName(top)
