@@ -230,3 +230,16 @@ def test_rate_readout_z_test(spark):
     assert got.z_statistic == pytest.approx(z, rel=1e-12)
     assert got.p_value == pytest.approx(ref.norm_cdf(z), rel=1e-9)
     assert got.gap_points == pytest.approx(6.0) and got.adequate
+
+
+def test_shapiro_wilk_chunked_positions_give_same_result(spark):
+    # one value holds most rows, so its positions span many chunks
+    xs = [1.0] * 40 + [2.0] * 7 + [3.0, 5.0, 8.0, 8.0, 13.0]
+    df = spark.createDataFrame([("a", v) for v in xs] + [("b", v) for v in xs[-12:]], "g string, v double")
+    whole = {r.g: r for r in shapiro_wilk(df, "v", by="g").collect()}
+    chunked = {r.g: r for r in shapiro_wilk(df, "v", by="g", chunk_positions=3).collect()}
+    assert whole["a"].w == pytest.approx(_shapiro_w_brute(xs), rel=1e-9)
+    for g in ("a", "b"):
+        assert chunked[g].n == whole[g].n
+        assert chunked[g].w == pytest.approx(whole[g].w, rel=1e-12)
+        assert chunked[g].p_value == pytest.approx(whole[g].p_value, rel=1e-9)
