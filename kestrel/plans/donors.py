@@ -30,6 +30,16 @@ def region_leaders(donors: DataFrame, region: str = "region", k: int = 10) -> Da
                       "region", "donors")
 
 
+def top_donors(donors: DataFrame, donor: str = "donor_id", count: str = "confirmed_donations",
+               k: int = 10) -> DataFrame:
+    """The ``k`` donors with most confirmed donations (ties by donor id): rank,
+    donor, count.  Only ``k`` rows per task survive the top-k, and the rank
+    is numbered over those ``k`` rows."""
+    order = [F.col(count).desc(), F.col(donor).asc()]
+    top = donors.select(donor, count).orderBy(*order).limit(k)
+    return top.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"), donor, count)
+
+
 def first_channel(flags: Sequence[str] = CHANNELS) -> F.Column:
     """Name of the first true flag column, else 'none'."""
     expr = None
