@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -30,16 +31,20 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints.
 
     ``DataFrame.checkpoint`` needs a folder every executor can reach; the
-    cluster names it in ``spark.checkpoint.dir``.  Jobs never pick a
-    machine-local folder themselves.
+    cluster names it in ``spark.checkpoint.dir``.  Jobs on a cluster never
+    pick a machine-local folder themselves; only a local-mode session
+    without the setting gets a fresh folder of its own.
     """
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; name a shared folder for checkpoints")
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; name a shared folder for checkpoints")
+        # a single-machine session: its own disk is shared by every task
+        configured = tempfile.mkdtemp(prefix="kestrel-checkpoints-")
     spark.sparkContext.setCheckpointDir(configured)
     return spark.sparkContext.getCheckpointDir() or configured
 
