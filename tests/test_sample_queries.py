@@ -153,3 +153,18 @@ def test_ride_distance_qq(spark, folder):
         assert row["slope"] == pytest.approx(slope, rel=1e-6)
         assert row["intercept"] == pytest.approx(mo - slope * mt, rel=1e-6, abs=1e-6)
         assert row["r"] == pytest.approx(sxy / math.sqrt(sxx * syy), rel=1e-6)
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_ride_duration_normality(spark, folder):
+    from tests.test_statistics import _shapiro_w_brute
+    root = f"{data_dir()}/{folder}"
+    durations = _samples(root, RIDES_SQL, 1)
+    got = {r["subscription_type"]: r for r in rides.ride_duration_normality(spark, root).collect()}
+    assert set(got) == set(durations)
+    for plan, xs in durations.items():
+        row = got[plan]
+        assert row["n"] == len(xs)
+        assert row["w"] == pytest.approx(_shapiro_w_brute(xs), rel=1e-9)
+        assert 0.0 <= row["p_value"] <= 1.0
+        assert row["normal"] == (row["p_value"] > 0.05)
