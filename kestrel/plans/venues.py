@@ -78,19 +78,25 @@ def top_chains(venues: DataFrame, k: int = TOP_CHAINS, chains_only: bool = True)
     return top.select("name", "category", "outlets", "mean_rating").unionByName(mix)
 
 
-def segment_profile(venues: DataFrame) -> DataFrame:
+# (dimension, measure) pairs of the segment profile.
+SEGMENTS = [("category", "seats"), ("category", "rating"), ("price", "rating"), ("district", "avg_bill")]
+
+
+def segment_profile(venues: DataFrame, segments=SEGMENTS) -> DataFrame:
     """Median seats and mean rating by category; mean and median rating by
     price level; mean and median bill by district.  Rows of (dimension,
-    value, measure, mean, median); medians are interpolated."""
-    def one(dim: str, measure: str) -> DataFrame:
-        data = venues.select(F.col(dim).alias("value"), F.col(measure).cast("double").alias("_v"))
-        clean = data.where(F.col("_v").isNotNull() & ~F.isnan("_v"))
-        means = clean.groupBy("value").agg(F.avg("_v").alias("mean"))
-        medians = exact_quantiles(clean, "_v", {"median": 0.5}, by="value").drop("n")
-        return null_safe_join(means, medians, ["value"], "left").select(
-            F.lit(dim).alias("dimension"), F.col("value").cast("string").alias("value"),
-            F.lit(measure).alias("measure"), "mean", "median")
-    out = one("category", "seats")
-    for dim, measure in (("category", "rating"), ("price", "rating"), ("district", "avg_bill")):
-        out = out.unionByName(one(dim, measure))
-    return out
+    value, measure, mean, median); medians are interpolated.
+
+    Every (dimension, measure) pair is unpivoted into one long table, so
+    all means come from one aggregate and all medians from one ranked pass."""
+    cells = F.explode(F.array(*[
+        F.struct(F.lit(dim).alias("dimension"), F.col(dim).cast("string").alias("value"),
+                 F.lit(measure).alias("measure"), F.col(measure).cast("double").alias("_v"))
+        for dim, measure in segments]))
+    long = venues.select(cells.alias("_c")).select("_c.*") \
+        .where(F.col("_v").isNotNull() & ~F.isnan("_v"))
+    keys = ["dimension", "measure", "value"]
+    means = long.groupBy(*keys).agg(F.avg("_v").alias("mean"))
+    medians = exact_quantiles(long, "_v", {"median": 0.5}, by=keys).drop("n")
+    return null_safe_join(means, medians, keys, "left").select(
+        "dimension", "value", "measure", "mean", "median")
