@@ -10,7 +10,6 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from kestrel.operators.cleaning import dedup_keep
 from kestrel.operators.inference import t_test_two_sample

@@ -3,7 +3,6 @@ case variants, tokens and missing values."""
 
 from __future__ import annotations
 
-import pytest
 from pyspark.sql import functions as F
 
 from kestrel.functions.text import title_case
