@@ -11,6 +11,11 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # scan splits and post-shuffle partitions of about 256 MiB: large enough to
+    # keep the task count of a 100 TB scan manageable, small enough to sort
+    # and aggregate in executor memory without heavy spilling
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
 }
@@ -18,7 +23,12 @@ DEFAULT_CONF = {
 
 def build_session(master: str | None = None, app_name: str = "kestrel",
                   conf: dict[str, str] | None = None) -> SparkSession:
-    """Return a session with adaptive execution on and the UI off."""
+    """Return a session with adaptive execution on and the UI off.
+
+    ``spark.sql.shuffle.partitions`` is left to the caller: set it to the
+    largest shuffle's input over the advisory partition size (about 4000
+    per TB shuffled); adaptive execution coalesces small partitions and
+    splits skewed join partitions at run time."""
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
