@@ -97,3 +97,30 @@ def test_previous_values_cross_day_boundaries(spark):
     got = previous_values(df, "u", ["ts", "k"], ["ts", "k"], F.to_date("ts"))
     prev = {r.k: r.prev_k for r in got.collect()}
     assert prev == {1: None, 2: 1, 3: 2, 4: 3, 5: None, 6: None, 7: 6}
+
+
+def test_previous_values_hot_entity_matches_brute_force(spark):
+    rnd = random.Random(11)
+    rows, k = [], 0
+    for user, count in (("hot", 600), ("a", 300), ("b", 250), (None, 50)):
+        for _ in range(count):
+            k += 1
+            # a few repeated timestamps per user, ordered by k among themselves
+            minute = rnd.randrange(0, 60 * 24 * 40, 7)
+            rows.append((user, "2025-06-01 00:00:00", minute, k))
+    df = (spark.createDataFrame(rows, "u string, base string, minute int, k int")
+          .withColumn("ts", F.to_timestamp("base") + F.make_interval(mins=F.col("minute")))
+          .select("u", "ts", "k"))
+    got = previous_values(df, "u", ["ts", "k"], ["k"], F.to_date("ts"))
+    prev = {r.k: r.prev_k for r in got.collect()}
+    want = {}
+    by_user: dict = {}
+    for user, _, minute, key in rows:
+        by_user.setdefault(user, []).append((minute, key))
+    for events in by_user.values():
+        events.sort()
+        for i, (_, key) in enumerate(events):
+            want[key] = events[i - 1][1] if i else None
+    assert prev == want
+    plan = got._jdf.queryExecution().executedPlan().toString()
+    assert "_seq_bucket" in plan
