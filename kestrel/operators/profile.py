@@ -26,19 +26,37 @@ def _rows_of(columns: Sequence[str], cells) -> Column:
     return F.explode(F.array(*[cells(c) for c in columns]))
 
 
+def _as_text(df: DataFrame, name: str) -> Column:
+    """The value as text for distinct counting; -0.0 is folded into 0.0 the way
+    Spark's grouping folds it."""
+    c = F.col(name)
+    if is_floating(df.schema[name].dataType):
+        c = F.when(c == 0, F.lit(0.0)).otherwise(c.cast("double"))
+    return c.cast("string")
+
+
 def profile_table(df: DataFrame) -> DataFrame:
     """One row per column: its type, the table's row count, non-missing
-    values (NaN counts as missing) and exact distinct non-NULL values."""
+    values (NaN counts as missing) and exact distinct non-NULL values.
+
+    Every cell becomes a narrow (column, value) row, so one grouped
+    aggregate with map-side combining counts all columns' distinct values
+    at once; the per-column totals come from that small per-value table."""
     cols = df.columns
-    wide = df.agg(
-        F.count("*").alias("_rows"),
-        *[F.count_if(~_missing(df, c)).alias(f"_nn{i}") for i, c in enumerate(cols)],
-        *[F.count_distinct(F.col(c)).alias(f"_nd{i}") for i, c in enumerate(cols)])
-    types = {c: df.schema[c].dataType.simpleString() for c in cols}
-    return wide.select(_rows_of(range(len(cols)), lambda i: F.struct(
-        F.lit(cols[i]).alias("column"), F.lit(types[cols[i]]).alias("type"),
-        F.col("_rows").alias("rows"), F.col(f"_nn{i}").alias("non_null"),
-        F.col(f"_nd{i}").alias("distinct"))).alias("r")).select("r.*")
+    cells = df.select(_rows_of(range(len(cols)), lambda i: F.struct(
+        F.lit(i).alias("i"), _as_text(df, cols[i]).alias("v"),
+        _missing(df, cols[i]).alias("m"))).alias("c")).select("c.*")
+    per_value = cells.groupBy("i", "v").agg(F.count("*").alias("n"), F.max("m").alias("m"))
+    per_col = per_value.groupBy("i").agg(
+        F.count("v").alias("distinct"),
+        F.sum(F.when(~F.col("m"), F.col("n")).otherwise(F.lit(0))).alias("non_null"))
+    rows = df.agg(F.count("*").alias("rows"))
+    listed = df.sparkSession.range(1).select(_rows_of(range(len(cols)), lambda i: F.struct(
+        F.lit(i).alias("i"), F.lit(cols[i]).alias("column"),
+        F.lit(df.schema[cols[i]].dataType.simpleString()).alias("type"))).alias("c")).select("c.*")
+    return with_row(listed.join(per_col, "i", "left"), rows).select(
+        "column", "type", "rows", F.coalesce("non_null", F.lit(0)).cast("long").alias("non_null"),
+        F.coalesce("distinct", F.lit(0)).cast("long").alias("distinct"))
 
 
 def profile_missing(df: DataFrame) -> DataFrame:

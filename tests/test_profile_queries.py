@@ -81,3 +81,12 @@ def test_good_session_readout(spark, folder):
     assert got["z_statistic"] == pytest.approx(z, rel=1e-9)
     assert got["p_value"] == pytest.approx(p, rel=1e-6, abs=1e-12)
     assert got["reject"] == (p < 0.05)
+
+
+def test_table_profile_of_empty_table_and_signed_zero(spark):
+    from kestrel.operators.profile import profile_table
+    df = spark.createDataFrame([(0.0, "a"), (-0.0, "a"), (float("nan"), None), (None, "b")], "x double, s string")
+    got = {r["column"]: tuple(r)[1:] for r in profile_table(df).collect()}
+    assert got == {"x": ("double", 4, 2, 2), "s": ("string", 4, 3, 2)}
+    empty = {r["column"]: tuple(r)[1:] for r in profile_table(df.limit(0)).collect()}
+    assert empty == {"x": ("double", 0, 0, 0), "s": ("string", 0, 0, 0)}
