@@ -60,6 +60,14 @@ class _BatchWriter:
         self.quarantine_dir = f"{table_dir}/quarantine"
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        # the batch feeds two writes; keep it for the call so its files are read once
+        batch.persist()
+        try:
+            self._write(batch, batch_id)
+        finally:
+            batch.unpersist()
+
+    def _write(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         staged = batch.withColumn("problem", event_problem())
         staged.where(F.col("problem").isNotNull()) \
