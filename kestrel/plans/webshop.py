@@ -8,11 +8,11 @@ deduplicated the same way as the event ingest keeps them.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kestrel.functions.numeric import safe_ratio
-from kestrel.operators._util import one_row_of, with_row
+from kestrel.operators._util import one_row_of
 from kestrel.operators.experiments import (arm_balance, clean_participants, contamination,
                                            conversion, lifetime_days)
 from kestrel.operators.setops import overlap_two
@@ -93,12 +93,19 @@ def ab_clean_cohort(spark: SparkSession, root: str) -> DataFrame:
 
 
 def ab_event_counts(spark: SparkSession, root: str) -> DataFrame:
-    """Cohort events by name, with the cohort's active users on every row."""
+    """Cohort events by name, with the cohort's active users on every row.
+
+    One rollup over the cohort gives the per-name rows and the grand total
+    together.  The cohort keeps only the five known event names, so the
+    rollup has at most six rows and the total is spread over them with a
+    window on that small result."""
     c = cohort(*_tables(spark, root))
-    per_name = c.groupBy("event_name").agg(F.count("*").alias("events"),
-                                           F.count_distinct("user_id").alias("users"))
-    active = c.agg(F.count_distinct("user_id").alias("active_users"))
-    return with_row(per_name, active)
+    rolled = c.rollup("event_name").agg(F.count("*").alias("events"),
+                                        F.count_distinct("user_id").alias("users"),
+                                        F.grouping("event_name").alias("_total"))
+    active = F.max(F.when(F.col("_total") == 1, F.col("users"))).over(Window.partitionBy())
+    return rolled.withColumn("active_users", active).where(F.col("_total") == 0) \
+        .select("event_name", "events", "users", "active_users")
 
 
 def ab_conversion_test(spark: SparkSession, root: str) -> DataFrame:
