@@ -91,7 +91,7 @@ def _write_archive(batches: Iterable[pa.RecordBatch], folder: str) -> Iterator[p
     files.create_dir(root, recursive=True)
     name, sink, at = f"pages-{uuid.uuid4().hex}.warc.gz", None, 0
     for batch in batches:
-        sink = sink or files.open_output_stream(f"{root}/{name}")
+        sink = sink or files.open_output_stream(f"{root}/{name}", compression=None)
         rows = []
         for page_id, url, html, refers_to in zip(*(column.to_pylist() for column in batch.columns)):
             member = record(page_id, url, html.encode(), refers_to)
@@ -127,7 +127,7 @@ def _write_blocks(batches: Iterable[pa.RecordBatch], folder: str) -> Iterator[pa
         return out
 
     for batch in batches:
-        sink = sink or files.open_output_stream(f"{root}/{name}")
+        sink = sink or files.open_output_stream(f"{root}/{name}", compression=None)
         for line in zip(*(column.to_pylist() for column in batch.columns)):
             lines.append(line)
             if len(lines) == BLOCK_LINES:

@@ -56,7 +56,7 @@ def with_text_counts(docs: DataFrame) -> DataFrame:
         "_sorted", lambda row, i: equal(row, i - 1) | equal(row, i + 1)), lambda row: row["i"])))
     covered = F.aggregate("_starts", F.struct(F.lit(0).alias("n"), F.lit(-3).alias("last")), lambda a, i: F.struct(
         (a["n"] + F.least(F.lit(3), i - a["last"])).alias("n"), i.alias("last")), lambda a: a["n"])
-    return out.withColumns({
+    counted = out.withColumns({
         "n_words": n.cast("long"),
         "word_chars": F.length(_strip(text, BLANKS)).cast("long"),
         "n_symbols": (F.length(text) - F.length(_strip(text, SYMBOLS))).cast("long"),
@@ -64,6 +64,8 @@ def with_text_counts(docs: DataFrame) -> DataFrame:
         "n_dup_lines": (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long"),
         "n_repeat_words": F.coalesce(covered, F.lit(0)).cast("long"),
     }).drop("_words", "_lines", "_windows", "_sorted", "_starts")
+    # Filters do not move below an observation; they would copy the counts once for each use.
+    return counted.observe("text_counts", F.count(F.lit(1)).alias("documents"), F.sum("n_words").alias("words"))
 
 
 def base_failed() -> Column:

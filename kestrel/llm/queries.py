@@ -7,7 +7,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kestrel.llm import archives, exact_copies, mixing, packing, quality, token_files
+from kestrel.llm import archives, exact_copies, mixing, near_copies, packing, passages, quality, token_files
 from kestrel.llm.storage import read_documents, read_pages
 
 
@@ -43,3 +43,14 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How often each document enters a mix in which the sources weigh 1, 2, 3, and so on in turn."""
     return mixing.mix_sources(read_documents(spark, folder), weights=(1, 2, 3), cap=3).withColumn(
         "copies", F.col("copies").cast("int"))
+
+
+def near_copy_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents linked by 90% of common three-word shingles."""
+    return near_copies.similar_groups(read_documents(spark, folder), words=3, percent=90)
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without runs of 50 words that an earlier document has too."""
+    return passages.remove_repeats(read_documents(spark, folder), words=50, with_text=False).withColumnRenamed(
+        "kept", "kept_sha256")

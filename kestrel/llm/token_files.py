@@ -120,7 +120,7 @@ def _write(batches: Iterable[pa.RecordBatch], folder: str, tokenizer_file: str,
     for batch in batches:
         for row, ids, edges in encoder(tokenizer_file).encode(batch.column(1), end_id):
             if writer is None:
-                sink = files.open_output_stream(f"{root}/{name}")
+                sink = files.open_output_stream(f"{root}/{name}", compression=None)
                 writer = TokenWriter(sink)
             writer.append(batch.column(0).slice(row, len(edges) - 1), ids, edges)
     if writer is not None:
