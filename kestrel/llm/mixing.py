@@ -127,8 +127,8 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (1, 2, 3), cap: floa
 def apply_mix(docs: DataFrame, mix: DataFrame) -> DataFrame:
     """The documents as the mix takes them: each row repeated for its copies, same columns.
 
-    ``mix`` must come from the same documents, with ids that do not repeat."""
-    copies = mix.select(F.col("doc_id").alias("_id"), "copies").filter(F.col("copies") > 0)
+    Rows that repeat an id all take the largest number of copies found for it."""
+    copies = mix.groupBy(F.col("doc_id").alias("_id")).agg(F.max("copies").alias("_copies")).filter("_copies > 0")
     return (docs.join(copies, docs["doc_id"].eqNullSafe(F.col("_id")))
-            .withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), F.col("copies"))))
-            .select(*docs.columns))
+            .withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), F.col("_copies"))))
+            .select(*[docs[c] for c in docs.columns]))

@@ -211,3 +211,13 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80, lower: bo
     out = sets.select("doc_id", "n", "node").join(names, "node", "left")
     return out.select("doc_id", F.col("n").alias("n_shingles"),
                       F.when(F.col("n") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id"))
+
+
+def drop_near_copies(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
+    """The documents with one left of each group of near copies: that with the smallest id.
+
+    Rows that repeat an id go only when all of them are copies."""
+    groups = similar_groups(docs, words, percent)
+    gone = (groups.groupBy(F.col("doc_id").alias("_id"))
+            .agg(F.bool_or(F.col("doc_id").eqNullSafe(F.col("component_id"))).alias("_stays")).filter("NOT _stays"))
+    return docs.join(gone, docs["doc_id"].eqNullSafe(F.col("_id")), "left_anti")

@@ -7,7 +7,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kestrel.llm import archives, exact_copies, mixing, near_copies, packing, passages, quality, token_files
+from kestrel.llm import archives, exact_copies, extraction, mixing, near_copies, packing, passages, quality, token_files
 from kestrel.llm.storage import read_documents, read_pages
 
 
@@ -54,3 +54,8 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document without runs of 50 words that an earlier document has too."""
     return passages.remove_repeats(read_documents(spark, folder), words=50, with_text=False).withColumnRenamed(
         "kept", "kept_sha256")
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The article text of every page, without what its site repeats around it."""
+    return extraction.main_texts(read_pages(spark, folder)).withColumn("n_chars", F.length("text").cast("long"))
