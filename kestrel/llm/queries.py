@@ -7,7 +7,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kestrel.llm import archives, exact_copies, extraction, mixing, near_copies, packing, passages, quality, token_files
+from kestrel.llm import archives, exact_copies, extraction, licences, mixing, near_copies, packing, passages, quality, token_files
 from kestrel.llm.storage import read_documents, read_pages
 
 
@@ -59,3 +59,8 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The article text of every page, without what its site repeats around it."""
     return extraction.main_texts(read_pages(spark, folder)).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def document_licences(spark: SparkSession, folder: str) -> DataFrame:
+    """The licences named or quoted in each document."""
+    return licences.find_licences(read_documents(spark, folder))

@@ -9,8 +9,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from kestrel.session import new_run_dir
 
-__all__ = ["new_run_dir", "stored", "open_folder"]
-
 
 def stored(df: DataFrame, folder: str, name: str) -> DataFrame:
     """Write ``df`` as the table ``name`` under ``folder`` and read it back.
