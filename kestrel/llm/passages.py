@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterable, Iterator
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
@@ -60,10 +61,10 @@ def _first_level(batches: Iterable[pa.RecordBatch], words: int) -> Iterator[pa.R
                 "whole": _whole(hashes, edges), "halves": _lists(document[new], low[new].view(np.int64), len(edges) - 1)})
 
 
-def _finish(words: pa.Array, keep: np.ndarray | None, with_text: bool) -> str:
-    """The kept words joined by one space, or the SHA-256 of that text."""
-    text = " ".join((words if keep is None else words.filter(pa.array(keep))).to_pylist())
-    return text if with_text else hashlib.sha256(text.encode()).hexdigest()
+def _finish(words: Iterable[bytes], with_text: bool) -> str:
+    """The words joined by one space, or the SHA-256 of that text."""
+    text = b" ".join(words)
+    return text.decode() if with_text else hashlib.sha256(text).hexdigest()
 
 
 _SECOND = "doc_id long, n_words long, n_removed long, kept string, text string, starts array<int>, windows array<long>"
@@ -75,22 +76,25 @@ def _second_level(batches: Iterable[pa.RecordBatch], words: int, with_text: bool
                         ("text", pa.string()), ("starts", pa.list_(pa.int32())), ("windows", pa.list_(pa.int64()))])
     for batch in batches:
         texts, halves, copies = batch.column(1), batch.column(2), batch.column(3)
-        for row, flat, hashes, edges in word_hashes.slices(texts):
+        for row, _, hashes, edges in word_hashes.slices(texts):
             starts, low = _smallest_halves(hashes, edges, words)
-            bounds, whole, rows = np.searchsorted(starts, edges), _whole(hashes, edges), []
+            bounds, whole, low = np.searchsorted(starts, edges), _whole(hashes, edges), low.view(np.int64)
+            hit = np.zeros(len(starts), bool)
             for i in range(len(edges) - 1):
-                own, size = flat[edges[i]:edges[i + 1]], int(edges[i + 1] - edges[i])
+                if seen := halves[row + i].as_py():
+                    mine = slice(bounds[i], bounds[i + 1])
+                    hit[mine] = np.isin(low[mine], np.array(seen, np.int64))
+            starts = starts[hit]
+            found, bounds, rows = word_hashes.windows(hashes, starts, words).view(np.int64), np.searchsorted(starts, edges), []
+            for i in range(len(edges) - 1):
+                text, size, mine = texts[row + i].as_py() or "", int(edges[i + 1] - edges[i]), slice(bounds[i], bounds[i + 1])
                 out = {"doc_id": batch.column(0)[row + i].as_py(), "n_words": size, "n_removed": 0}
-                mine = slice(bounds[i], bounds[i + 1])
-                seen = halves[row + i].as_py()
-                hit = starts[mine][np.isin(low[mine], np.array(seen, np.int64).view(np.uint64))] if seen else starts[:0]
                 if size >= words and int(whole[i]) in (copies[row + i].as_py() or ()):
-                    out |= {"n_removed": size, "kept": _finish(own[:0], None, with_text)}
-                elif len(hit):
-                    out |= {"text": texts[row + i].as_py(), "starts": hit - edges[i],
-                            "windows": word_hashes.windows(hashes, hit, words).view(np.int64)}
+                    out |= {"n_removed": size, "kept": _finish([], with_text)}
+                elif bounds[i] < bounds[i + 1]:
+                    out |= {"text": text, "starts": starts[mine] - edges[i], "windows": found[mine]}
                 else:
-                    out["kept"] = _finish(own, None, with_text)
+                    out["kept"] = _finish(text.encode().split(), with_text)
                 rows.append(out)
             yield pa.RecordBatch.from_pylist(rows, schema)
 
@@ -100,12 +104,12 @@ def _remove(batches: Iterable[pa.RecordBatch], words: int, with_text: bool) -> I
     for batch in batches:
         removed, kept = [], []
         for text, starts, windows, earlier in zip(*batch.columns[2:]):
-            own = next(word_hashes.slices(pa.array([text.as_py()])))[1]
+            own = text.as_py().encode().split()  # bytes are split at ASCII white space only
             hit = starts.values.to_numpy()[np.isin(windows.values.to_numpy(), np.array(earlier.as_py() or [], np.int64))]
             change = np.bincount(hit, minlength=len(own) + 1) - np.bincount(hit + words, minlength=len(own) + 1)
             keep = np.cumsum(change[:len(own)]) == 0
             removed.append(len(own) - int(keep.sum()))
-            kept.append(_finish(own, keep, with_text))
+            kept.append(_finish(compress(own, keep), with_text))
         yield pa.RecordBatch.from_pydict({"doc_id": batch.column(0), "n_words": batch.column(1),
                                           "n_removed": pa.array(removed, pa.int64()), "kept": pa.array(kept, pa.string())})
 
@@ -138,8 +142,9 @@ def remove_repeats(docs: DataFrame, words: int = 50, with_text: bool = True) ->
     second = stored(texts.join(search, texts["doc_id"] == F.col("_id"), "left").select("doc_id", "text", "halves", "copies")
                     .mapInArrow(lambda b: _second_level(b, words, with_text), _SECOND), folder, "windows")
     runs = second.filter(F.col("windows").isNotNull()).select("doc_id", F.explode("windows").alias("run"))
-    owner = runs.groupBy("run").agg(F.min("doc_id").alias("owner"), F.max("doc_id").alias("last")).filter("owner < last")
-    earlier = (runs.join(owner.drop("last"), "run").filter("doc_id > owner").groupBy("doc_id")
+    owner = stored(runs.groupBy("run").agg(F.min("doc_id").alias("owner"), F.max("doc_id").alias("last"))
+                   .filter("owner < last").drop("last"), folder, "owners")
+    earlier = (runs.join(owner, "run").filter("doc_id > owner").groupBy("doc_id")
                .agg(F.collect_set("run").alias("earlier")).withColumnRenamed("doc_id", "_id"))
     open_rows = second.filter(F.col("windows").isNotNull())
     cut = open_rows.join(earlier, open_rows["doc_id"] == F.col("_id"), "left").select(
