@@ -16,6 +16,8 @@ leaves outside its group are compared with the rest.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from functools import reduce
+from operator import add
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +28,10 @@ from kestrel.llm import word_hashes
 from kestrel.llm.components import connected_components
 from kestrel.llm.storage import new_run_dir, stored
 
-SETS = "doc_id long, n long, node long, even long, odd long, blocks array<long>"
+#: Words of 64 bits in the parity signature of a document.
+SIGNATURE = 8
+_SIGNS = [f"s{i}" for i in range(SIGNATURE)]
+SETS = f"doc_id long, n long, node long, shared long, {', '.join(f'{s} long' for s in _SIGNS)}, blocks array<long>"
 
 
 def _shingles(texts: pa.Array, words: int, lower: bool) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -61,8 +66,9 @@ def _size_classes(largest: int, percent: int) -> np.ndarray:
     return np.array(bounds)
 
 
-def _blocks(found: np.ndarray, edges: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """Block keys of each document: ``(document, key)``.
+def _blocks(found: np.ndarray, edges: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Block keys of each document, ``(document, key)``, and how many each shares at least with any linked
+    document that is not larger.
 
     Linked documents of sizes up to u differ in at most K = 2u (100 - percent) / (100 + percent)
     n-grams.  With more than K blocks, at least one is equal.  Equal blocks may all be empty only if
@@ -70,7 +76,7 @@ def _blocks(found: np.ndarray, edges: np.ndarray, percent: int) -> tuple[np.ndar
     sizes = np.diff(edges)
     bounds = _size_classes(int(sizes.max(initial=1)), percent)
     own = np.searchsorted(bounds, sizes, "right") - 1
-    out = []
+    out, shared = [], np.ones(len(sizes), np.int64)
     for up in (0, 1):  # a document also meets larger partners in the next class
         chosen = np.flatnonzero((sizes > 0) & ((percent * bounds[own + 1] <= 100 * sizes) if up else True))
         kind = own[chosen] + up
@@ -84,12 +90,15 @@ def _blocks(found: np.ndarray, edges: np.ndarray, percent: int) -> tuple[np.ndar
         content = _sums(word_hashes.mix(grams + np.uint64(2)), group, total)
         filled = np.bincount(group, minlength=total) > 0
         document = np.repeat(np.arange(len(chosen)), blocks)
-        weak = np.bincount(document, filled, len(chosen)) <= differ
+        full = np.bincount(document, filled, len(chosen)).astype(np.int64)
+        weak = full <= differ
+        if not up:
+            shared[chosen] = np.maximum(1, full - differ)
         number = np.arange(total) - first[document]
         keys = word_hashes.mix(word_hashes.mix(content) + (number + (kind[document] << 32)).astype(np.uint64))
         use = filled | weak[document]
         out.append((chosen[document[use]], keys[use]))
-    return tuple(map(np.concatenate, zip(*out)))
+    return *map(np.concatenate, zip(*out)), shared
 
 
 def _describe(batches: Iterable[pa.RecordBatch], words: int, percent: int, lower: bool) -> Iterator[pa.RecordBatch]:
@@ -98,21 +107,18 @@ def _describe(batches: Iterable[pa.RecordBatch], words: int, percent: int, lower
             sizes, signed = np.diff(edges), lambda x: x.view(np.int64)
             document = np.repeat(np.arange(len(sizes)), sizes)
             node = word_hashes.mix(_sums(word_hashes.mix(found + np.uint64(1)), document, len(sizes)) + sizes.astype(np.uint64))
-            # parity signature: each n-gram flips one of 128 bits, so signatures differ in at most
-            # as many bits as sets differ in n-grams
-            bit = np.uint64(1) << (found & np.uint64(63))
-            half = (found >> np.uint64(6)) & np.uint64(1)
-            parity = [np.zeros(len(sizes), np.uint64) for _ in range(2)]
-            some = sizes > 0
-            for i in range(2):
-                if some.any():
-                    parity[i][some] = np.bitwise_xor.reduceat(np.where(half == i, bit, np.uint64(0)), edges[:-1][some])
-            of, keys = _blocks(found, edges, percent)
+            # parity signature: each n-gram flips one bit, so signatures differ in at most as many
+            # bits as sets differ in n-grams
+            bit, place = np.uint64(1) << (found & np.uint64(63)), (found >> np.uint64(6)) % np.uint64(SIGNATURE)
+            parity, some = np.zeros((SIGNATURE, len(sizes)), np.uint64), sizes > 0
+            for i in range(SIGNATURE if some.any() else 0):
+                parity[i][some] = np.bitwise_xor.reduceat(np.where(place == i, bit, np.uint64(0)), edges[:-1][some])
+            of, keys, shared = _blocks(found, edges, percent)
             order = np.argsort(of, kind="stable")
             ends = np.concatenate(([0], np.cumsum(np.bincount(of, minlength=len(sizes)))))
             yield pa.RecordBatch.from_pydict({
-                "doc_id": batch.column(0).slice(row, len(sizes)), "n": sizes, "node": signed(node),
-                "even": signed(parity[0]), "odd": signed(parity[1]),
+                "doc_id": batch.column(0).slice(row, len(sizes)), "n": sizes, "node": signed(node), "shared": shared,
+                **{name: signed(parity[i]) for i, name in enumerate(_SIGNS)},
                 "blocks": pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(signed(keys[order])))})
 
 
@@ -126,13 +132,19 @@ def _full_sets(batches: Iterable[pa.RecordBatch], words: int, lower: bool) -> It
                 pa.array(edges, pa.int32()), pa.array(found.view(np.int64)))})
 
 
-def _possible(percent: int) -> Column:
-    """Whether sizes and parity signatures of ``left`` and ``right`` allow a link."""
+def _possible(percent: int, signs: list[str]) -> Column:
+    """Whether sizes and the signature columns ``signs`` of ``l`` and ``r`` allow a link."""
     n, m = F.col("l.n"), F.col("r.n")
-    flips = F.bit_count(F.col("l.even").bitwiseXOR(F.col("r.even"))) + F.bit_count(F.col("l.odd").bitwiseXOR(F.col("r.odd")))
+    flips = reduce(add, (F.bit_count(F.col(f"l.{s}").bitwiseXOR(F.col(f"r.{s}"))) for s in signs))
     return (100 * F.least(n, m) >= percent * F.greatest(n, m)) & ((100 + percent) * flips <= (100 - percent) * (n + m))
 
 
+def _folded() -> dict[str, Column]:
+    """The signature folded to 128 bits, which still differ no more than the sets."""
+    fold = lambda names: reduce(lambda a, b: a.bitwiseXOR(b), map(F.col, names))
+    return {"even": fold(_SIGNS[::2]), "odd": fold(_SIGNS[1::2])}
+
+
 def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80, lower: bool = True) -> DataFrame:
     """One row per document: ``doc_id, n_shingles, component_id``.
 
@@ -148,7 +160,7 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80, lower: bo
     texts = docs.select("doc_id", "text")
     sets = stored(texts.mapInArrow(lambda b: _describe(b, words, percent, lower), SETS), folder, "sets")
     nodes = stored(sets.filter("n > 0").groupBy("node").agg(
-        F.min("doc_id").alias("doc_id"), F.min("n").alias("n"), F.min("even").alias("even"), F.min("odd").alias("odd")),
+        F.min("doc_id").alias("doc_id"), F.min("n").alias("n"), F.min("shared").alias("shared"), *[F.min(s).alias(s) for s in _SIGNS]),
         folder, "nodes")
 
     entries = sets.select("node", F.explode("blocks").alias("block"))
@@ -162,7 +174,7 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80, lower: bo
     def linked(pairs: DataFrame, name: str) -> DataFrame | None:
         """The true links among ``pairs`` (``left, right``): bounds first, then the full overlap."""
         close = (pairs.join(nodes.alias("l"), F.col("left") == F.col("l.node"))
-                 .join(nodes.alias("r"), F.col("right") == F.col("r.node")).filter(_possible(percent))
+                 .join(nodes.alias("r"), F.col("right") == F.col("r.node")).filter(_possible(percent, _SIGNS))
                  .select("left", "right", F.col("l.n").alias("n"), F.col("r.n").alias("m")))
         close = stored(close, folder, f"{name}-pairs")
         if close.isEmpty():
@@ -188,14 +200,19 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80, lower: bo
     placed = placed.select("block", "node", (F.col("node") if groups is None else F.coalesce("component", "node")).alias("component"))
     head_group = heads.join(placed, (heads["block"] == placed["block"]) & (heads["head"] == placed["node"])).select(
         heads["block"], "head", F.col("component").alias("main"))
-    placed = placed.join(head_group, "block").filter("node <> head")
+    placed = placed.join(head_group, "block")
     # Two documents of different groups can't both belong to the head's: one of them is a stray.
-    # A pair may meet in many blocks, so the bounds are checked before it is passed on.
-    placed = stored(placed.join(nodes.drop("doc_id"), "node").drop("head"), folder, "placed")
+    # Linked documents meet in several blocks; how many at least follows from the size of the larger.
+    placed = stored(placed.join(nodes.select("node", "n", "shared", *[c.alias(k) for k, c in _folded().items()]), "node").drop("head"), folder, "placed")
     stray, other = placed.filter("component <> main").alias("l"), placed.alias("r")
     apart = (F.col("l.block") == F.col("r.block")) & (F.col("l.component") != F.col("r.component"))
-    again = stray.join(other, apart & _possible(percent)).select(
-        F.least("l.node", "r.node").alias("left"), F.greatest("l.node", "r.node").alias("right")).distinct()
+    again = stray.join(other, apart & _possible(percent, ["even", "odd"])).select(
+        F.least("l.node", "r.node").alias("left"), F.greatest("l.node", "r.node").alias("right"),
+        "l.block",
+        F.when(F.col("l.n") > F.col("r.n"), F.col("l.shared")).when(F.col("l.n") < F.col("r.n"), F.col("r.shared"))
+        .otherwise(F.least("l.shared", "r.shared")).alias("shared"))
+    again = again.distinct().groupBy("left", "right").agg(F.count(F.lit(1)).alias("met"), F.max("shared").alias("shared")).filter(
+        "met >= shared").select("left", "right")
     second = linked(again, "stray")
     if second is not None:
         groups = connected_components(second if first is None else first.union(second), f"{folder}/all-groups")

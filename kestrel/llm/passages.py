@@ -129,8 +129,8 @@ def remove_repeats(docs: DataFrame, words: int = 50, with_text: bool = True) ->
     first = stored(texts.mapInArrow(lambda b: _first_level(b, words), "doc_id long, n_words long, whole long, halves array<long>"),
                    folder, "halves")
     named = first.filter(F.col("doc_id").isNotNull() & (F.col("n_words") >= words))
-    original = named.groupBy("whole").agg(F.min("doc_id").alias("original"), F.max("doc_id").alias("last")).filter(
-        "original < last").drop("last")
+    original = stored(named.groupBy("whole").agg(F.min("doc_id").alias("original"), F.max("doc_id").alias("last"))
+                      .filter("original < last").drop("last"), folder, "originals")
     copies = stored(named.select("doc_id", "whole").join(original, "whole").filter("doc_id > original")
                     .select("doc_id", "whole").distinct(), folder, "copies")
     entries = named.join(copies, ["doc_id", "whole"], "left_anti").select("doc_id", F.explode("halves").alias("half"))
