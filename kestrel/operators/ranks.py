@@ -17,7 +17,6 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -25,48 +24,23 @@ from kestrel.operators._util import as_list, null_safe_join, shuffle_partitions
 from kestrel.session import checkpoint_root
 
 
-SINGLE_TASK_ROWS_CONF = "kestrel.ranks.singleTaskRows"
-DEFAULT_SINGLE_TASK_ROWS = 1_000_000
-
-
 def prefix_sums(df: DataFrame, order: Sequence[str] | str, weight: str,
                 by: Sequence[str] | str | None = None, buckets: int | None = None,
-                below: str = "_below", total: str = "_total",
-                single_task_rows: int | None = None) -> DataFrame:
+                below: str = "_below", total: str = "_total") -> DataFrame:
     """Add ``below`` = sum of ``weight`` over rows of the same ``by`` group whose
     ``order`` key is strictly smaller, and ``total`` = the group's sum.
 
     Rows with equal ``by`` and ``order`` values must be aggregated into one
     row beforehand (callers pass value counts), so ``below`` is well defined.
 
-    The input is persisted and counted first.  Up to ``single_task_rows``
-    rows (setting ``kestrel.ranks.singleTaskRows``, default one million) a
-    plain window over the group is cheapest and its size is bounded by that
-    check; above it the bucketed plan keeps every task bounded.
+    The rows are range-partitioned into ``buckets`` and checkpointed, so the
+    sums belong to the input as it was at the call, and every task is bounded.
     """
     order, by = as_list(order), as_list(by)
-    spark = df.sparkSession
-    limit = single_task_rows if single_task_rows is not None else int(
-        spark.conf.get(SINGLE_TASK_ROWS_CONF, str(DEFAULT_SINGLE_TASK_ROWS)))
-    staged = df.persist(StorageLevel.MEMORY_AND_DISK)
-    if staged.count() <= limit:
-        group = Window.partitionBy(*by)
-        earlier_rows = group.orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-        return (staged
-                .withColumn(below, F.coalesce(F.sum(weight).over(earlier_rows), F.lit(0)))
-                .withColumn(total, F.sum(weight).over(group)))
-    result = _bucketed_prefix_sums(staged, order, weight, by, buckets or shuffle_partitions(df),
-                                   below, total)
-    return result
-
-
-def _bucketed_prefix_sums(df: DataFrame, order: list[str], weight: str, by: list[str],
-                          n: int, below: str, total: str) -> DataFrame:
     checkpoint_root(df.sparkSession)
-    ranged = (df.repartitionByRange(n, *[F.col(c).asc_nulls_first() for c in by + order])
+    ranged = (df.repartitionByRange(buckets or shuffle_partitions(df), *[F.col(c).asc_nulls_first() for c in by + order])
               .withColumn("_bucket", F.spark_partition_id())
               .checkpoint(eager=True))
-    df.unpersist()
     per_bucket = ranged.groupBy(*by, "_bucket").agg(F.sum(weight).alias("_bucket_sum"))
     earlier = Window.partitionBy(*by).orderBy("_bucket") \
         .rowsBetween(Window.unboundedPreceding, -1)

@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 from kestrel.functions.bands import score_band
 from kestrel.functions.text import title_case
-from kestrel.operators.cleaning import (clean_column_names, clean_sentinels, dedup_keep,
-                                        fill_constant, impute_group_median)
+from kestrel.operators.cleaning import (clean_column_names, clean_sentinels, fill_constant,
+                                        impute_group_median)
 from kestrel.operators.profile import profile_categories
 
 NUMERIC_TYPES = {"year_of_release": "int", "na_sales": "double", "eu_sales": "double",
@@ -37,7 +37,8 @@ def clean_catalog(raw: DataFrame, first_year: int = FIRST_YEAR, last_year: int =
     """Cleaned catalog: snake_case headers; tokens to NULL and numeric types;
     names title-cased, platform and genre case-folded; missing rating filled
     with 'unknown'; missing regional sales imputed from the genre's median
-    (each column from itself); one row per (name, platform, year); releases
+    (each column from itself); rows that are equal in every column once;
+    releases
     within [first_year, last_year]; total_sales added."""
     df = clean_sentinels(clean_column_names(raw), NUMERIC_TYPES)
     df = (df.withColumn("name", title_case(F.trim("name")))
@@ -46,10 +47,8 @@ def clean_catalog(raw: DataFrame, first_year: int = FIRST_YEAR, last_year: int =
           .withColumn("rating", F.upper(F.trim("rating"))))
     df = fill_constant(df, {"rating": "unknown"})
     df = impute_group_median(df, SALES, by="genre")
-    keyed = df.where(F.col("name").isNotNull())
-    others = [c for c in keyed.columns if c not in ("name", "platform", "year_of_release")]
-    deduped = dedup_keep(keyed, ["name", "platform", "year_of_release"], order_by=others)
-    in_years = deduped.where(F.col("year_of_release").between(first_year, last_year))
+    in_years = (df.where(F.col("name").isNotNull() & F.col("year_of_release").between(first_year, last_year))
+                .distinct())
     total = sum((F.coalesce(F.col(c), F.lit(0.0)) for c in SALES[1:]), F.coalesce(F.col(SALES[0]), F.lit(0.0)))
     return in_years.withColumn("total_sales", total).select(*CATALOG_COLUMNS)
 

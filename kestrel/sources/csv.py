@@ -50,10 +50,10 @@ def typed_column(text: Column, dtype: T.DataType, date_format: str | None = None
         return F.when(t.isin("true", "t", "yes", "y", "1"), F.lit(True)) \
             .when(t.isin("false", "f", "no", "n", "0"), F.lit(False))
     if isinstance(dtype, (T.IntegerType, T.LongType, T.ShortType, T.ByteType)):
-        # "12.0" is a whole number written by a float export; keep it.
-        as_double = F.trim(text).try_cast("double")
-        whole = as_double.isNotNull() & (as_double == F.floor(as_double))
-        return F.when(whole, as_double.try_cast("decimal(38,0)").cast(dtype))
+        # "12.0" is a whole number written by a float export; keep it.  Decimals hold
+        # every long exactly, doubles do not.
+        number = F.trim(text).try_cast("decimal(38,9)")
+        return F.when(number == F.floor(number), number.try_cast("decimal(29,0)").try_cast(dtype))
     number = F.trim(text).try_cast(dtype)
     if isinstance(dtype, (T.DoubleType, T.FloatType)):
         return F.when(~F.isnan(number), number)
@@ -82,10 +82,13 @@ def type_text_columns(df: DataFrame, schema: T.StructType, tokens: Sequence[str]
 
 def read_csv_typed(spark: SparkSession, path: str, schema: T.StructType,
                    tokens: Sequence[str] = DEFAULT_TOKENS,
-                   date_formats: dict[str, str] | None = None) -> DataFrame:
+                   date_formats: dict[str, str] | None = None, multi_line: bool = False) -> DataFrame:
     """Read header CSV files (a file, folder or glob) into ``schema``'s
-    columns, matched by header name; tokens and unparsable cells are NULL."""
-    raw = (spark.read.option("header", True).option("escape", '"').option("multiLine", True)
+    columns, matched by header name; tokens and unparsable cells are NULL.
+
+    Files are split across tasks unless ``multi_line`` says that quoted cells
+    may hold line breaks."""
+    raw = (spark.read.option("header", True).option("escape", '"').option("multiLine", multi_line)
            .option("inferSchema", False).csv(path))
     return type_text_columns(raw, schema, tokens, date_formats)
 

@@ -1,10 +1,9 @@
 """Distributed ranks, row numbers, quantiles and previous-row values against
-plain Python, on both the single-task path and the bucketed path."""
+plain Python."""
 
 from __future__ import annotations
 
 import random
-from contextlib import contextmanager
 
 import pandas as pd
 import pytest
@@ -16,21 +15,6 @@ from kestrel.operators.sequence import previous_values
 from tests import reference_math as ref
 
 
-@contextmanager
-def single_task_rows(spark, rows):
-    if rows is None:
-        yield
-        return
-    spark.conf.set("kestrel.ranks.singleTaskRows", str(rows))
-    try:
-        yield
-    finally:
-        spark.conf.unset("kestrel.ranks.singleTaskRows")
-
-
-PATHS = pytest.mark.parametrize("limit", [None, 0], ids=["window", "bucketed"])
-
-
 def _grouped_values(seed=1):
     rnd = random.Random(seed)
     rows = []
@@ -40,12 +24,10 @@ def _grouped_values(seed=1):
     return rows
 
 
-@PATHS
-def test_value_ranks(spark, limit):
+def test_value_ranks(spark):
     rows = _grouped_values()
     df = spark.createDataFrame(rows, "g string, v double")
-    with single_task_rows(spark, limit):
-        got = {(r.g, r.v): r for r in value_ranks(df, "v", by="g").collect()}
+    got = {(r.g, r.v): r for r in value_ranks(df, "v", by="g").collect()}
     for (g, v), r in got.items():
         xs = [x for gg, x in rows if gg == g and x is not None]
         assert r.n == xs.count(v)
@@ -54,14 +36,12 @@ def test_value_ranks(spark, limit):
         assert r.mid_rank == pytest.approx(r.below + (r.n + 1) / 2)
 
 
-@PATHS
-def test_exact_quantiles(spark, limit):
+def test_exact_quantiles(spark):
     rows = _grouped_values(2)
     df = spark.createDataFrame(rows, "g string, v double")
     probs = {"p0": 0.0, "p10": 0.1, "p50": 0.5, "p99": 0.99, "p100": 1.0}
-    with single_task_rows(spark, limit):
-        lin = {r.g: r for r in exact_quantiles(df, "v", probs, by="g").collect()}
-        disc = {r.g: r for r in exact_quantiles(df, "v", probs, by="g", method="disc").collect()}
+    lin = {r.g: r for r in exact_quantiles(df, "v", probs, by="g").collect()}
+    disc = {r.g: r for r in exact_quantiles(df, "v", probs, by="g", method="disc").collect()}
     for g in ("hot", "mid", "one", None):
         xs = [x for gg, x in rows if gg == g and x is not None]
         for name, p in probs.items():
@@ -69,14 +49,12 @@ def test_exact_quantiles(spark, limit):
             assert getattr(disc[g], name) == pytest.approx(ref.discrete_quantile(xs, p))
 
 
-@PATHS
-def test_row_numbers_and_ntile(spark, limit):
+def test_row_numbers_and_ntile(spark):
     rnd = random.Random(4)
     rows = [(f"u{i:03d}", float(rnd.randint(1, 9))) for i in range(101)]
     df = spark.createDataFrame(rows, "id string, gap double")
-    with single_task_rows(spark, limit):
-        got = row_numbers(df, [("gap", "desc"), "id"], name="rn") \
-            .withColumn("tier", ntile_of_row("rn", "rn_of", 3)).collect()
+    got = row_numbers(df, [("gap", "desc"), "id"], name="rn") \
+        .withColumn("tier", ntile_of_row("rn", "rn_of", 3)).collect()
     order = sorted(rows, key=lambda r: (-r[1], r[0]))
     want = {r[0]: i + 1 for i, r in enumerate(order)}
     assert {r.id: r.rn for r in got} == want
@@ -87,6 +65,15 @@ def test_row_numbers_and_ntile(spark, limit):
     assert tiers[order[33][0]] == 1 and tiers[order[34][0]] == 2
 
 
+def test_quantiles_follow_a_replaced_file(spark, tmp_path):
+    path, found = str(tmp_path / "values"), []
+    for values in ([1.0, 2.0, 3.0], [7.0, 8.0, 9.0]):
+        spark.createDataFrame([(v,) for v in values], "v double").write.mode("overwrite").parquet(path)
+        found.append(exact_quantiles(spark.read.parquet(path), "v", {"median": 0.5}).first().median)
+    assert found == [2.0, 8.0]
+    assert spark.sparkContext._jsc.sc().getPersistentRDDs().isEmpty()
+
+
 def test_previous_values_cross_day_boundaries(spark):
     rows = [("u1", "2025-06-01 10:00:00", 1), ("u1", "2025-06-01 12:00:00", 2),
             ("u1", "2025-06-03 09:00:00", 3), ("u1", "2025-06-03 09:30:00", 4),

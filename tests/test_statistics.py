@@ -91,15 +91,9 @@ def _mann_whitney_brute(a, b, alternative):
 
 
 @pytest.mark.parametrize("alternative", ["greater", "less", "two-sided"])
-@pytest.mark.parametrize("single_task_rows", [None, 0])
-def test_mann_whitney(spark, alternative, single_task_rows):
+def test_mann_whitney(spark, alternative):
     df, rows = _two_groups(spark)
-    if single_task_rows is not None:
-        spark.conf.set("kestrel.ranks.singleTaskRows", str(single_task_rows))
-    try:
-        got = mann_whitney(df, "v", "g", "a", "b", alternative).collect()[0]
-    finally:
-        spark.conf.unset("kestrel.ranks.singleTaskRows")
+    got = mann_whitney(df, "v", "g", "a", "b", alternative).collect()[0]
     u, p = _mann_whitney_brute(_clean(rows, "a"), _clean(rows, "b"), alternative)
     assert got.u_statistic == pytest.approx(u)
     assert got.p_value == pytest.approx(p, rel=1e-9)
