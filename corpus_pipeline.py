@@ -11,7 +11,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from kestrel.llm import exact_copies, mixing, near_copies, packing, quality
-from kestrel.llm.storage import new_run_dir, read_documents, stored
+from kestrel.llm.storage import read_documents, stored
+from kestrel.session import new_run_dir
 
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

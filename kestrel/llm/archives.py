@@ -24,7 +24,8 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kestrel.llm.storage import new_run_dir, open_folder, stored
+from kestrel.llm.storage import open_folder, stored
+from kestrel.session import new_run_dir
 
 BLOCK_LINES = 3000
 CAPTURES = "key string, page_id long, file string, offset long, length long"

@@ -7,8 +7,6 @@ import re
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 
-from kestrel.session import new_run_dir
-
 
 def stored(df: DataFrame, folder: str, name: str) -> DataFrame:
     """Write ``df`` as the table ``name`` under ``folder`` and read it back.

@@ -26,7 +26,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kestrel.llm.encoding import default_tokenizer, encoder
-from kestrel.llm.storage import new_run_dir, open_folder, stored
+from kestrel.llm.storage import open_folder, stored
+from kestrel.session import new_run_dir
 
 MAGIC = b"TOKPLANE"
 BLOCK_IDS = 1 << 18
