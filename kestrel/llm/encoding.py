@@ -18,9 +18,9 @@ import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 #: Texts are encoded in slices of about this many bytes, which bounds the arrays in memory.
-SLICE_BYTES = 8_000_000
+SLICE_BYTES = 2_000_000
 #: Words remembered by a worker process; beyond it the memory starts afresh.
-REMEMBERED_WORDS = 600_000
+REMEMBERED_WORDS = 300_000
 #: Punctuation after a word; not the apostrophe, which can join the letters after it.
 _TAIL = "!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"
 _WORDS_PER_LINE = 1000

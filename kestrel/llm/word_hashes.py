@@ -10,7 +10,7 @@ import pyarrow.compute as pc
 from xxhash import xxh3_64_intdigest
 
 #: Texts are handled in slices of about this many bytes, which bounds the arrays in memory.
-SLICE_BYTES = 8_000_000
+SLICE_BYTES = 2_000_000
 _BASE = 0x9E3779B97F4A7C15  # odd, so it has an inverse modulo 2 ** 64
 _INVERSE = pow(_BASE, -1, 1 << 64)
 
