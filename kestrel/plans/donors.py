@@ -130,3 +130,18 @@ def plan_completion(planned: DataFrame, actual: DataFrame, donor: str = "donor_i
                                    F.count("_done").alias("completed"))
     return per.withColumn("completion_percent",
                           F.round(F.col("completed") * 100.0 / F.col("planned"), 2))
+
+
+def plan_calendar(planned: DataFrame, actual: DataFrame) -> DataFrame:
+    """Plans and donations per calendar month: plans kept on their day, plans missed, and donations
+    without a plan.  A donor counts once a day on each side; rows without donor or date are left out."""
+    def marked(rows: DataFrame, is_plan: bool) -> DataFrame:
+        return rows.select("donor_id", "donation_date", F.lit(is_plan).alias("plan"))
+    days = (marked(planned, True).union(marked(actual, False)).dropna(subset=["donor_id", "donation_date"])
+            .groupBy("donor_id", "donation_date").agg(
+                F.bool_or("plan").alias("plan"), F.bool_or(~F.col("plan")).alias("gave")))
+    months = days.groupBy(F.trunc("donation_date", "month").alias("month")).agg(
+        F.count_if("plan").alias("planned"), F.count_if("gave").alias("donated"),
+        F.count_if(F.col("plan") & F.col("gave")).alias("kept"))
+    return months.select("*", (F.col("planned") - F.col("kept")).alias("missed"),
+                         (F.col("donated") - F.col("kept")).alias("unplanned"))

@@ -9,10 +9,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from kestrel.operators.cleaning import dedup_keep
 from kestrel.operators.inference import t_test_two_sample
+from kestrel.sources.tables import read_table
 
 
 def first_rows(readings: DataFrame, order_by: Sequence[str], user: str = "user_id") -> DataFrame:
@@ -29,3 +30,10 @@ def city_reading_test(readings: DataFrame, city_a: str, city_b: str, order_by: S
     first = first_rows(readings.select(user, city, hours, *[c for c in order_by if c not in (user, city, hours)]),
                        order_by, user)
     return t_test_two_sample(first, hours, city, city_a, city_b, alternative, alpha)
+
+
+def reading_time_city_test(spark: SparkSession, root: str) -> DataFrame:
+    """Whether readers in Severograd read more hours than readers in Yuzhnograd;
+    a reader listed again counts with the row that comes first in the file."""
+    return city_reading_test(read_table(spark, root, "reader_hours"), "Severograd", "Yuzhnograd",
+                             order_by=["row_no"], user="puid")

@@ -8,12 +8,14 @@ caller maps its source tables onto those shapes.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kestrel.operators._util import null_safe_join
 from kestrel.operators.quantiles import exact_quantiles
 from kestrel.operators.setops import overlap_counts
+from kestrel.session import new_run_dir
+from kestrel.sources.tables import read_table
 
 MIN_ROUNDS = 50
 
@@ -114,3 +116,73 @@ def deal_review(companies: DataFrame, acquisitions: DataFrame, company: str = "c
     for s in section[1:]:
         out = out.unionByName(s)
     return out
+
+
+# ---------------------------------------------------------------- exports of companies beside rounds
+
+COMPANY_COLUMNS = ["name", "category_code", "status", "founded_at", "closed_at", "domain", "country_code",
+                   "investment_rounds", "funding_rounds", "funding_total", "milestones"]
+ROUND_COLUMNS = ["funding_round_id", "round_company_id", "funded_at", "funding_round_type", "raised_amount",
+                 "pre_money_valuation", "participants", "is_first_round", "is_last_round"]
+
+
+def companies_of(export: DataFrame) -> DataFrame:
+    """One row per company id; each column is the company's first non-NULL value in row order."""
+    return export.where(F.col("company_id").isNotNull()).groupBy("company_id").agg(*[
+        F.min_by(c, F.when(F.col(c).isNotNull(), F.col("row_no"))).alias(c) for c in COMPANY_COLUMNS])
+
+
+def rounds_of(export: DataFrame) -> DataFrame:
+    """The distinct funding rounds, whatever company shares their row."""
+    return export.where(F.col("funding_round_id").isNotNull()).select(*ROUND_COLUMNS).distinct()
+
+
+def with_round_figures(companies: DataFrame, rounds: DataFrame) -> DataFrame:
+    """Add each company's number of rounds (0 if none) and the amount they raised."""
+    figures = rounds.groupBy(F.col("round_company_id").alias("company_id")).agg(
+        F.count("*").alias("rounds"), F.sum("raised_amount").alias("raised"))
+    return companies.join(figures, "company_id", "left").select(
+        *companies.columns, F.coalesce("rounds", F.lit(0)).cast("long").alias("rounds"), "raised")
+
+
+def company_rounds_split(spark: SparkSession, root: str) -> DataFrame:
+    """Split the export into a written company table and a written round table, and report how
+    many rounds have no known company; return the companies with their round figures."""
+    export, out = read_table(spark, root, "company_rounds"), new_run_dir(spark, "company_rounds_split")
+    companies_of(export).write.mode("error").parquet(f"{out}/companies")
+    rounds_of(export).write.mode("error").parquet(f"{out}/rounds")
+    companies, rounds = spark.read.parquet(f"{out}/companies"), spark.read.parquet(f"{out}/rounds")
+    known = companies.select(F.col("company_id").alias("round_company_id"), F.lit(True).alias("_known"))
+    rounds.join(known, "round_company_id", "left").agg(
+        F.count("*").alias("rounds"), F.count_if(F.col("_known").isNull()).alias("rounds_without_company")) \
+        .write.mode("error").parquet(f"{out}/report")
+    return with_round_figures(companies, rounds)
+
+
+def deal_candidates(spark: SparkSession, root: str) -> DataFrame:
+    """Companies that raised money, invested in others or were sold."""
+    sold = (F.col("funding_rounds") > 0) | (F.col("investment_rounds") > 0) | (F.col("status") == "acquired")
+    return companies_of(read_table(spark, root, "company_rounds")).where(sold).select(
+        "company_id", "name", "category_code", "status", "funding_rounds", "investment_rounds", "funding_total")
+
+
+_COMPANIES_SQL = """
+WITH companies AS (
+  SELECT company_id, """ + ", ".join(
+    f"arg_min({c}, row_no) FILTER ({c} IS NOT NULL) AS {c}" for c in COMPANY_COLUMNS) + """
+  FROM company_rounds WHERE company_id IS NOT NULL GROUP BY company_id)
+"""
+
+COMPANY_ROUNDS_SPLIT_SQL = _COMPANIES_SQL + """,
+rounds AS (
+  SELECT DISTINCT funding_round_id, round_company_id, funded_at, funding_round_type, raised_amount,
+         pre_money_valuation, participants, is_first_round, is_last_round
+  FROM company_rounds WHERE funding_round_id IS NOT NULL)
+SELECT c.*, count(r.funding_round_id) AS rounds, sum(r.raised_amount) AS raised
+FROM companies c LEFT JOIN rounds r ON r.round_company_id = c.company_id GROUP BY ALL
+"""
+
+DEAL_CANDIDATES_SQL = _COMPANIES_SQL + """
+SELECT company_id, name, category_code, status, funding_rounds, investment_rounds, funding_total
+FROM companies WHERE funding_rounds > 0 OR investment_rounds > 0 OR status = 'acquired'
+"""

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 _S, _L, _I, _D, _F = T.StringType(), T.LongType(), T.IntegerType(), T.DoubleType(), T.FloatType()
-_DT, _TS = T.DateType(), T.TimestampNTZType()
+_DT, _TS, _B = T.DateType(), T.TimestampNTZType(), T.BooleanType()
 
 
 def _schema(*fields: tuple[str, T.DataType]) -> T.StructType:
@@ -47,6 +47,20 @@ SCHEMAS: dict[str, T.StructType] = {
         ("id", _L), ("city", _S), ("type", _S), ("first_day_exposition", _DT),
         ("days_exposition", _D), ("last_price", _D), ("total_area", _D), ("rooms", _I),
         ("balcony", _I), ("ceiling_height", _D), ("floor", _I)),
+    "vacancies": _schema(
+        ("vacancy_id", _L), ("name", _S), ("area", _S), ("employer", _S), ("employment", _S), ("schedule", _S),
+        ("experience", _S), ("key_skills", T.ArrayType(_S)), ("salary_from", _D), ("salary_to", _D)),
+    "venues": _schema(
+        ("id", _L), ("name", _S), ("address", _S), ("district", _S), ("category", _S), ("hours", _S),
+        ("rating", _D), ("chain", _I), ("seats", _D), ("price", _S), ("avg_bill", _S)),
+    "company_rounds": _schema(
+        ("row_no", _L), ("company_id", _L), ("name", _S), ("category_code", _S), ("status", _S),
+        ("founded_at", _DT), ("closed_at", _DT), ("domain", _S), ("country_code", _S),
+        ("investment_rounds", _I), ("funding_rounds", _I), ("funding_total", _D), ("milestones", _I),
+        ("funding_round_id", _L), ("round_company_id", _L), ("funded_at", _DT), ("funding_round_type", _S),
+        ("raised_amount", _D), ("pre_money_valuation", _D), ("participants", _I),
+        ("is_first_round", _B), ("is_last_round", _B)),
+    "reader_hours": _schema(("row_no", _L), ("puid", _L), ("city", _S), ("hours", _D)),
     "region": _schema(("r_regionkey", _I), ("r_name", _S)),
     "nation": _schema(("n_nationkey", _I), ("n_name", _S), ("n_regionkey", _I)),
     "customer": _schema(("c_custkey", _L), ("c_name", _S), ("c_nationkey", _I),
