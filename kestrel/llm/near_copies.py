@@ -21,7 +21,7 @@ from operator import add
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kestrel.llm import word_hashes
@@ -61,7 +61,7 @@ def _sums(values: np.ndarray, group: np.ndarray, groups: int) -> np.ndarray:
 
 def _size_classes(largest: int, percent: int) -> np.ndarray:
     """Lower bounds of size classes, so wide that linked sizes lie in one class or in neighbours."""
-    ratio, bounds = max(1.25, 100 / percent), [1]
+    ratio, bounds = max(1.25, (100 / percent) ** 2), [1]
     while bounds[-1] <= 2 * largest:
         bounds.append(max(bounds[-1] + 1, int(bounds[-1] * ratio)))
     return np.array(bounds)
@@ -103,6 +103,7 @@ def _blocks(found: np.ndarray, edges: np.ndarray, percent: int) -> tuple[np.ndar
 
 
 def _describe(batches: Iterable[pa.RecordBatch], words: int, percent: int, lower: bool) -> Iterator[pa.RecordBatch]:
+    seen: set[int] = set()
     for batch in batches:
         for row, found, edges in _shingles(batch.column(1), words, lower):
             sizes, signed = np.diff(edges), lambda x: x.view(np.int64)
@@ -115,6 +116,12 @@ def _describe(batches: Iterable[pa.RecordBatch], words: int, percent: int, lower
             for i in range(SIGNATURE if some.any() else 0):
                 parity[i][some] = np.bitwise_xor.reduceat(np.where(place == i, bit, np.uint64(0)), edges[:-1][some])
             of, keys, shared = _blocks(found, edges, percent)
+            # copies of a set have its blocks too; a task gives them once, so a hot text adds few entries
+            new = np.zeros(len(sizes), bool)
+            new[np.unique(node, return_index=True)[1]] = True
+            new &= [x not in seen for x in node.tolist()]
+            seen.update(node.tolist())
+            of, keys = of[new[of]], keys[new[of]]
             order = np.argsort(of, kind="stable")
             ends = np.concatenate(([0], np.cumsum(np.bincount(of, minlength=len(sizes)))))
             yield pa.RecordBatch.from_pydict({
@@ -164,9 +171,11 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80, lower: bo
         F.min("doc_id").alias("doc_id"), F.min("n").alias("n"), F.min("shared").alias("shared"), *[F.min(s).alias(s) for s in _SIGNS]),
         folder, "nodes")
 
-    entries = sets.select("node", F.explode("blocks").alias("block"))
-    met = (entries.groupBy("block").agg(F.min("node").alias("a"), F.max("node").alias("b")).filter("a < b").select("block"))
-    entries = stored(entries.join(met, "block", "left_semi").distinct(), folder, "entries")
+    # Most blocks occur in one document alone.  One shuffle finds and drops them; it moves two numbers an entry.
+    same = Window.partitionBy("block")
+    entries = sets.select("node", F.explode("blocks").alias("block")).select(
+        "block", "node", F.min("node").over(same).alias("first"), F.max("node").over(same).alias("last"))
+    entries = stored(entries.filter("first < last").select("block", "node").distinct(), folder, "entries")
     crowd = entries.groupBy("block").agg(F.count(F.lit(1)).alias("crowd"))
     score = entries.join(crowd, "block").groupBy("node").agg(F.sum("crowd").alias("score"))
     heads = stored(entries.join(score, "node").groupBy("block").agg(F.max(F.struct("score", "node"))["node"].alias("head")),

@@ -7,14 +7,22 @@ import re
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 
+_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def stored(df: DataFrame, folder: str, name: str) -> DataFrame:
     """Write ``df`` as the table ``name`` under ``folder`` and read it back.
 
     Cuts the lineage: a lost executor costs the work since this table, and
-    plans that use the rows twice do not compute them twice."""
-    path = f"{folder}/{name}"
-    df.write.option("compression", "zstd").parquet(path)
+    plans that use the rows twice do not compute them twice.  The shuffle files of
+    the write are deleted as soon as the table is complete."""
+    path, conf = f"{folder}/{name}", df.sparkSession.conf
+    before = conf.get(_CLEANUP, "false")
+    conf.set(_CLEANUP, "true")
+    try:
+        df.write.option("compression", "zstd").parquet(path)
+    finally:
+        conf.set(_CLEANUP, before)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
