@@ -61,7 +61,7 @@ def _sums(values: np.ndarray, group: np.ndarray, groups: int) -> np.ndarray:
 
 def _size_classes(largest: int, percent: int) -> np.ndarray:
     """Lower bounds of size classes, so wide that linked sizes lie in one class or in neighbours."""
-    ratio, bounds = max(1.25, (100 / percent) ** 2), [1]
+    ratio, bounds = max(1.25, 100 / percent), [1]
     while bounds[-1] <= 2 * largest:
         bounds.append(max(bounds[-1] + 1, int(bounds[-1] * ratio)))
     return np.array(bounds)
@@ -182,9 +182,13 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80, lower: bo
                    folder, "heads")
 
     def linked(pairs: DataFrame, name: str) -> DataFrame | None:
-        """The true links among ``pairs`` (``left, right``): bounds first, then the full overlap."""
+        """The true links among ``pairs`` (``left, right, met``): bounds first, then the full overlap.
+
+        Linked documents meet in several blocks; how many at least follows from the size of the larger."""
+        least = (F.when(F.col("l.n") > F.col("r.n"), F.col("l.shared")).when(F.col("l.n") < F.col("r.n"), F.col("r.shared"))
+                 .otherwise(F.least("l.shared", "r.shared")))
         close = (pairs.join(nodes.alias("l"), F.col("left") == F.col("l.node"))
-                 .join(nodes.alias("r"), F.col("right") == F.col("r.node")).filter(_possible(percent, _SIGNS))
+                 .join(nodes.alias("r"), F.col("right") == F.col("r.node")).filter((F.col("met") >= least) & _possible(percent, _SIGNS))
                  .select("left", "right", F.col("l.n").alias("n"), F.col("r.n").alias("m")))
         close = stored(close, folder, f"{name}-pairs")
         if close.isEmpty():
@@ -201,8 +205,9 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80, lower: bo
                       .filter(100 * F.col("both") >= percent * (F.col("n") + F.col("m") - F.col("both")))
                       .select("left", "right"), folder, f"{name}-links")
 
-    first = linked(entries.join(heads, "block").filter("node <> head").select(
-        F.col("head").alias("left"), F.col("node").alias("right")).distinct(), "head")
+    # Blocks with another head don't count here, so a link can be missed; the second pass finds it.
+    first = linked(entries.join(heads, "block").filter("node <> head").groupBy(
+        F.col("head").alias("left"), F.col("node").alias("right")).agg(F.count(F.lit(1)).alias("met")), "head")
     groups = None
     if first is not None:
         groups = connected_components(first, f"{folder}/head-groups")
@@ -212,17 +217,12 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80, lower: bo
         heads["block"], "head", F.col("component").alias("main"))
     placed = placed.join(head_group, "block")
     # Two documents of different groups can't both belong to the head's: one of them is a stray.
-    # Linked documents meet in several blocks; how many at least follows from the size of the larger.
-    placed = stored(placed.join(nodes.select("node", "n", "shared", *[c.alias(k) for k, c in _folded().items()]), "node").drop("head"), folder, "placed")
+    placed = stored(placed.join(nodes.select("node", "n", *[c.alias(k) for k, c in _folded().items()]), "node").drop("head"), folder, "placed")
     stray, other = placed.filter("component <> main").alias("l"), placed.alias("r")
     apart = (F.col("l.block") == F.col("r.block")) & (F.col("l.component") != F.col("r.component"))
     again = stray.join(other, apart & _possible(percent, ["even", "odd"])).select(
         F.least("l.node", "r.node").alias("left"), F.greatest("l.node", "r.node").alias("right"),
-        "l.block",
-        F.when(F.col("l.n") > F.col("r.n"), F.col("l.shared")).when(F.col("l.n") < F.col("r.n"), F.col("r.shared"))
-        .otherwise(F.least("l.shared", "r.shared")).alias("shared"))
-    again = again.distinct().groupBy("left", "right").agg(F.count(F.lit(1)).alias("met"), F.max("shared").alias("shared")).filter(
-        "met >= shared").select("left", "right")
+        "l.block").distinct().groupBy("left", "right").agg(F.count(F.lit(1)).alias("met"))
     second = linked(again, "stray")
     if second is not None:
         groups = connected_components(second if first is None else first.union(second), f"{folder}/all-groups")
