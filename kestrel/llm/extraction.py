@@ -39,10 +39,16 @@ _ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td"
          "option": {"option"}}
 _OTHER_TAGS = {"head", "nav", "header", "footer", "aside", "form", "button", "select", "dialog", "menu", "object"}
 _OTHER_ROLES = {"navigation", "banner", "contentinfo", "complementary", "search", "dialog", "alert", "alertdialog", "form", "menu"}
+#: Whole words of a class or id; parts of words say too little ("no-sidebar", "related-work").
 _OTHER_NAMES = {"ad", "ads", "advert", "advertisement", "adverts", "banner", "breadcrumb", "breadcrumbs", "comment", "comments",
                 "consent", "cookie", "cookies", "disqus", "footer", "header", "masthead", "menu", "modal", "nav", "navbar",
                 "navigation", "newsletter", "notice", "popup", "promo", "related", "share", "sharing", "sidebar", "social",
-                "sponsored", "subscribe"}
+                "sponsored", "subscribe", "ad-banner", "ad-container", "ad-slot", "ad-unit", "ad-wrapper", "adsbygoogle",
+                "comment-form", "comment-list", "comments-area", "comments-section", "cookie-banner", "cookie-bar", "cookie-consent",
+                "cookie-notice", "main-menu", "main-nav", "main-navigation", "nav-links", "nav-menu", "newsletter-signup",
+                "post-navigation", "related-articles", "related-posts", "share-buttons", "share-links", "site-footer", "site-header",
+                "site-navigation", "social-links", "social-share"}
+_NEVER_NAMED = {"html", "body", "article", "main", "h1", "h2", "h3", "h4", "h5", "h6"}
 
 
 @dataclass
@@ -52,8 +58,10 @@ class Element:
     start: int
     text_before: int
     other: bool
+    named: bool = False
     end: int = 0
     text: int = 0
+    in_article: bool = False
 
 
 @dataclass
@@ -87,17 +95,38 @@ class Page:
         return "\n".join(text for text, at in kept if article[at] or not any(article))
 
 
-def _is_other(tag: str, attributes: str) -> bool:
-    """Whether a tag, role, class or id marks an element as something else than the article."""
+def _is_other(tag: str, attributes: str) -> tuple[bool, bool]:
+    """Whether a tag or role marks an element as something else than the article, and whether a class or id does."""
     if tag in _OTHER_TAGS or tag in _RAW:
-        return True
+        return True, False
     if tag in ("html", "body") or not attributes:
-        return False
+        return False, False
     found = {name.lower(): a or b or c for name, a, b, c in _ATTRIBUTE.findall(attributes)}
     if "hidden" in found or found.get("aria-hidden") == "true" or re.search(r"display\s*:\s*none", found.get("style", "")):
-        return True
-    names = re.findall(r"[a-z]+", f"{found.get('class', '')} {found.get('id', '')}".lower())
-    return found.get("role", "").lower() in _OTHER_ROLES or not _OTHER_NAMES.isdisjoint(names)
+        return True, False
+    names = f"{found.get('class', '')} {found.get('id', '')}".lower().replace("_", "-").split()
+    return found.get("role", "").lower() in _OTHER_ROLES, tag not in _NEVER_NAMED and not _OTHER_NAMES.isdisjoint(names)
+
+
+def _place_article(elements: list[Element]) -> None:
+    """Mark what lies in the article, and let names count where they cannot remove it.
+
+    The article is what ``article`` elements hold, or ``main`` if there are none.  A name does not count on
+    sections of the article, nor on what holds ``main`` or the longest ``article``; it does count around
+    shorter ones, which are comments and teasers there."""
+    gone: list[bool] = []
+    for e in elements:
+        gone.append(e.other or (e.parent >= 0 and gone[e.parent]))
+    marked = {tag: [i for i, e in enumerate(elements) if e.tag == tag and not gone[i]] for tag in ("article", "main")}
+    kind, around = "article" if marked["article"] else "main", set()
+    for i in marked["main"] + sorted(marked["article"], key=lambda i: -elements[i].text)[:1]:
+        while i >= 0 and i not in around:
+            around.add(i)
+            i = elements[i].parent
+    for i, e in enumerate(elements):
+        inside = e.parent >= 0 and elements[e.parent].in_article
+        e.in_article = inside or (e.tag == kind and not gone[i])
+        e.other = e.other or (e.named and i not in around and not (inside and e.tag == "section"))
 
 
 def parse_page(html: str) -> Page:
@@ -146,7 +175,7 @@ def parse_page(html: str) -> Page:
                 if elements[stack[depth]].tag == tag:
                     if tag in _INLINE and _is_other_block(elements, stack[depth:]):
                         break
-                    if elements[stack[depth]].other:
+                    if elements[stack[depth]].other or elements[stack[depth]].named:
                         flush()
                     close(depth, at)
                     break
@@ -161,16 +190,17 @@ def parse_page(html: str) -> Page:
             end = re.compile(rf"</{re.escape(tag)}\b[^>]*(?:>|\Z)", re.I).search(html, at)
             at = end.end() if end else len(html)
             continue
-        other = _is_other(tag, attributes[:-1])
-        if tag not in _INLINE or other:
+        other, named = _is_other(tag, attributes[:-1])
+        if tag not in _INLINE or other or named:
             flush()
             stack.append(len(elements))
-            elements.append(Element(tag, stack[-2], match.start(), seen, other))
+            elements.append(Element(tag, stack[-2], match.start(), seen, other, named))
     if at < len(html):
         pieces.append(html[at:])
         seen += len(html) - at
     flush()
     close(0, len(html))
+    _place_article(elements)
     return page
 
 
