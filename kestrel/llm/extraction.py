@@ -72,7 +72,7 @@ class Page:
     blocks: list[tuple[str, int]] = field(default_factory=list)
 
     def templates(self) -> dict[int, int]:
-        """Hash of every element that could be part of a template: not a text block or inline, not the
+        """Hash of every element that could be part of a template: not a text block or inline, not in the
         article or around it, and without the larger part of the page's text."""
         around = set()
         for i, element in enumerate(self.elements):
@@ -82,7 +82,7 @@ class Page:
                     i = self.elements[i].parent
         half = self.elements[0].text / 2
         return {i: xxh3_64_intdigest(self.html[e.start:e.end]) - (1 << 63) for i, e in enumerate(self.elements)
-                if i not in around and e.text and e.text < half and e.tag not in _TEXT_BLOCKS}
+                if i not in around and not e.in_article and e.text and e.text < half and e.tag not in _TEXT_BLOCKS}
 
     def main_text(self, deleted: set[int]) -> str:
         gone, article = [], []
@@ -218,9 +218,13 @@ def host_of(url: str | None) -> str:
 
 def _subtrees(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        hashes = [sorted(set(parse_page(html or "").templates().values())) for html in batch.column(2).to_pylist()]
+        hashes, contents = [], []
+        for html in batch.column(2).to_pylist():
+            page = parse_page(html or "")
+            hashes.append(sorted(set(page.templates().values())))
+            contents.append(xxh3_64_intdigest(page.main_text(set()).encode("utf-8", "replace")) - (1 << 63))
         yield pa.RecordBatch.from_pydict({"page_id": batch.column(0), "host": pa.array(map(host_of, batch.column(1).to_pylist()), pa.string()),
-                                          "subtrees": pa.array(hashes, pa.list_(pa.int64()))})
+                                          "content": pa.array(contents, pa.int64()), "subtrees": pa.array(hashes, pa.list_(pa.int64()))})
 
 
 def _extract(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -233,16 +237,17 @@ def _extract(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def main_texts(pages: DataFrame, min_pages: int = MIN_PAGES, min_share: float = MIN_SHARE) -> DataFrame:
     """One row per page: ``page_id, url, text``; blocks of the text are joined by line feeds.
 
-    A subtree is deleted when at least ``min_pages`` pages of its host, and at least ``min_share`` of
-    them, have it.  NULL html counts as empty and gives an empty text; pages without a host count as
-    one host.  Rows that repeat a page count each.  An empty table gives no rows.
+    A subtree outside the article is deleted when at least ``min_pages`` pages of its host, and at least
+    ``min_share`` of them, have it.  Pages with the same text count once, so copies of a page do not turn
+    its text into a template.  NULL html counts as empty and gives an empty text; pages without a host
+    count as one host.  An empty table gives no rows.
 
     Subtrees are counted, and combined before the shuffle, so a host may have any number of pages."""
     pages = pages.select("page_id", "url", "html")
-    found = stored(pages.mapInArrow(_subtrees, "page_id long, host string, subtrees array<long>"),
+    found = stored(pages.mapInArrow(_subtrees, "page_id long, host string, content long, subtrees array<long>"),
                    new_run_dir(pages.sparkSession, "main-texts"), "subtrees")
-    each = found.select("page_id", "host", F.explode(F.array_append("subtrees", F.lit(None).cast("long"))).alias("subtree"))
-    counts = each.groupBy("host", "subtree").agg(F.count(F.lit(1)).alias("pages"))
+    each = found.select("page_id", "host", "content", F.explode(F.array_append("subtrees", F.lit(None).cast("long"))).alias("subtree"))
+    counts = each.groupBy("host", "subtree").agg(F.count_distinct("content").alias("pages"))
     hosts = counts.filter("subtree IS NULL").select("host", F.col("pages").alias("all_pages"))
     templates = counts.filter("subtree IS NOT NULL").join(hosts, "host").filter(
         (F.col("pages") >= min_pages) & (F.col("pages") >= min_share * F.col("all_pages"))).select("host", "subtree")

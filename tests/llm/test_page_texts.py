@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from kestrel.llm.extraction import parse_page
+from kestrel.llm.extraction import main_texts, parse_page
 
 
 @pytest.mark.parametrize("html, text", [
@@ -21,3 +21,25 @@ from kestrel.llm.extraction import parse_page
 ])
 def test_names_never_remove_the_article(html, text):
     assert parse_page(html).main_text(set()) == text
+
+
+def texts(spark, pages):
+    rows = [(i, f"http://a.example/{i}", html) for i, html in enumerate(pages)]
+    found = main_texts(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    return [r.text for r in sorted(found)]
+
+
+@pytest.mark.parametrize("tag", ["article", "main"])
+def test_copies_keep_the_lists_of_their_article(spark, tag):
+    page = f"<{tag}><p>A story told at some length</p><ul><li>One</li><li>Two</li></ul></{tag}><footer>Visit %d</footer>"
+    assert texts(spark, [page % i for i in range(8)]) == ["A story told at some length\nOne\nTwo"] * 8
+
+
+def test_copies_without_a_marked_article_count_once(spark):
+    page = "<div>First half of it</div><div>Other half of it</div><div>Third half of it</div><footer>Visit %d</footer>"
+    assert texts(spark, [page % i for i in range(8)]) == ["First half of it\nOther half of it\nThird half of it"] * 8
+
+
+def test_boxes_repeated_around_different_texts_are_removed(spark):
+    page = "<div>Join us</div><p>Story number %d is told here</p>"
+    assert texts(spark, [page % i for i in range(8)]) == [f"Story number {i} is told here" for i in range(8)]
