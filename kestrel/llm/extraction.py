@@ -24,8 +24,8 @@ from xxhash import xxh3_64_intdigest
 from kestrel.llm.storage import stored
 from kestrel.session import new_run_dir
 
-#: A subtree is a template when it is on at least this many pages of the host, and on this share of them.
-MIN_PAGES, MIN_SHARE = 5, 0.02
+#: A subtree is a template when it is on at least this many pages of the host, however many the host has.
+MIN_PAGES = 5
 
 _TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*+>|[^>]*+(?:>|\Z))|<[!?/][^>]*+(?:>|\Z)""", re.S)
 _ATTRIBUTE = re.compile(r"""([a-zA-Z-]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+)))?""")
@@ -234,23 +234,21 @@ def _extract(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_pydict({"page_id": batch.column(0), "url": batch.column(1), "text": pa.array(texts, pa.string())})
 
 
-def main_texts(pages: DataFrame, min_pages: int = MIN_PAGES, min_share: float = MIN_SHARE) -> DataFrame:
+def main_texts(pages: DataFrame, min_pages: int = MIN_PAGES) -> DataFrame:
     """One row per page: ``page_id, url, text``; blocks of the text are joined by line feeds.
 
-    A subtree outside the article is deleted when at least ``min_pages`` pages of its host, and at least
-    ``min_share`` of them, have it.  Pages with the same text count once, so copies of a page do not turn
-    its text into a template.  NULL html counts as empty and gives an empty text; pages without a host
-    count as one host.  An empty table gives no rows.
+    A subtree outside the article is deleted when at least ``min_pages`` pages of its host have it.  Pages
+    with the same text count once, so copies of a page do not turn its text into a template.  NULL html
+    counts as empty and gives an empty text; pages without a host count as one host.  An empty table
+    gives no rows.
 
     Subtrees are counted, and combined before the shuffle, so a host may have any number of pages."""
     pages = pages.select("page_id", "url", "html")
     found = stored(pages.mapInArrow(_subtrees, "page_id long, host string, content long, subtrees array<long>"),
                    new_run_dir(pages.sparkSession, "main-texts"), "subtrees")
-    each = found.select("page_id", "host", "content", F.explode(F.array_append("subtrees", F.lit(None).cast("long"))).alias("subtree"))
-    counts = each.groupBy("host", "subtree").agg(F.count_distinct("content").alias("pages"))
-    hosts = counts.filter("subtree IS NULL").select("host", F.col("pages").alias("all_pages"))
-    templates = counts.filter("subtree IS NOT NULL").join(hosts, "host").filter(
-        (F.col("pages") >= min_pages) & (F.col("pages") >= min_share * F.col("all_pages"))).select("host", "subtree")
+    each = found.select("page_id", "host", "content", F.explode("subtrees").alias("subtree"))
+    templates = each.groupBy("host", "subtree").agg(F.count_distinct("content").alias("pages")).filter(
+        F.col("pages") >= min_pages).select("host", "subtree")
     deleted = (each.join(templates, ["host", "subtree"]).groupBy("page_id").agg(F.collect_set("subtree").alias("deleted"))
                .withColumnRenamed("page_id", "_id"))
     return pages.join(deleted, pages["page_id"].eqNullSafe(F.col("_id")), "left").select(

@@ -43,3 +43,8 @@ def test_copies_without_a_marked_article_count_once(spark):
 def test_boxes_repeated_around_different_texts_are_removed(spark):
     page = "<div>Join us</div><p>Story number %d is told here</p>"
     assert texts(spark, [page % i for i in range(8)]) == [f"Story number {i} is told here" for i in range(8)]
+
+
+def test_boxes_are_removed_on_large_hosts_too(spark):
+    pages = [f"{'<div>Join us</div>' if i < 6 else ''}<p>Story number {i} is told here</p>" for i in range(400)]
+    assert texts(spark, pages) == [f"Story number {i} is told here" for i in range(400)]
