@@ -22,6 +22,8 @@ from kestrel.session import new_run_dir
 
 BLANKS = " \t\n\x0b\f\r"
 SYMBOLS = "#*$%&|<>"
+#: Scripts that put no spaces between words; what stands between blanks there is a phrase or a paragraph.
+UNSPACED = "".join(rf"\p{{Is{script}}}" for script in ("Han", "Hiragana", "Katakana", "Thai", "Lao", "Khmer", "Myanmar", "Tibetan"))
 #: Documents (about) on which cost and selectivity of the rules are measured.
 SAMPLE_ROWS = 2000
 
@@ -74,13 +76,21 @@ def base_failed() -> Column:
     return (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
 
 
+def _spaced(text: Column) -> Column:
+    """Whether most letters of ``text`` are of scripts that put spaces between words."""
+    letters = F.regexp_replace(text, r"[^\p{L}\p{M}]+", "")
+    return 2 * F.length(F.regexp_replace(letters, f"[{UNSPACED}]+", "")) >= F.length(letters)
+
+
 def default_rules() -> dict[str, Column]:
-    """Rules that reject noise in any language written with letters; each is true for a reject."""
+    """Rules that reject noise in any language written with letters; each is true for a reject.
+
+    Words have no upper length in scripts without spaces between words."""
     text, words = F.coalesce(F.col("text"), F.lit("")), F.col("n_words")
     return {
         "symbols": 10 * F.col("n_symbols") > words,
         "repeated_lines": 10 * F.col("n_dup_lines") > 3 * F.col("n_lines"),
-        "word_length": (F.col("word_chars") < 2 * words) | (F.col("word_chars") > 20 * words),
+        "word_length": (F.col("word_chars") < 2 * words) | ((F.col("word_chars") > 20 * words) & _spaced(text)),
         "exclamations": 5 * (F.length(text) - F.length(_strip(text, "!"))) > words,
         "capitals": 2 * F.length(F.regexp_replace(text, r"[^\p{Lu}]+", "")) > F.col("word_chars"),
         "few_letters": 10 * F.length(F.regexp_replace(text, r"[^\p{L}\p{M}]+", "")) < 6 * F.col("word_chars"),
