@@ -195,7 +195,8 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80, lower: bo
             return None
         wanted = close.select(F.col("left").alias("node")).union(close.select("right")).distinct()
         wanted = stored(nodes.join(wanted, "node", "left_semi").select("doc_id", "node"), folder, f"{name}-wanted")
-        full = texts.join(wanted.select("doc_id").distinct(), "doc_id", "left_semi").mapInArrow(
+        ids = wanted.select(F.col("doc_id").alias("_id")).distinct()
+        full = texts.join(ids, texts["doc_id"].eqNullSafe(F.col("_id")), "left_semi").mapInArrow(
             lambda b: _full_sets(b, words, lower), "node long, grams array<long>")
         full = stored(full.join(wanted.select("node"), "node", "left_semi").dropDuplicates(["node"]), folder, f"{name}-sets")
         overlap = F.size(F.array_intersect("a.grams", "b.grams"))
