@@ -1,12 +1,10 @@
-"""Groups of near copies: an exact n-gram Jaccard join as a blocked sparse product.
-
-The documents by n-grams form a sparse 0/1 matrix whose product with its own
-transpose holds the overlap of every two documents.  Only few entries matter, and
-the size of two documents bounds how far linked ones can differ.  The n-grams of a
-document are dealt into a few more column blocks than that bound, so two linked
-documents agree on at least one whole block.  Entries are computed only for documents
-that meet in a block, and dropped early when sizes or parity signatures already rule
-the link out; for the rest the overlap is counted in full.
+"""Groups of near copies: an exact n-gram Jaccard join over equal blocks of n-grams.
+
+The size of two documents bounds how far linked ones can differ.  The n-grams of a
+document are dealt into a few more blocks than that bound, so two linked documents
+agree on at least one whole block.  Only documents that meet in a block are compared,
+and dropped early when sizes or parity signatures already rule the link out; for the
+rest the two full sets are intersected.
 
 Large groups do not cost all their pairs.  In each block the documents are first
 compared with the one that shares most blocks with others.  Only documents that this
