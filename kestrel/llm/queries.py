@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kestrel.llm import archives, exact_copies, extraction, licences, mixing, near_copies, packing, passages, quality, token_files
-from kestrel.llm.storage import read_documents, read_pages
+from kestrel.llm import (archives, clustering, exact_copies, extraction, language_model, licences, mixing, near_copies, packing, passages,
+                         quality, token_files, whitening)
+from kestrel.llm.storage import read_documents, read_embeddings, read_pages
+from kestrel.operators._util import with_row
 
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
@@ -64,3 +67,27 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
 def document_licences(spark: SparkSession, folder: str) -> DataFrame:
     """The licences named or quoted in each document."""
     return licences.find_licences(read_documents(spark, folder))
+
+
+def text_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each text is by a language model that learns from four fifths of the documents."""
+    part = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))) % 5
+    return language_model.score_texts(read_documents(spark, folder), held_out=part == 1)
+
+
+def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Each embedding's cluster among 40, with the spread of the cluster and of the whole."""
+    start = F.sha2(F.concat(F.lit("2:"), F.coalesce(F.col("vec_id").cast("string"), F.lit(""))), 256)
+    found, centroids = clustering.cluster_vectors(read_embeddings(spark, folder), [start], rounds=5, size=64, k=40)
+    names = [(i, hashlib.sha256(",".join(map(str, c)).encode()).hexdigest()) for i, c in enumerate(centroids.tolist())]
+    inertia = (spark.createDataFrame(names, "cluster int, centroid_sha256 string")
+               .join(found.groupBy("cluster").agg(F.sum("distance").alias("cluster_inertia")), "cluster"))
+    inertia = with_row(inertia, found.agg(F.sum("distance").alias("inertia")))
+    # one row for each of the 40 clusters
+    return found.join(F.broadcast(inertia), "cluster").select(
+        "vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
+
+
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The four leading components of every embedding, with unit variance."""
+    return whitening.whiten_vectors(read_embeddings(spark, folder), components=4)

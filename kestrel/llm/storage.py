@@ -41,3 +41,8 @@ def read_documents(spark: SparkSession, folder: str) -> DataFrame:
 def read_pages(spark: SparkSession, folder: str) -> DataFrame:
     """The ``pages`` table of ``folder``."""
     return spark.read.parquet(f"{folder.rstrip('/')}/pages.parquet")
+
+
+def read_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``embeddings`` table of ``folder``."""
+    return spark.read.parquet(f"{folder.rstrip('/')}/embeddings.parquet")
