@@ -92,7 +92,7 @@ class Page:
             gone.append(element.other or hashes.get(i) in deleted or (above >= 0 and gone[above]))
             article.append(not gone[i] and (element.tag == "article" or (above >= 0 and article[above])))
         kept = [(text, at) for text, at in self.blocks if not gone[at]]
-        return "\n".join(text for text, at in kept if article[at] or not any(article))
+        return "\n\n".join(text for text, at in kept if article[at] or not any(article))
 
 
 def _is_other(tag: str, attributes: str) -> tuple[bool, bool]:
@@ -235,7 +235,7 @@ def _extract(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def main_texts(pages: DataFrame, min_pages: int = MIN_PAGES) -> DataFrame:
-    """One row per page: ``page_id, url, text``; blocks of the text are joined by line feeds.
+    """One row per page: ``page_id, url, text``; blocks of the text are joined by two line feeds.
 
     A subtree outside the article is deleted when at least ``min_pages`` pages of its host have it.  Pages
     with the same text count once, so copies of a page do not turn its text into a template.  NULL html

@@ -14,7 +14,7 @@ from kestrel.llm.extraction import main_texts, parse_page
     ('<article class="social"><p>Story</p></article>', "Story"),
     ('<div class="content sidebar"><article><p>Story</p></article></div>', "Story"),
     ('<article><h2 id="related-work">Work</h2><h2 id="related">More</h2><section id="ad-hoc-queries"><p>Ask</p></section>'
-     '<section id="notice"><p>Note</p></section></article>', "Work\nMore\nAsk\nNote"),
+     '<section id="notice"><p>Note</p></section></article>', "Work\n\nMore\n\nAsk\n\nNote"),
     ('<article><p>Story</p><div class="share">Send</div><div class="box related-posts">Next</div></article>', "Story"),
     ('<main><article><p>A long story</p></article><div class="comments-area"><article><p>Nice</p></article></div></main>', "A long story"),
     ('<div class="site_header">Site</div><p>Story <span class="ad">Buy</span></p>', "Story"),
@@ -32,12 +32,12 @@ def texts(spark, pages):
 @pytest.mark.parametrize("tag", ["article", "main"])
 def test_copies_keep_the_lists_of_their_article(spark, tag):
     page = f"<{tag}><p>A story told at some length</p><ul><li>One</li><li>Two</li></ul></{tag}><footer>Visit %d</footer>"
-    assert texts(spark, [page % i for i in range(8)]) == ["A story told at some length\nOne\nTwo"] * 8
+    assert texts(spark, [page % i for i in range(8)]) == ["A story told at some length\n\nOne\n\nTwo"] * 8
 
 
 def test_copies_without_a_marked_article_count_once(spark):
     page = "<div>First half of it</div><div>Other half of it</div><div>Third half of it</div><footer>Visit %d</footer>"
-    assert texts(spark, [page % i for i in range(8)]) == ["First half of it\nOther half of it\nThird half of it"] * 8
+    assert texts(spark, [page % i for i in range(8)]) == ["First half of it\n\nOther half of it\n\nThird half of it"] * 8
 
 
 def test_boxes_repeated_around_different_texts_are_removed(spark):
