@@ -56,6 +56,40 @@ def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str],
     return left.join(r, cond, how).drop(*[f"__r_{k}" for k in keys])
 
 
+#: A table of groups is sent to all tasks when it has at most this many rows.
+SMALL_ROWS = 10_000
+#: Larger ones are repeated this often, so that a group's rows can be joined in as many tasks.
+SALTS = 32
+
+
+def attach_groups(df: DataFrame, groups: DataFrame, by: Sequence[str], null_matches: bool = True,
+                  small_rows: int = SMALL_ROWS) -> DataFrame:
+    """Attach the columns of ``groups``, one row per ``by`` group, to the rows of ``df`` in that group; other rows
+    are left out.  Without ``by``, ``groups`` is one row for all.
+
+    A few groups can hold nearly all rows, so a join by key alone would gather them in a few tasks.  ``groups``
+    is computed first: up to ``small_rows`` rows of it are sent to the tasks and ``df`` stays where it is; beyond
+    that, both sides also carry a number that spreads each group."""
+    by = list(by)
+    if not by:
+        return with_row(df, groups)
+    found = groups.limit(small_rows + 1).collect()
+    keys = [F.col(k).alias(f"_key{i}") for i, k in enumerate(by)]
+    rest = [c for c in groups.columns if c not in by]
+
+    def joined(rows: DataFrame, small: DataFrame, *conditions: Column) -> DataFrame:
+        pairs = [(rows[f"`{k}`"], F.col(f"_key{i}")) for i, k in enumerate(by)]
+        same = [a.eqNullSafe(b) if null_matches else a == b for a, b in pairs]
+        return rows.join(small, [*same, *conditions]).select(*[rows[f"`{c}`"] for c in df.columns], *rest)
+
+    if len(found) <= small_rows:
+        held = df.sparkSession.createDataFrame(found, groups.schema).select(*keys, *rest)
+        return joined(df, F.broadcast(held))
+    salts = groups.select(*keys, *rest, F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("_salt"))
+    spread = df.withColumn("_part", F.spark_partition_id() % SALTS)
+    return joined(spread, salts, F.col("_part") == F.col("_salt"))
+
+
 def shuffle_partitions(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
 

@@ -7,7 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kestrel.operators._util import as_list, with_row
+from kestrel.operators._util import as_list, attach_groups, with_row
 from kestrel.operators.quantiles import exact_quantiles
 
 
@@ -48,12 +48,10 @@ def iqr_fences(df: DataFrame, value: str, by: Sequence[str] | str | None = None,
 def trim_below_group_quantile(df: DataFrame, value: str, p: float,
                               by: Sequence[str] | str | None = None) -> DataFrame:
     """Keep rows whose ``value`` is strictly below their group's interpolated
-    p-quantile; ties at the cap are dropped with it.  The per-group cap table
-    has one row per group and joins back by key."""
+    p-quantile; ties at the cap are dropped with it, and so are rows without a group."""
     by = as_list(by)
     caps = exact_quantiles(df, value, {"_cap": p}, by=by, method="linear").drop("n")
-    joined = df.join(caps, by, "inner") if by else with_row(df, caps)
-    return joined.where(F.col(value) < F.col("_cap")).drop("_cap")
+    return attach_groups(df, caps, by, null_matches=False).where(F.col(value) < F.col("_cap")).drop("_cap")
 
 
 def row_loss(before: DataFrame, after: DataFrame, step: str) -> DataFrame:
@@ -83,9 +81,7 @@ def strictly_inside(col: str, low: Column | None = None, high: Column | None = N
 def trim_above_iqr_fence(df: DataFrame, value: str, by: Sequence[str] | str | None = None,
                          k: float = 1.5) -> DataFrame:
     """Keep rows whose ``value`` is strictly below their group's upper fence
-    q3 + k x IQR (interpolated quartiles); NULL values are dropped.  The fence
-    table has one row per group and joins back by key."""
+    q3 + k x IQR (interpolated quartiles); NULL values and rows without a group are dropped."""
     by = as_list(by)
     fences = iqr_fences(df.where(F.col(value).isNotNull()), value, by=by, k=k).select(*by, "upper_fence")
-    joined = df.join(fences, by, "inner") if by else with_row(df, fences)
-    return joined.where(F.col(value) < F.col("upper_fence")).drop("upper_fence")
+    return attach_groups(df, fences, by, null_matches=False).where(F.col(value) < F.col("upper_fence")).drop("upper_fence")

@@ -2,10 +2,10 @@
 
 Spark's exact ``percentile`` keeps every distinct value of a group in one
 aggregation buffer, and for an ungrouped call that buffer sits in a single
-task.  These quantiles instead count rows per distinct value, rank the
-values with :func:`kestrel.operators.ranks.prefix_sums`, and pick the values
-at the wanted positions with an ordinary grouped aggregate, so memory per
-task stays bounded however large the table is.
+task.  These quantiles are selected by counting: rows are counted per range of
+values (:mod:`kestrel.operators.ranks`), and only the ranges that hold the
+wanted positions are looked into, so nothing is sorted as a whole and memory
+per task stays bounded however large the table is.
 
 Two definitions are offered:
 
@@ -18,8 +18,10 @@ Two definitions are offered:
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kestrel.operators._util import as_list, is_floating
@@ -27,8 +29,7 @@ from kestrel.operators.ranks import value_ranks
 
 
 def exact_quantiles(df: DataFrame, value: str, probs: Mapping[str, float],
-                    by: Sequence[str] | str | None = None, method: str = "linear",
-                    buckets: int | None = None) -> DataFrame:
+                    by: Sequence[str] | str | None = None, method: str = "linear") -> DataFrame:
     """One row per ``by`` group with a column per entry of ``probs``
     (output name -> probability), plus ``n`` = non-missing values.
 
@@ -36,31 +37,37 @@ def exact_quantiles(df: DataFrame, value: str, probs: Mapping[str, float],
     """
     by = as_list(by)
     v = F.col(value)
-    clean = df.select(*by, v.cast("double").alias("_v") if is_floating(df.schema[value].dataType)
-                      else v.alias("_v"))
-    if is_floating(df.schema[value].dataType):
+    floating = is_floating(df.schema[value].dataType)
+    clean = df.select(*by, v.cast("double").alias("_v") if floating else v.alias("_v"))
+    if floating:
         clean = clean.where(~F.isnan("_v"))
-    ranked = value_ranks(clean, "_v", by, buckets)
-    below, cnt, total = F.col("below"), F.col("n"), F.col("total")
+    if method not in ("linear", "disc"):
+        raise ValueError(f"unknown quantile method {method!r}")
+
+    def place(total: Column, p: float) -> Column:
+        return (total - 1).cast("double") * F.lit(float(p))
+
+    def reached(count: Column, total: Column, p: float) -> Column:
+        return count.cast("double") / total.cast("double") >= F.lit(float(p))
+
+    def holds(below: Column, count: Column, position: Column) -> Column:
+        return (below <= position) & (position < below + count)
+
+    def wanted(below: Column, count: Column, total: Column) -> Column:
+        if method == "disc":
+            return reduce(or_, [reached(below + count, total, p) & ((below == 0) | ~reached(below, total, p))
+                                for p in probs.values()])
+        return reduce(or_, [holds(below, count, end(place(total, p))) for p in probs.values() for end in (F.floor, F.ceil)])
+
+    ranked = value_ranks(clean, "_v", by, wanted)
+    below, count, total = F.col("below"), F.col("n"), F.col("total")
     aggs = [F.max("total").alias("n")]
     for out, p in probs.items():
         if method == "disc":
-            hit = (below + cnt).cast("double") / total.cast("double") >= F.lit(float(p))
-            aggs.append(F.min(F.when(hit, F.col("_v"))).cast("double").alias(out))
-        elif method == "linear":
-            h = (total - 1).cast("double") * F.lit(float(p))
-            lo, hi = F.floor(h), F.ceil(h)
-            at_lo = (below <= lo) & (lo < below + cnt)
-            at_hi = (below <= hi) & (hi < below + cnt)
-            aggs.append(F.first(F.when(at_lo, h - lo), ignorenulls=True).alias(f"_{out}_frac"))
-            aggs.append(F.min(F.when(at_lo, F.col("_v"))).cast("double").alias(f"_{out}_lo"))
-            aggs.append(F.min(F.when(at_hi, F.col("_v"))).cast("double").alias(f"_{out}_hi"))
-        else:
-            raise ValueError(f"unknown quantile method {method!r}")
-    out_df = ranked.groupBy(*by).agg(*aggs)
-    if method == "linear":
-        for out in probs:
-            lo, hi, frac = F.col(f"_{out}_lo"), F.col(f"_{out}_hi"), F.col(f"_{out}_frac")
-            out_df = out_df.withColumn(out, lo + frac * (hi - lo)) \
-                .drop(f"_{out}_lo", f"_{out}_hi", f"_{out}_frac")
-    return out_df
+            aggs.append(F.min(F.when(reached(below + count, total, p), F.col("_v"))).cast("double").alias(out))
+            continue
+        h = place(total, p)
+        low, high = (F.min(F.when(holds(below, count, end(h)), F.col("_v"))).cast("double") for end in (F.floor, F.ceil))
+        part = F.max(h - F.floor(h))
+        aggs.append((low + part * (high - low)).alias(out))
+    return ranked.groupBy(*by).agg(*aggs)

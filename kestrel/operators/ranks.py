@@ -1,40 +1,87 @@
 """Distributed ranks and prefix sums.
 
 A window over a whole table without ``partitionBy`` runs in a single task.
-Here a table is instead range-partitioned on its ordering key into balanced
-buckets, the bucket number is fixed by a checkpoint (so a recomputation
-after an executor loss cannot move rows between buckets), and each row's
-prefix sum is the sum of all earlier buckets (a table of one row per bucket)
-plus a running sum inside its own bucket.  Equal keys always share a
-bucket, so ties see the same prefix.
-
-Inputs here are already reduced (value counts).  When the reduced table is
-small enough for one task, a checked row count routes it to a plain
-window instead, which avoids the sampling and checkpoint jobs.
+Ranks of numbers are found by counting instead: each value belongs to a
+narrow range of its magnitude, rows are counted per range, and a value's
+prefix sum is the sum of all lower ranges (a small table) plus a running sum
+inside its own range.  Nothing is sampled, sorted as a whole or written, and
+a caller that wants only a few positions looks into their ranges alone.
+
+Row numbers under several keys can tie on the first one, so they take balanced
+buckets of the whole key instead (:func:`prefix_sums`).
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kestrel.operators._util import as_list, null_safe_join, shuffle_partitions
 from kestrel.session import checkpoint_root
 
 
+#: Value ranges per doubling of the magnitude.
+RANGES = 4096
+
+
+def value_range(value: Column) -> Column:
+    """A whole number that never falls as ``value`` rises; values within a 4096th of a doubling share it."""
+    v = value.cast("double")
+    size = F.floor((F.least(F.log2(F.abs(v)), F.lit(1100.0)) + 1100) * RANGES)
+    return F.when(v > 0, size).when(v < 0, -size).otherwise(0)
+
+
+def ranks_by_counting(counts: DataFrame, value: str, weights: Sequence[str], by: Sequence[str] | str | None = None,
+                      wanted: Callable[[Column, Column, Column], Column] | None = None) -> DataFrame:
+    """Add for each of ``weights``, whole numbers, ``below_<weight>``: its sum over rows of the same ``by`` group
+    with a smaller ``value``; and ``total_<weight>``: the group's sum.
+
+    ``counts`` has one row per group and numeric value, and no other columns, so that Spark computes it once for both uses.
+    ``wanted`` takes the below, own and total sum of the first weight for a range of values, and tells whether the range
+    is needed; rows of others are left out."""
+    by = as_list(by)
+    ranged = counts.withColumn("_range", value_range(F.col(value)))
+    group = Window.partitionBy(*by)
+    earlier = group.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    ranges = ranged.groupBy(*by, "_range").agg(*[F.sum(w).alias(w) for w in weights]).select(
+        *by, "_range", *[F.col(w).alias(f"_in_{w}") for w in weights],
+        *[F.coalesce(F.sum(w).over(earlier), F.lit(0)).alias(f"_under_{w}") for w in weights],
+        *[F.sum(w).over(group).alias(f"total_{w}") for w in weights])
+    if wanted is not None:
+        first = weights[0]
+        ranges = ranges.where(wanted(F.col(f"_under_{first}"), F.col(f"_in_{first}"), F.col(f"total_{first}")))
+    inside = Window.partitionBy(*by, "_range").orderBy(value).rowsBetween(Window.unboundedPreceding, -1)
+    return null_safe_join(ranged, ranges, by + ["_range"]).select(
+        *counts.columns, *[F.col(f"total_{w}") for w in weights],
+        *[(F.col(f"_under_{w}") + F.coalesce(F.sum(w).over(inside), F.lit(0))).alias(f"below_{w}") for w in weights])
+
+
+def value_ranks(df: DataFrame, value: str, by: Sequence[str] | str | None = None,
+                wanted: Callable[[Column, Column, Column], Column] | None = None) -> DataFrame:
+    """One row per (by, value) with ``n`` rows holding it, ``below`` rows with a
+    smaller value, ``total`` rows in the group and ``mid_rank`` = below + (n + 1) / 2.
+    NULL values are left out.  ``wanted`` limits the result to ranges of values, as in
+    :func:`ranks_by_counting`."""
+    by = as_list(by)
+    counts = df.where(F.col(value).isNotNull()).groupBy(*by, value).agg(F.count("*").alias("n"))
+    return ranks_by_counting(counts, value, ["n"], by, wanted).select(
+        *by, value, "n", F.col("below_n").alias("below"), F.col("total_n").alias("total"),
+        (F.col("below_n") + (F.col("n") + 1) / 2.0).alias("mid_rank"))
+
+
 def prefix_sums(df: DataFrame, order: Sequence[str] | str, weight: str,
                 by: Sequence[str] | str | None = None, buckets: int | None = None,
                 below: str = "_below", total: str = "_total") -> DataFrame:
     """Add ``below`` = sum of ``weight`` over rows of the same ``by`` group whose
     ``order`` key is strictly smaller, and ``total`` = the group's sum.
 
-    Rows with equal ``by`` and ``order`` values must be aggregated into one
-    row beforehand (callers pass value counts), so ``below`` is well defined.
+    ``order`` must be unique within a group, so ``below`` is well defined.
 
-    The rows are range-partitioned into ``buckets`` and checkpointed, so the
-    sums belong to the input as it was at the call, and every task is bounded.
+    The rows are range-partitioned into ``buckets``, so every task is bounded.  The bucket
+    numbers are fixed by a checkpoint: a recomputation after an executor loss cannot
+    move rows between buckets.
     """
     order, by = as_list(order), as_list(by)
     checkpoint_root(df.sparkSession)
@@ -56,15 +103,19 @@ def prefix_sums(df: DataFrame, order: Sequence[str] | str, weight: str,
             .drop("_offset", "_bucket"))
 
 
-def value_ranks(df: DataFrame, value: str, by: Sequence[str] | str | None = None,
-                buckets: int | None = None) -> DataFrame:
-    """One row per (by, value) with ``n`` rows holding it, ``below`` rows with a
-    smaller value, ``total`` rows in the group and ``mid_rank`` = below + (n + 1) / 2.
-    NULL values are left out."""
-    by = as_list(by)
-    counts = df.where(F.col(value).isNotNull()).groupBy(*by, value).agg(F.count("*").alias("n"))
-    ranked = prefix_sums(counts, value, "n", by, buckets, below="below", total="total")
-    return ranked.withColumn("mid_rank", F.col("below") + (F.col("n") + 1) / 2.0)
+# A value's positions are listed in chunks of this many, spread over tasks, so that one
+# held by a third of all rows is not listed by a single task.
+CHUNK_POSITIONS = 1_000_000
+
+
+def positions(ranked: DataFrame, spread: Sequence[str], chunk: int = CHUNK_POSITIONS, name: str = "i") -> DataFrame:
+    """One row for each of the ``n`` 1-based positions after ``below`` that a value holds, as column ``name``.
+    ``spread`` names the columns that tell the rows of ``ranked`` apart."""
+    size = F.lit(int(chunk))
+    chunks = (ranked.withColumn("_chunk", F.explode(F.sequence(F.lit(0), F.floor((F.col("n") - 1) / size))))
+              .repartition(*spread, "_chunk"))
+    start = F.col("below") + 1 + F.col("_chunk") * size
+    return chunks.withColumn(name, F.explode(F.sequence(start, F.least(start + size - 1, F.col("below") + F.col("n"))))).drop("_chunk")
 
 
 def row_numbers(df: DataFrame, order: Sequence, by: Sequence[str] | str | None = None,

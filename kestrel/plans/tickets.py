@@ -16,10 +16,10 @@ from pyspark.sql import functions as F
 from kestrel.functions.bands import right_closed_bin
 from kestrel.functions.dates import hours_between, season_of, weekday
 from kestrel.functions.numeric import relative_change, safe_ratio
-from kestrel.operators._util import one_row_of, with_row
+from kestrel.operators._util import attach_groups, one_row_of, with_row
 from kestrel.operators.aggregates import share_of_total
 from kestrel.operators.distributions import histogram
-from kestrel.operators.inference import mann_whitney, shapiro_wilk
+from kestrel.operators.inference import rank_and_normality_tests
 from kestrel.operators.outliers import iqr_fences, trim_below_group_quantile
 from kestrel.operators.profile import (downcast_plan, profile_categories, profile_duplicates,
                                        profile_table)
@@ -140,12 +140,12 @@ def ticket_revenue_fences(spark: SparkSession, root: str) -> DataFrame:
     """Per currency: revenue quartiles, p99 cap and IQR fences, with the rows beyond them."""
     orders = read_table(spark, root, "ticket_orders")
     fences = iqr_fences(orders, "revenue", by="currency_code", extra={"p99": 0.99}).drop("n")
-    counted = orders.join(fences, "currency_code").groupBy("currency_code").agg(
+    limits = ["q1", "median", "q3", "p99", "lower_fence", "upper_fence"]
+    return attach_groups(orders, fences, ["currency_code"], null_matches=False).groupBy("currency_code", *limits).agg(
         F.count("*").alias("n"),
         F.count_if(F.col("revenue") > F.col("upper_fence")).alias("above_upper"),
         F.count_if(F.col("revenue") >= F.col("p99")).alias("at_or_above_p99"),
-        F.count_if(F.col("revenue") < 0).alias("negative"))
-    return fences.join(counted, "currency_code").select(
+        F.count_if(F.col("revenue") < 0).alias("negative")).select(
         "currency_code", "n", "q1", "median", "q3", "p99", "lower_fence", "upper_fence",
         "above_upper", "at_or_above_p99", "negative")
 
@@ -289,41 +289,41 @@ def ticket_device_overlap(spark: SparkSession, root: str) -> DataFrame:
         .select("mobile_only", "both", "desktop_only")
 
 
-def single_device_orders(autumn: DataFrame) -> DataFrame:
-    """Orders of users whose orders all carry one device, 'mobile' or 'desktop'."""
-    users = autumn.groupBy("user_id").agg(
-        F.count_distinct("device_type_canonical").alias("_devices"),
-        F.min("device_type_canonical").alias("device"))
-    single = users.where((F.col("_devices") == 1) & F.col("device").isin("mobile", "desktop")) \
-        .select("user_id", "device")
-    return autumn.join(single, "user_id")
+def users_by_device(autumn: DataFrame) -> DataFrame:
+    """``user_id, device, orders`` for each user whose orders all carry one device, 'mobile' or 'desktop'."""
+    device = F.col("device_type_canonical")
+    users = autumn.groupBy("user_id").agg(F.count("*").alias("orders"), F.count(device).alias("_known"), *[
+        F.count_if(device == d).alias(d) for d in ("mobile", "desktop")])
+    one = F.when(F.col("mobile") == F.col("_known"), "mobile").when(F.col("desktop") == F.col("_known"), "desktop")
+    return users.where("_known > 0").select("user_id", one.alias("device"), "orders").where("device IS NOT NULL")
+
+
+def gaps_by_device(autumn: DataFrame) -> DataFrame:
+    """``device, gap``: the hours between consecutive orders of users whose orders all carry one device."""
+    prev = previous_values(autumn, "user_id", ["created_ts_msk", "order_id"], ["created_ts_msk"],
+                           bucket=F.to_date("created_ts_msk"))
+    gaps = prev.where(F.col("prev_created_ts_msk").isNotNull()).select(
+        "user_id", hours_between(F.col("prev_created_ts_msk"), F.col("created_ts_msk")).alias("gap"))
+    return gaps.join(users_by_device(autumn), "user_id").select("device", "gap")
 
 
 def _device_test(sample: DataFrame, value: str) -> DataFrame:
-    """Shapiro-Wilk p per device, then one-sided Mann-Whitney mobile > desktop; one row."""
-    sw = shapiro_wilk(sample, value, by="device").agg(
-        F.max(F.when(F.col("device") == "mobile", F.col("p_value"))).alias("shapiro_p_a"),
-        F.max(F.when(F.col("device") == "desktop", F.col("p_value"))).alias("shapiro_p_b"))
-    mw = mann_whitney(sample, value, "device", "mobile", "desktop", "greater")
-    return with_row(mw, sw).select(
-        "n_a", "n_b", "shapiro_p_a", "shapiro_p_b", "u_statistic", "p_value", "reject")
+    """Shapiro-Wilk p per device and one-sided Mann-Whitney mobile > desktop; one row."""
+    return rank_and_normality_tests(sample, value, "device", "mobile", "desktop", "greater")
 
 
 def ticket_device_order_test(spark: SparkSession, root: str) -> DataFrame:
     """Do mobile buyers place more autumn orders per user than desktop buyers?"""
-    orders = single_device_orders(_autumn(spark, root))
-    per_user = orders.groupBy("user_id", "device").agg(F.count("*").alias("orders"))
-    return _device_test(per_user, "orders")
+    return _device_test(users_by_device(_autumn(spark, root)), "orders")
 
 
 def ticket_device_gap_test(spark: SparkSession, root: str) -> DataFrame:
-    """Are hours between consecutive autumn orders longer for mobile buyers?"""
-    orders = single_device_orders(_autumn(spark, root))
-    prev = previous_values(orders, "user_id", ["created_ts_msk", "order_id"], ["created_ts_msk"],
-                           bucket=F.to_date("created_ts_msk"))
-    gaps = prev.where(F.col("prev_created_ts_msk").isNotNull()).select(
-        "device", hours_between(F.col("prev_created_ts_msk"), F.col("created_ts_msk")).alias("gap"))
-    return _device_test(gaps, "gap")
+    """Are hours between consecutive autumn orders longer for mobile buyers?  The prepared orders are used in several
+    places, so the columns needed are written once."""
+    autumn = _autumn(spark, root).select("user_id", "order_id", "created_ts_msk", "device_type_canonical")
+    path = f"{new_run_dir(spark, 'ticket_device_gap_test')}/orders"
+    autumn.write.mode("error").parquet(path)
+    return _device_test(gaps_by_device(spark.read.schema(autumn.schema).parquet(path)), "gap")
 
 
 # ---------------------------------------------------------------- reference SQL (DuckDB)
