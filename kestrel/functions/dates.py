@@ -40,8 +40,8 @@ def add_days(date, days) -> Column:
 def combine_date_time(date_text, time_text) -> Column:
     """Local timestamp from 'YYYY-MM-DD' and 'HH:MM:SS' text; NULL if either does not parse."""
     text = F.concat_ws(" ", _c(date_text), _c(time_text))
-    parsed = F.try_to_timestamp(text, F.lit("yyyy-MM-dd HH:mm:ss")).cast("timestamp_ntz")
-    return F.when(_c(date_text).isNotNull() & _c(time_text).isNotNull(), parsed)
+    # straight to local time: a detour through the session's zone moves times that a clock change skips
+    return F.when(text.rlike(r"^\d{4}-\d\d-\d\d \d\d:\d\d:\d\d$"), text.try_cast("timestamp_ntz"))
 
 
 def hours_between(earlier, later) -> Column:

@@ -16,6 +16,11 @@ def as_list(cols: str | Sequence[str] | None) -> list[str]:
     return list(cols)
 
 
+def column(name: str) -> Column:
+    """The column of exactly this name, dots and all."""
+    return F.col("`" + name.replace("`", "``") + "`")
+
+
 def with_row(df: DataFrame, one_row: DataFrame) -> DataFrame:
     """Attach every column of ``one_row`` (a global aggregate: at most one
     row) to every row of ``df``.
@@ -28,7 +33,7 @@ def with_row(df: DataFrame, one_row: DataFrame) -> DataFrame:
     """
     packed = one_row.select(F.struct(*[F.col(c) for c in one_row.columns]).alias("_row")).scalar()
     return (df.withColumn("_with_row", packed)
-            .select(*[F.col(f"`{c}`") for c in df.columns],
+            .select(*[column(c) for c in df.columns],
                     *[F.col("_with_row")[c].alias(c) for c in one_row.columns]))
 
 

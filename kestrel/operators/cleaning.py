@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Mapping, Sequence
+from itertools import chain, count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -39,13 +40,12 @@ def snake_name(name: str) -> str:
 
 
 def clean_column_names(df: DataFrame) -> DataFrame:
-    """Rename every column to snake_case; a name already taken gets _2, _3, ..."""
-    seen: dict[str, int] = {}
-    names = []
+    """Rename every column to snake_case; a name already taken gets the first free one of _2, _3, ..."""
+    names: list[str] = []
     for c in df.columns:
         base = snake_name(c)
-        seen[base] = seen.get(base, 0) + 1
-        names.append(base if seen[base] == 1 else f"{base}_{seen[base]}")
+        free = (name for name in chain([base], (f"{base}_{i}" for i in count(2))) if name not in names)
+        names.append(next(free))
     return df.toDF(*names)
 
 

@@ -21,14 +21,16 @@ from kestrel.operators.inference import z_test_columns
 def arm_balance(df: DataFrame, user: str, arm: str, a="A", b="B",
                 by: Sequence[str] | str | None = None) -> DataFrame:
     """Distinct users in arm ``a`` and ``b`` (a user in both counts in both),
-    users in both, and gap_percent = 100 |users_a - users_b| / users_a."""
+    users in both, and gap_percent = 100 |users_a - users_b| / users_a.  Every ``by`` group has a row,
+    also one without users in these arms."""
     by = as_list(by)
-    per_user = df.where(F.col(arm).isin(a, b) & F.col(user).isNotNull()).groupBy(*by, user).agg(
-        F.max((F.col(arm) == F.lit(a)).cast("int")).alias("_in_a"),
-        F.max((F.col(arm) == F.lit(b)).cast("int")).alias("_in_b"))
+    per_user = df.groupBy(*by, user).agg(
+        (F.count_if(F.col(arm) == F.lit(a)) > 0).alias("_in_a"),
+        (F.count_if(F.col(arm) == F.lit(b)) > 0).alias("_in_b"))
+    known = F.col(user).isNotNull()
     counts = per_user.groupBy(*by).agg(
-        F.sum("_in_a").cast("long").alias("users_a"), F.sum("_in_b").cast("long").alias("users_b"),
-        F.count_if((F.col("_in_a") == 1) & (F.col("_in_b") == 1)).alias("both"))
+        F.count_if(known & F.col("_in_a")).alias("users_a"), F.count_if(known & F.col("_in_b")).alias("users_b"),
+        F.count_if(known & F.col("_in_a") & F.col("_in_b")).alias("both"))
     return counts.withColumn(
         "gap_percent", safe_ratio(F.abs(F.col("users_a") - F.col("users_b")) * 100.0, "users_a"))
 
@@ -94,18 +96,18 @@ def sample_size(baseline_col, mde: float, alpha: float = 0.05, power: float = 0.
     """Users per arm to detect an absolute change ``mde`` in a share with the
     given baseline: standardised effect d = mde / sqrt(p (1 - p)),
     n_normal = ceil(2 ((z_a + z_b) / d)^2) with two-sided z_a, and the
-    t-based n_t adding z_a^2 / 4.  Returns (effect, n_normal, n_t) columns."""
+    t-based n_t adding z_a^2 / 4.  Returns (effect, n_normal, n_t) columns, NULL for a baseline of 0 or 1."""
     z_a = normal_quantile_literal(1 - alpha / 2)
     z_b = normal_quantile_literal(power)
     sd = F.sqrt(baseline_col * (F.lit(1.0) - baseline_col))
-    effect = F.lit(float(mde)) / sd
+    effect = F.try_divide(F.lit(float(mde)), sd)
     core = F.lit(2.0) * F.pow(F.lit(z_a + z_b) / effect, 2)
     return effect, F.ceil(core).cast("long"), F.ceil(core + F.lit(z_a * z_a / 4.0)).cast("long")
 
 
 def duration_days(mean_daily_users, n_per_arm, arms: int = 2):
     """ceil(arms x n_per_arm / mean_daily_users) days."""
-    return F.ceil(F.lit(float(arms)) * n_per_arm / mean_daily_users).cast("long")
+    return F.ceil(F.try_divide(F.lit(float(arms)) * n_per_arm, mean_daily_users)).cast("long")
 
 
 def rate_readout(flags: DataFrame, arm: str, flag: str, a="A", b="B", alpha: float = 0.05,
@@ -133,8 +135,8 @@ def conversion(cohort: DataFrame, user: str, arm: str, goal, a="A", b="B",
     rate_a against rate_b, repeated on both rows.
 
     Both arms are counted in one aggregate (one row), which then unfolds
-    into a row per arm, so the cohort is read once.  An arm with no
-    visitors has no row."""
+    into a row per arm, so the cohort is read once.  An arm without
+    visitors has counts of 0 and a NULL rate."""
     in_a, in_b = F.col(arm) == F.lit(a), F.col(arm) == F.lit(b)
     wide = cohort.where(in_a | in_b).agg(
         F.count_distinct(F.when(in_a, F.col(user))).alias("_va"),
@@ -149,17 +151,13 @@ def conversion(cohort: DataFrame, user: str, arm: str, goal, a="A", b="B",
         F.struct(F.lit(a).alias("arm"), F.col("_va").alias("visitors"), F.col("_ba").alias("buyers")),
         F.struct(F.lit(b).alias("arm"), F.col("_vb").alias("visitors"), F.col("_bb").alias("buyers"))))
     rows = tested.select(arms.alias("_arm"), "lift_percent", "z_statistic", "p_value", "reject")
-    return rows.where(F.col("_arm.visitors") > 0).select(
+    return rows.select(
         F.col("_arm.arm").alias(arm), F.col("_arm.visitors").alias("visitors"),
         F.col("_arm.buyers").alias("buyers"),
         safe_ratio(F.col("_arm.buyers"), F.col("_arm.visitors")).alias("rate"),
         "lift_percent", "z_statistic", "p_value", "reject")
 
 
-def z_critical(alpha: float) -> float:
-    return normal_quantile_literal(1 - alpha / 2)
-
-
 __all__ = ["arm_balance", "contamination", "clean_participants", "lifetime_days",
            "covariate_balance", "distinct_by_arm", "sample_size", "duration_days",
-           "rate_readout", "conversion", "z_critical"]
+           "rate_readout", "conversion"]

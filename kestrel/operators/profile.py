@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kestrel.operators._util import is_floating, with_row
+from kestrel.operators._util import column, is_floating, with_row
 
 _INT_TYPES = {"byte": 0, "short": 1, "integer": 2, "long": 3}
 _INT_RANGES = [("tinyint", -(2 ** 7), 2 ** 7 - 1), ("smallint", -(2 ** 15), 2 ** 15 - 1),
@@ -17,7 +17,7 @@ _INT_RANGES = [("tinyint", -(2 ** 7), 2 ** 7 - 1), ("smallint", -(2 ** 15), 2 **
 
 
 def _missing(df: DataFrame, name: str) -> Column:
-    c = F.col(name)
+    c = column(name)
     return c.isNull() | F.isnan(c) if is_floating(df.schema[name].dataType) else c.isNull()
 
 
@@ -29,7 +29,7 @@ def _rows_of(columns: Sequence[str], cells) -> Column:
 def _as_text(df: DataFrame, name: str) -> Column:
     """The value as text for distinct counting; -0.0 is folded into 0.0 the way
     Spark's grouping folds it."""
-    c = F.col(name)
+    c = column(name)
     if is_floating(df.schema[name].dataType):
         c = F.when(c == 0, F.lit(0.0)).otherwise(c.cast("double"))
     return c.cast("string")
@@ -83,7 +83,7 @@ def profile_categories(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Value counts of several columns at once, NULL included as a value:
     one row per (column, value) with rows and share of all table rows."""
     long = df.select(F.explode(F.array(*[
-        F.struct(F.lit(c).alias("column"), F.col(c).cast("string").alias("value"))
+        F.struct(F.lit(c).alias("column"), column(c).cast("string").alias("value"))
         for c in columns])).alias("r")).select("r.*")
     counts = long.groupBy("column", "value").agg(F.count("*").alias("rows"))
     total = df.agg(F.count("*").alias("_n"))
@@ -111,7 +111,7 @@ def downcast_plan(df: DataFrame) -> DataFrame:
                if f.dataType.typeName() in _INT_TYPES or is_floating(f.dataType)]
     aggs = []
     for i, f in enumerate(numeric):
-        c = F.col(f.name)
+        c = column(f.name)
         aggs += [F.min(c).cast("double").alias(f"_mn{i}"), F.max(c).cast("double").alias(f"_mx{i}"),
                  F.count(c).alias(f"_n{i}")]
         if is_floating(f.dataType):

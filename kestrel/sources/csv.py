@@ -42,8 +42,11 @@ def typed_column(text: Column, dtype: T.DataType, date_format: str | None = None
         return F.try_to_date(F.trim(text), F.lit(date_format)) if date_format else \
             F.try_to_date(F.trim(text))
     if isinstance(dtype, (T.TimestampType, T.TimestampNTZType)):
-        parsed = F.try_to_timestamp(F.trim(text), F.lit(date_format)) if date_format else \
-            F.try_to_timestamp(F.trim(text))
+        if date_format is None:
+            return F.trim(text).try_cast(dtype)
+        parsed = F.try_to_timestamp(F.trim(text), F.lit(date_format))
+        if isinstance(dtype, T.TimestampNTZType):  # local time must not pass through the session's zone
+            return F.when(parsed.isNotNull(), F.to_timestamp_ntz(F.trim(text), F.lit(date_format)))
         return parsed.cast(dtype)
     if isinstance(dtype, T.BooleanType):
         t = F.lower(F.trim(text))
