@@ -44,12 +44,13 @@ def trim_revenue(orders: DataFrame, p: float = 0.99) -> DataFrame:
     return trim_below_group_quantile(orders, "revenue", p, by="currency_code")
 
 
-def fold_reloads(orders: DataFrame) -> DataFrame:
+def fold_reloads(orders: DataFrame, copies: str | None = None) -> DataFrame:
     """One row per group of orders equal in every column but order_id (NULLs
-    equal); the group keeps its smallest order_id.  A grouped aggregate with
-    map-side combining, so one huge group never lands on one task unreduced."""
+    equal); the group keeps its smallest order_id, and the column ``copies`` counts its rows.
+    A grouped aggregate with map-side combining, so one huge group never lands on one task unreduced."""
     others = [c for c in orders.columns if c != "order_id"]
-    return orders.groupBy(*others).agg(F.min("order_id").alias("order_id")).select(*orders.columns)
+    count = [F.count(F.lit(1)).alias(copies)] if copies else []
+    return orders.groupBy(*others).agg(F.min("order_id").alias("order_id"), *count).select(*orders.columns, *([copies] if copies else []))
 
 
 def to_roubles(orders: DataFrame, rates: DataFrame) -> DataFrame:
@@ -68,30 +69,35 @@ def to_roubles(orders: DataFrame, rates: DataFrame) -> DataFrame:
 
 def prepare_orders(orders: DataFrame, events: DataFrame, rates: DataFrame) -> DataFrame:
     """The prepared order table: trim, fold reloads, convert, derive, enrich."""
-    kept = fold_reloads(trim_revenue(orders))
-    converted = to_roubles(kept, rates)
+    return enrich_orders(fold_reloads(trim_revenue(orders)), events, rates)
+
+
+def enrich_orders(orders: DataFrame, events: DataFrame, rates: DataFrame, *more: str) -> DataFrame:
+    """Add amounts in roubles, month, season and event attributes; ``more`` names further columns to keep."""
+    converted = to_roubles(orders, rates)
     derived = (converted
                .withColumn("one_ticket_revenue_rub", safe_ratio("revenue_rub", "tickets_count"))
                .withColumn("month", F.month("created_dt_msk"))
                .withColumn("season", season_of(F.col("month"))))
     attrs = events.select("event_id", "event_type_main", "region_name", "city_name")
-    return derived.join(attrs, "event_id", "left").select(*PREPARED_COLUMNS)
+    return derived.join(attrs, "event_id", "left").select(*PREPARED_COLUMNS, *more)
 
 
-def _raw(spark: SparkSession, root: str):
+def raw_tables(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Raw orders, events and exchange rates."""
     return (read_table(spark, root, "ticket_orders"), read_table(spark, root, "ticket_events"),
             read_table(spark, root, "tenge_rates"))
 
 
 def prepared(spark: SparkSession, root: str) -> DataFrame:
-    return prepare_orders(*_raw(spark, root))
+    return prepare_orders(*raw_tables(spark, root))
 
 
 def ticket_order_preparation(spark: SparkSession, root: str) -> DataFrame:
     """Run the daily preparation: write the prepared orders and a report of rows
     removed by the trim and the reload fold (count and percent of raw rows)
     and of orders left without a rate or an event; return the written table."""
-    orders, events, rates = _raw(spark, root)
+    orders, events, rates = raw_tables(spark, root)
     trimmed = trim_revenue(orders)
     folded = fold_reloads(trimmed)
     table = prepare_orders(orders, events, rates)
