@@ -7,11 +7,14 @@ of the log without a test arm; the test part carries arm 'A' or 'B'.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kestrel.functions.bands import threshold_flag
 from kestrel.functions.dates import hours_between
+from kestrel.functions.power import users_per_arm
 from kestrel.operators._util import with_row
 from kestrel.operators.experiments import (arm_balance, covariate_balance, distinct_by_arm,
                                            duration_days, rate_readout, sample_size)
@@ -178,6 +181,30 @@ def ab_duration(spark: SparkSession, root: str) -> DataFrame:
         duration_days(F.col("mean_daily_users"), F.col("n_per_arm")).alias("days"))
 
 
+def segment_test_plan(history: DataFrame, dimensions: Sequence[str] = ("region", "device")) -> DataFrame:
+    """Users per arm and days that a test needs, over all sessions and for each value of each dimension.
+
+    Users are planned by the exact power of the t-test.  A segment whose sessions are all good, or none, has no plan."""
+    segments = F.explode(F.array(
+        F.struct(F.lit("all").alias("dimension"), F.lit("all").alias("value")),
+        *[F.struct(F.lit(d).alias("dimension"), F.col(d).cast("string").alias("value")) for d in dimensions]))
+    daily = (history.select(segments.alias("_s"), "session_date", "user_id", good_session().cast("long").alias("_good"))
+             .groupBy("_s.dimension", "_s.value", "session_date")
+             .agg(F.count("*").alias("_rows"), F.sum("_good").alias("_good"), F.count_distinct("user_id").alias("_users")))
+    per = daily.groupBy("dimension", "value").agg(
+        F.sum("_rows").alias("sessions"), (F.sum("_good") / F.sum("_rows")).alias("baseline"),
+        F.ceil(F.avg("_users")).alias("daily_users"))
+    planned = per.withColumn("effect", sample_size(F.col("baseline"), MIN_DETECTABLE_CHANGE)[0]) \
+        .withColumn("n_per_arm", users_per_arm("effect"))
+    return planned.select("dimension", "value", "sessions", "baseline", "effect", "n_per_arm", "daily_users",
+                          duration_days(F.col("daily_users"), F.col("n_per_arm")).alias("days"))
+
+
+def app_segment_test_plan(spark: SparkSession, root: str) -> DataFrame:
+    """Plan app tests per region and device from the history part of the session log."""
+    return segment_test_plan(_history(spark, root))
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 
 _LOG = "(SELECT DISTINCT * FROM app_sessions)"

@@ -9,6 +9,8 @@ the latest caps.  A batch is settled by three steps:
 * its rows are counted per range of revenue, which tells in which range each cap now lies;
 * only orders in the ranges between the old and the new cap are read again, for the exact cap and the report.
 
+Days that arrive together take these steps together, and still get a cap and a report each.
+
 Nothing that was written is changed.  Batches count once they are in the log, so a run that stops can be repeated,
 and a batch that is delivered again is skipped.
 """
@@ -81,7 +83,7 @@ class OrderTable:
     def add(self, orders: DataFrame, events: DataFrame, rates: DataFrame) -> list[dt.date]:
         """Add the orders of one or more days, one batch per ``created_dt_msk``, and return the days that were new.
 
-        Waiting batches are prepared together and then settled one after another, in order of their dates."""
+        Batches of one delivery count from the moment when all are in the log."""
         usable = orders.where(F.col("currency_code").isNotNull() & ~F.isnan("revenue") & F.col("revenue").isNotNull())
         if self.batches:
             usable = usable.where(~F.col("created_dt_msk").isin(sorted(self.batches)))
@@ -98,52 +100,65 @@ class OrderTable:
             waiting[r.batch][r.currency_code] = r.ranges
         if waiting:
             self.runs.add(run)
-            stored = self._stored()
-            lines = [(batch, run, *line) for batch in sorted(waiting) for line in self._settle(stored, batch, waiting[batch])]
+            lines = [(r[0], run, *r[1:]) for r in self._settle(self._stored(), waiting)]
             self.spark.createDataFrame(lines, LOG).coalesce(1).write.mode("append").parquet(f"{self.folder}/log")
             self.batches.update(waiting)
         return sorted(waiting)
 
-    def _near(self, currency: str) -> tuple[int, int, int, float]:
-        """The ranges from the old cap to the new one, the raw rows below them, and the cap's position among all raw rows."""
-        counts = self.ranges[currency]
-        position, below = (counts.total() - 1) * self.p, 0
-        ranges = [self.cap_ranges[currency]] if currency in self.caps else []
-        for number in sorted(counts):
-            if any(below <= wanted < below + counts[number] for wanted in (floor(position), ceil(position))):
-                ranges.append(number)
-            below += counts[number]
-        lowest = min(ranges)
-        return lowest, max(ranges), sum(n for number, n in counts.items() if number < lowest), position
-
-    def _settle(self, stored: DataFrame, batch: dt.date, new: dict[str, Sequence]) -> list[tuple]:
-        for currency, ranges in new.items():
-            self.ranges[currency].update({r.range: r.raw_rows for r in ranges})
-        near = {currency: self._near(currency) for currency in new}
-
-        def of_currency(values: dict, kind: str) -> Column:
-            return F.coalesce(*[F.when(F.col("currency_code") == c, F.lit(v)).cast(kind) for c, v in values.items()])
-
-        inside = reduce(or_, [(F.col("currency_code") == c) & F.col("range").between(low, high) for c, (low, high, *_) in near.items()])
-        group = Window.partitionBy("currency_code")
-        old, place = of_currency({c: self.caps.get(c) for c in near}, "double"), of_currency({c: n[3] for c, n in near.items()}, "double")
-        values = (stored.where((F.col("batch") <= F.lit(batch)) & inside).groupBy("currency_code", "revenue")
-                  .agg(F.sum("copies").alias("n"), F.count_if(F.col("batch") < F.lit(batch)).alias("earlier"), F.count_if(F.col("batch") == F.lit(batch)).alias("own"))
-                  .withColumn("upto", of_currency({c: n[2] for c, n in near.items()}, "long") + F.sum("n").over(group.orderBy("revenue"))))
-        holds = lambda position: (F.col("upto") - F.col("n") <= position) & (position < F.col("upto"))
-        ends = {end: F.min(F.when(holds(f(place)), F.col("revenue"))).over(group) for end, f in (("low", F.floor), ("high", F.ceil))}
-        revenue, cap = F.col("revenue"), F.col("low") + (place - F.floor(place)) * (F.col("high") - F.col("low"))
-        found = values.withColumns(ends).withColumns({"cap": cap, "old": old}).groupBy("currency_code", "cap").agg(
-            F.first(value_range(F.col("cap"))).alias("cap_range"),
-            F.coalesce(F.sum(F.when(revenue < F.col("cap"), F.col("own"))), F.lit(0)).alias("added"),
-            F.coalesce(F.sum(F.when((revenue < F.col("cap")) & (revenue >= F.col("old")), F.col("earlier"))), F.lit(0)).alias("back"),
-            F.coalesce(F.sum(F.when((revenue >= F.col("cap")) & (revenue < F.col("old")), F.col("earlier"))), F.lit(0)).alias("removed"))
+    def _steps(self, waiting: dict[dt.date, dict[str, Sequence]]) -> list[tuple]:
+        """For each new batch and currency, in order: the lowest and highest range that may hold its cap or the one before,
+        the raw rows below them, and the cap's position among all raw rows so far."""
+        steps, last = [], {c: [r] for c, r in self.cap_ranges.items()}
+        for batch in sorted(waiting):
+            for currency, new in waiting[batch].items():
+                counts = self.ranges[currency]
+                counts.update({r.range: r.raw_rows for r in new})
+                position, below, found = (counts.total() - 1) * self.p, 0, []
+                for number in sorted(counts):
+                    if any(below <= wanted < below + counts[number] for wanted in (floor(position), ceil(position))):
+                        found.append(number)
+                    below += counts[number]
+                both = found + last.get(currency, [])
+                under = sum(n for number, n in counts.items() if number < min(both))
+                steps.append((batch, currency, min(both), max(both), under, position))
+                last[currency] = found
+        return steps
+
+    def _settle(self, stored: DataFrame, waiting: dict[dt.date, dict[str, Sequence]]) -> list[tuple]:
+        """The log lines of the new batches, without their run.  Each batch is judged by the orders up to its day."""
+        steps = self._steps(waiting)
+        lowest = {}
+        for _, currency, low, *_ in steps:
+            lowest[currency] = min(low, lowest.get(currency, low))
+        near = reduce(or_, [(F.col("currency_code") == c) & (F.col("range") >= low) for c, low in lowest.items()])
+        known = self.spark.createDataFrame(steps, "step date, currency string, low long, high long, under long, position double")
+        # one row for each new day and currency
+        upto = stored.where(near).join(F.broadcast(known), (F.col("currency_code") == F.col("currency")) & (F.col("batch") <= F.col("step"))
+                                       & F.col("range").between(F.col("low"), F.col("high")))
+        values = upto.groupBy("step", "currency", "revenue", "under", "position").agg(F.sum("copies").alias("n"))
+        running = Window.partitionBy("step", "currency").orderBy("revenue")
+        end = F.col("under") + F.sum("n").over(running)
+        place, revenue = F.col("position"), F.col("revenue")
+        at = lambda position: F.min(F.when((F.col("end") - F.col("n") <= position) & (position < F.col("end")), revenue))
+        caps = (values.withColumn("end", end).groupBy("step", "currency", "position")
+                .agg(at(F.floor(place)).alias("low"), at(F.ceil(place)).alias("high"))
+                .withColumn("cap", F.col("low") + (place - F.floor(place)) * (F.col("high") - F.col("low")))
+                .select("step", "currency", "cap", value_range(F.col("cap")).alias("cap_range")).collect())
+        found, pairs = {(r.step, r.currency): r for r in caps}, []
+        for step, currency, *_ in steps:
+            pairs.append((step, currency, found[step, currency].cap, self.caps.get(currency)))
+            self.caps[currency], self.cap_ranges[currency] = found[step, currency].cap, found[step, currency].cap_range
+
+        cap, old, own = F.col("cap"), F.col("old"), F.col("batch") == F.col("step")
+        moves = upto.join(F.broadcast(self.spark.createDataFrame(pairs, "step date, currency string, cap double, old double")), ["step", "currency"])
+        report = {(r.step, r.currency): r for r in moves.groupBy("step", "currency").agg(
+            F.count_if(own & (revenue < cap)).alias("added"), F.count_if(~own & (revenue < cap) & (revenue >= old)).alias("back"),
+            F.count_if(~own & (revenue >= cap) & (revenue < old)).alias("removed")).collect()}
         lines = []
-        for r in found.collect():
-            low = near[r.currency_code][0]
-            added = r.added + sum(x.orders for x in new[r.currency_code] if x.range < low)
-            self.caps[r.currency_code], self.cap_ranges[r.currency_code] = r.cap, r.cap_range
-            lines.append((r.currency_code, r.cap, r.cap_range, added, r.back, r.removed, new[r.currency_code]))
+        for step, currency, low, *_ in steps:
+            r, new = report[step, currency], waiting[step][currency]
+            added = r.added + sum(x.orders for x in new if x.range < low)
+            lines.append((step, currency, found[step, currency].cap, found[step, currency].cap_range, added, r.back, r.removed, new))
         return lines
 
 

@@ -10,14 +10,14 @@ market shares, device tests) all read the prepared table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kestrel.functions.bands import right_closed_bin
 from kestrel.functions.dates import hours_between, season_of, weekday
 from kestrel.functions.numeric import relative_change, safe_ratio
-from kestrel.operators._util import attach_groups, one_row_of, with_row
-from kestrel.operators.aggregates import share_of_total
+from kestrel.operators._util import attach_groups, column, one_row_of, with_row
+from kestrel.operators.aggregates import pivot_found, share_of_total
 from kestrel.operators.distributions import histogram
 from kestrel.operators.inference import rank_and_normality_tests
 from kestrel.operators.outliers import iqr_fences, trim_below_group_quantile
@@ -332,6 +332,32 @@ def ticket_device_gap_test(spark: SparkSession, root: str) -> DataFrame:
     return _device_test(gaps_by_device(spark.read.schema(autumn.schema).parquet(path)), "gap")
 
 
+def ticket_region_event_matrix(spark: SparkSession, root: str) -> DataFrame:
+    """Orders and tickets of each event type in each region, pairs without orders included.
+
+    The types are those found in the data.  Writes the orders also as a wide table with one row per region and
+    one column per type."""
+    out = new_run_dir(spark, "ticket_region_event_matrix")
+    pair = F.col("region_name").isNotNull() & F.col("event_type_main").isNotNull()
+    cells = prepared(spark, root).where(pair).groupBy("region_name", "event_type_main").agg(
+        F.struct(F.count("*").alias("orders"), F.sum("tickets_count").alias("tickets")).alias("sold"))
+    cells.write.mode("error").parquet(f"{out}/cells")
+    wide = pivot_found(spark.read.schema(cells.schema).parquet(f"{out}/cells"), "region_name", "event_type_main", "sold")
+    types = wide.columns[1:]
+    if not types:
+        return wide.select("region_name", *[F.lit(None).cast(t).alias(c) for c, t in (
+            ("event_type_main", "string"), ("orders", "long"), ("tickets", "long"), ("region_percent", "double"), ("overall_percent", "double"))])
+    sold = lambda name, field: F.coalesce(column(name)[field], F.lit(0))
+    wide.select("region_name", *[sold(t, "orders").alias(t) for t in types]).write.mode("error").parquet(f"{out}/orders_by_region")
+    rows = wide.select("region_name", F.explode(F.array(*[
+        F.struct(F.lit(t).alias("event_type_main"), sold(t, "orders").alias("orders"), sold(t, "tickets").alias("tickets"))
+        for t in types])).alias("_c")).select("region_name", "_c.*")
+    # the matrix is small: one row per region and type
+    total = lambda *keys: F.sum("orders").over(Window.partitionBy(*keys))
+    return rows.select("*", (F.col("orders") * 100.0 / total("region_name")).alias("region_percent"),
+                       (total("event_type_main") * 100.0 / total()).alias("overall_percent"))
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 
 _PREPARED_CTE = """
@@ -481,3 +507,14 @@ WITH long AS (
     UNION ALL SELECT 'service_name', service_name FROM ticket_orders)
 SELECT "column", value, count(*) AS rows, count(*) / (SELECT count(*) FROM ticket_orders) AS share
 FROM long GROUP BY ALL"""
+
+TICKET_REGION_EVENT_MATRIX_SQL = f"""WITH {_PREPARED_CTE},
+placed AS (SELECT * FROM prep WHERE region_name IS NOT NULL AND event_type_main IS NOT NULL),
+pairs AS (SELECT * FROM (SELECT DISTINCT region_name FROM placed), (SELECT DISTINCT event_type_main FROM placed)),
+sold AS (SELECT region_name, event_type_main, count(p.order_id) AS orders,
+                CAST(coalesce(sum(p.tickets_count), 0) AS BIGINT) AS tickets
+         FROM pairs LEFT JOIN placed p USING (region_name, event_type_main) GROUP BY ALL)
+SELECT region_name, event_type_main, orders, tickets,
+       orders * 100.0 / sum(orders) OVER (PARTITION BY region_name) AS region_percent,
+       sum(orders) OVER (PARTITION BY event_type_main) * 100.0 / sum(orders) OVER () AS overall_percent
+FROM sold"""
