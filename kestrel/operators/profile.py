@@ -133,3 +133,10 @@ def downcast_plan(df: DataFrame) -> DataFrame:
         rows.append(F.struct(F.lit(f.name).alias("column"), F.lit(own).alias("type"),
                              mn.alias("min"), mx.alias("max"), narrow.alias("narrowest")))
     return wide.select(F.explode(F.array(*rows)).alias("r")).select("r.*")
+
+
+def downcast(df: DataFrame) -> DataFrame:
+    """Cast every numeric column to the narrowest type that holds its values without loss, as :func:`downcast_plan`
+    finds it; other columns stay as they are."""
+    narrowest = {r.column: r.narrowest for r in downcast_plan(df).collect()}  # one row for each column
+    return df.select(*[column(c).cast(narrowest[c]).alias(c) if c in narrowest else column(c) for c in df.columns])

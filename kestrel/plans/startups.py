@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kestrel.functions.dates import age_years, days_between
 from kestrel.operators._util import null_safe_join
 from kestrel.operators.quantiles import exact_quantiles
 from kestrel.operators.setops import overlap_counts
@@ -166,6 +167,23 @@ def deal_candidates(spark: SparkSession, root: str) -> DataFrame:
         "company_id", "name", "category_code", "status", "funding_rounds", "investment_rounds", "funding_total")
 
 
+def funding_pace(companies: DataFrame, rounds: DataFrame) -> DataFrame:
+    """How old companies were at their first dated round, in completed years, and the mean days between rounds."""
+    dated = rounds.where(F.col("funded_at").isNotNull()).groupBy(F.col("round_company_id").alias("company_id")).agg(
+        F.count("*").alias("dated_rounds"), F.min("funded_at").alias("first_funded_at"), F.max("funded_at").alias("last_funded_at"))
+    first, last, founded = F.col("first_funded_at"), F.col("last_funded_at"), F.col("founded_at")
+    return companies.join(dated, "company_id").select(
+        "company_id", "category_code", "status", "founded_at", "dated_rounds", "first_funded_at", "last_funded_at",
+        F.when(founded <= first, age_years(founded, first)).cast("int").alias("age_at_first"),
+        F.try_divide(days_between(first, last), F.col("dated_rounds") - 1).alias("mean_days_between"))
+
+
+def company_funding_pace(spark: SparkSession, root: str) -> DataFrame:
+    """How old companies are at their first funding round, and how fast further rounds follow."""
+    export = read_table(spark, root, "company_rounds")
+    return funding_pace(companies_of(export), rounds_of(export))
+
+
 _COMPANIES_SQL = """
 WITH companies AS (
   SELECT company_id, """ + ", ".join(
@@ -186,3 +204,16 @@ DEAL_CANDIDATES_SQL = _COMPANIES_SQL + """
 SELECT company_id, name, category_code, status, funding_rounds, investment_rounds, funding_total
 FROM companies WHERE funding_rounds > 0 OR investment_rounds > 0 OR status = 'acquired'
 """
+
+COMPANY_FUNDING_PACE_SQL = _COMPANIES_SQL + """,
+rounds AS (
+  SELECT DISTINCT funding_round_id, round_company_id, funded_at, funding_round_type, raised_amount,
+         pre_money_valuation, participants, is_first_round, is_last_round
+  FROM company_rounds WHERE funding_round_id IS NOT NULL AND funded_at IS NOT NULL),
+dated AS (SELECT round_company_id, count(*) AS n, min(funded_at) AS first_at, max(funded_at) AS last_at FROM rounds GROUP BY 1)
+SELECT company_id, category_code, status, founded_at, n AS dated_rounds, first_at AS first_funded_at, last_at AS last_funded_at,
+       CASE WHEN founded_at <= first_at THEN CAST(year(first_at) - year(founded_at)
+            - CASE WHEN (month(first_at), day(first_at)) < (month(founded_at), day(founded_at)) THEN 1 ELSE 0 END AS INTEGER) END AS age_at_first,
+       CASE WHEN n > 1 THEN (last_at - first_at) / (n - 1) END AS mean_days_between
+FROM companies JOIN dated ON round_company_id = company_id
+"""

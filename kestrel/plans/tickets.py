@@ -21,7 +21,7 @@ from kestrel.operators.aggregates import pivot_found, share_of_total
 from kestrel.operators.distributions import histogram
 from kestrel.operators.inference import rank_and_normality_tests
 from kestrel.operators.outliers import iqr_fences, trim_below_group_quantile
-from kestrel.operators.profile import (downcast_plan, profile_categories, profile_duplicates,
+from kestrel.operators.profile import (downcast, downcast_plan, profile_categories, profile_duplicates,
                                        profile_table)
 from kestrel.operators.sequence import previous_values
 from kestrel.operators.setops import membership_masks, overlap_two
@@ -209,6 +209,13 @@ def column_downcast_plan(spark: SparkSession, root: str) -> DataFrame:
     return downcast_plan(read_table(spark, root, "ticket_orders"))
 
 
+def ticket_order_compaction(spark: SparkSession, root: str) -> DataFrame:
+    """Write the raw orders with every numeric column in its narrowest lossless type; return the written table."""
+    compact, out = downcast(read_table(spark, root, "ticket_orders")), new_run_dir(spark, "ticket_order_compaction")
+    compact.write.mode("error").parquet(f"{out}/orders")
+    return spark.read.schema(compact.schema).parquet(f"{out}/orders")
+
+
 # ---------------------------------------------------------------- prepared-table analyses
 
 def _autumn(spark: SparkSession, root: str) -> DataFrame:

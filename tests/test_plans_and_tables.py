@@ -1,4 +1,4 @@
-"""Test plans by the power of the t-test, and pivots over values found in the data."""
+"""Test plans by the power of the t-test, pivots over values found in the data, and tables in narrow types."""
 
 from __future__ import annotations
 
@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from kestrel.functions.power import t_tail, t_test_power, t_test_sample_size
 from kestrel.operators.aggregates import pivot_found
 from kestrel.plans.app import app_segment_test_plan
+from kestrel.plans.tickets import ticket_order_compaction
 
 
 def test_known_sample_sizes_and_tails():
@@ -53,3 +54,12 @@ def test_pivot_over_values_found(spark):
     assert wide.columns == ["r", "a", "b.c"] and sorted(map(tuple, wide.collect())) == [("x", 2, 1), ("y", 3, None)]
     with pytest.raises(ValueError, match="more than 1"):
         pivot_found(cells, "r", "c", "v", limit=1)
+
+
+def test_compact_orders_hold_the_same_values(spark, tables_dir):
+    raw = spark.read.parquet(f"{tables_dir}/sf0.001/ticket_orders.parquet")
+    compact = ticket_order_compaction(spark, f"{tables_dir}/sf0.001")
+    types = dict(compact.dtypes)
+    assert compact.columns == raw.columns and types["age_limit"] == types["tickets_count"] == "tinyint"
+    back = compact.select(*[F.col(f.name).cast(f.dataType) for f in raw.schema])
+    assert back.exceptAll(raw).isEmpty() and back.count() == raw.count()
