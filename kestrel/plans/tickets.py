@@ -100,7 +100,7 @@ def ticket_order_preparation(spark: SparkSession, root: str) -> DataFrame:
     orders, events, rates = raw_tables(spark, root)
     trimmed = trim_revenue(orders)
     folded = fold_reloads(trimmed)
-    table = prepare_orders(orders, events, rates)
+    table = enrich_orders(folded, events, rates)
     out = new_run_dir(spark, "ticket_order_preparation")
     table.write.mode("error").parquet(f"{out}/orders")
     written = spark.read.parquet(f"{out}/orders")
