@@ -1,14 +1,16 @@
-"""Groups of near copies: an exact n-gram Jaccard join over equal blocks of n-grams.
+"""Groups of near copies: an exact n-gram Jaccard join as a sparse matrix product.
 
-The size of two documents bounds how far linked ones can differ.  The n-grams of a
-document are dealt into a few more blocks than that bound, so two linked documents
-agree on at least one whole block.  Only documents that meet in a block are compared,
-and dropped early when sizes or parity signatures already rule the link out; for the
-rest the two full sets are intersected.
+The rows of the matrix are documents, its columns n-grams.  Three bounds that follow from the
+sizes of two documents keep the product small, and none of them loses a link:
 
-Large groups do not cost all their pairs.  In each block the documents are first
-compared with the one that shares most blocks with others.  Only documents that this
-leaves outside its group are compared with the rest.
+- The n-grams of a document are dealt into a few more blocks than linked documents can differ
+  in.  Linked documents agree on a whole block, so only documents that do enter the matrix.
+- Linked documents share one of their rarest n-grams, so only those are multiplied.
+- Pairs whose sizes, own n-grams or parity signatures rule a link out are dropped before the
+  overlap of their full sets is counted.
+
+Large groups do not cost all their pairs.  For each n-gram the documents are first compared with
+the most typical one.  Only documents that this leaves outside its group are compared with the rest.
 """
 
 from __future__ import annotations
@@ -30,7 +32,7 @@ from kestrel.session import new_run_dir
 #: Words of 64 bits in the parity signature of a document.
 SIGNATURE = 8
 _SIGNS = [f"s{i}" for i in range(SIGNATURE)]
-SETS = f"doc_id long, n long, node long, shared long, {', '.join(f'{s} long' for s in _SIGNS)}, blocks array<long>"
+SETS = f"doc_id long, n long, node long, {', '.join(f'{s} long' for s in _SIGNS)}, blocks array<long>"
 
 
 def _shingles(texts: pa.Array, words: int, lower: bool) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -65,9 +67,8 @@ def _size_classes(largest: int, percent: int) -> np.ndarray:
     return np.array(bounds)
 
 
-def _blocks(found: np.ndarray, edges: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Block keys of each document, ``(document, key)``, and how many each shares at least with any linked
-    document that is not larger.
+def _blocks(found: np.ndarray, edges: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """Block keys of each document, ``(document, key)``; linked documents have one in common.
 
     Linked documents of sizes up to u differ in at most K = 2u (100 - percent) / (100 + percent)
     n-grams.  With more than K blocks, at least one is equal.  Equal blocks may all be empty only if
@@ -75,7 +76,7 @@ def _blocks(found: np.ndarray, edges: np.ndarray, percent: int) -> tuple[np.ndar
     sizes = np.diff(edges)
     bounds = _size_classes(int(sizes.max(initial=1)), percent)
     own = np.searchsorted(bounds, sizes, "right") - 1
-    out, shared = [], np.ones(len(sizes), np.int64)
+    out = []
     for up in (0, 1):  # a document also meets larger partners in the next class
         chosen = np.flatnonzero((sizes > 0) & ((percent * bounds[own + 1] <= 100 * sizes) if up else True))
         kind = own[chosen] + up
@@ -91,13 +92,12 @@ def _blocks(found: np.ndarray, edges: np.ndarray, percent: int) -> tuple[np.ndar
         document = np.repeat(np.arange(len(chosen)), blocks)
         full = np.bincount(document, filled, len(chosen)).astype(np.int64)
         weak = full <= differ
-        if not up:
-            shared[chosen] = np.maximum(1, full - differ)
         number = np.arange(total) - first[document]
         keys = word_hashes.mix(word_hashes.mix(content) + (number + (kind[document] << 32)).astype(np.uint64))
         use = filled | weak[document]
         out.append((chosen[document[use]], keys[use]))
-    return *map(np.concatenate, zip(*out)), shared
+    documents, keys = map(np.concatenate, zip(*out))
+    return documents, keys
 
 
 def _describe(batches: Iterable[pa.RecordBatch], words: int, percent: int, lower: bool) -> Iterator[pa.RecordBatch]:
@@ -113,7 +113,7 @@ def _describe(batches: Iterable[pa.RecordBatch], words: int, percent: int, lower
             parity, some = np.zeros((SIGNATURE, len(sizes)), np.uint64), sizes > 0
             for i in range(SIGNATURE if some.any() else 0):
                 parity[i][some] = np.bitwise_xor.reduceat(np.where(place == i, bit, np.uint64(0)), edges[:-1][some])
-            of, keys, shared = _blocks(found, edges, percent)
+            of, keys = _blocks(found, edges, percent)
             # copies of a set have its blocks too; a task gives them once, so a hot text adds few entries
             new = np.zeros(len(sizes), bool)
             new[np.unique(node, return_index=True)[1]] = True
@@ -123,7 +123,7 @@ def _describe(batches: Iterable[pa.RecordBatch], words: int, percent: int, lower
             order = np.argsort(of, kind="stable")
             ends = np.concatenate(([0], np.cumsum(np.bincount(of, minlength=len(sizes)))))
             yield pa.RecordBatch.from_pydict({
-                "doc_id": batch.column(0).slice(row, len(sizes)), "n": sizes, "node": signed(node), "shared": shared,
+                "doc_id": batch.column(0).slice(row, len(sizes)), "n": sizes, "node": signed(node),
                 **{name: signed(parity[i]) for i, name in enumerate(_SIGNS)},
                 "blocks": pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(signed(keys[order])))})
 
@@ -138,11 +138,22 @@ def _full_sets(batches: Iterable[pa.RecordBatch], words: int, lower: bool) -> It
                 pa.array(edges, pa.int32()), pa.array(found.view(np.int64)))})
 
 
-def _possible(percent: int, signs: list[str]) -> Column:
-    """Whether sizes and the signature columns ``signs`` of ``l`` and ``r`` allow a link."""
+def _linkable(percent: int, signs: list[str]) -> Column:
+    """Whether sizes, own n-grams and the signature columns ``signs`` of ``l`` and ``r`` allow a link.
+
+    N-grams that only one of the two has anywhere count fully in how far the sets differ."""
     n, m = F.col("l.n"), F.col("r.n")
     flips = reduce(add, (F.bit_count(F.col(f"l.{s}").bitwiseXOR(F.col(f"r.{s}"))) for s in signs))
-    return (100 * F.least(n, m) >= percent * F.greatest(n, m)) & ((100 + percent) * flips <= (100 - percent) * (n + m))
+    differ = F.greatest(flips, 2 * F.col("l.own") + m - n, 2 * F.col("r.own") + n - m)
+    return (100 * F.least(n, m) >= percent * F.greatest(n, m)) & ((100 + percent) * differ <= (100 - percent) * (n + m))
+
+
+def _first_shared(percent: int) -> Column:
+    """Whether the n-gram at ``l.place`` and ``r.place`` can be the rarest that two linked documents share.
+
+    From there on, both still need as many n-grams as their sizes demand in common."""
+    rest = F.least(F.col("l.n") - F.col("l.place"), F.col("r.n") - F.col("r.place")) + 1
+    return (100 + percent) * rest >= percent * (F.col("l.n") + F.col("r.n"))
 
 
 def _folded() -> dict[str, Column]:
@@ -151,6 +162,24 @@ def _folded() -> dict[str, Column]:
     return {"even": fold(_SIGNS[::2]), "odd": fold(_SIGNS[1::2])}
 
 
+def _rare_entries(full: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
+    """The incidence matrix cut to the rarest n-grams of each document: ``gram, node, place, own, score``.
+
+    Linked documents lack at most ``100 - percent`` percent of each other's n-grams, so they share one
+    among the rarest of that many and one more.  ``own`` counts those that no other document has; they
+    come first in ``place`` and need no entry.  A document with too many has no link and no entry."""
+    cells = full.select("node", F.explode("grams").alias("gram"))
+    often = cells.groupBy("gram").agg(F.count(F.lit(1)).alias("often")).filter("often > 1")
+    document = Window.partitionBy("node")
+    ranked = cells.join(often, "gram").select(
+        "gram", "node", F.row_number().over(document.orderBy("often", "gram")).alias("rank"),
+        F.count(F.lit(1)).over(document).alias("common"), F.sum("often").over(document).alias("score"))
+    return (ranked.join(nodes.select("node", "n"), "node").withColumn("own", F.col("n") - F.col("common"))
+            .withColumn("place", F.col("own") + F.col("rank"))
+            .filter(100 * (F.col("place") - 1) <= (100 - percent) * F.col("n"))
+            .select("gram", "node", "place", "own", "score"))
+
+
 def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80, lower: bool = True) -> DataFrame:
     """One row per document: ``doc_id, n_shingles, component_id``.
 
@@ -166,74 +195,54 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80, lower: bo
     texts = docs.select("doc_id", "text")
     sets = stored(texts.mapInArrow(lambda b: _describe(b, words, percent, lower), SETS), folder, "sets")
     nodes = stored(sets.filter("n > 0").groupBy("node").agg(
-        F.min("doc_id").alias("doc_id"), F.min("n").alias("n"), F.min("shared").alias("shared"), *[F.min(s).alias(s) for s in _SIGNS]),
-        folder, "nodes")
+        F.min("doc_id").alias("doc_id"), F.min("n").alias("n"), *[F.min(s).alias(s) for s in _SIGNS]), folder, "nodes")
 
-    # Most blocks occur in one document alone.  One shuffle finds and drops them; it moves two numbers an entry.
+    # Most documents share no block with another.  One shuffle finds them; it moves two numbers an entry.
     same = Window.partitionBy("block")
-    entries = sets.select("node", F.explode("blocks").alias("block")).select(
-        "block", "node", F.min("node").over(same).alias("first"), F.max("node").over(same).alias("last"))
-    entries = stored(entries.filter("first < last").select("block", "node").distinct(), folder, "entries")
-    crowd = entries.groupBy("block").agg(F.count(F.lit(1)).alias("crowd"))
-    score = entries.join(crowd, "block").groupBy("node").agg(F.sum("crowd").alias("score"))
-    heads = stored(entries.join(score, "node").groupBy("block").agg(F.max(F.struct("score", "node"))["node"].alias("head")),
-                   folder, "heads")
-
-    def linked(pairs: DataFrame, name: str) -> DataFrame | None:
-        """The true links among ``pairs`` (``left, right, met``): bounds first, then the full overlap.
-
-        Linked documents meet in several blocks; how many at least follows from the size of the larger."""
-        least = (F.when(F.col("l.n") > F.col("r.n"), F.col("l.shared")).when(F.col("l.n") < F.col("r.n"), F.col("r.shared"))
-                 .otherwise(F.least("l.shared", "r.shared")))
-        close = (pairs.join(nodes.alias("l"), F.col("left") == F.col("l.node"))
-                 .join(nodes.alias("r"), F.col("right") == F.col("r.node")).filter((F.col("met") >= least) & _possible(percent, _SIGNS))
+    meeting = sets.select("node", F.explode("blocks").alias("block")).select(
+        "node", F.min("node").over(same).alias("first"), F.max("node").over(same).alias("last"))
+    meeting = stored(nodes.join(meeting.filter("first < last"), "node", "left_semi").select("doc_id", "node"), folder, "meeting")
+    ids = meeting.select(F.col("doc_id").alias("_id")).distinct()
+    full = texts.join(ids, texts["doc_id"].eqNullSafe(F.col("_id")), "left_semi").mapInArrow(
+        lambda b: _full_sets(b, words, lower), "node long, grams array<long>")
+    full = stored(full.join(meeting.select("node"), "node", "left_semi").dropDuplicates(["node"]), folder, "full")
+    entries = stored(_rare_entries(full, nodes, percent), folder, "entries")
+    bounds = stored(nodes.join(entries.select("node", "own").distinct(), "node"), folder, "bounds")
+
+    def linked(pairs: DataFrame, name: str) -> DataFrame:
+        """The true links among ``pairs`` (``left, right``): bounds first, then the full overlap."""
+        close = (pairs.join(bounds.alias("l"), F.col("left") == F.col("l.node"))
+                 .join(bounds.alias("r"), F.col("right") == F.col("r.node")).filter(_linkable(percent, _SIGNS))
                  .select("left", "right", F.col("l.n").alias("n"), F.col("r.n").alias("m")))
-        close = stored(close, folder, f"{name}-pairs")
-        if close.isEmpty():
-            return None
-        wanted = close.select(F.col("left").alias("node")).union(close.select("right")).distinct()
-        wanted = stored(nodes.join(wanted, "node", "left_semi").select("doc_id", "node"), folder, f"{name}-wanted")
-        ids = wanted.select(F.col("doc_id").alias("_id")).distinct()
-        full = texts.join(ids, texts["doc_id"].eqNullSafe(F.col("_id")), "left_semi").mapInArrow(
-            lambda b: _full_sets(b, words, lower), "node long, grams array<long>")
-        full = stored(full.join(wanted.select("node"), "node", "left_semi").dropDuplicates(["node"]), folder, f"{name}-sets")
         overlap = F.size(F.array_intersect("a.grams", "b.grams"))
         return stored(close.join(full.alias("a"), F.col("left") == F.col("a.node"))
                       .join(full.alias("b"), F.col("right") == F.col("b.node"))
                       .select("left", "right", "n", "m", overlap.alias("both"))
                       .filter(100 * F.col("both") >= percent * (F.col("n") + F.col("m") - F.col("both")))
-                      .select("left", "right"), folder, f"{name}-links")
-
-    # Blocks with another head don't count here, so a link can be missed; the second pass finds it.
-    first = linked(entries.join(heads, "block").filter("node <> head").groupBy(
-        F.col("head").alias("left"), F.col("node").alias("right")).agg(F.count(F.lit(1)).alias("met")), "head")
-    groups = None
-    if first is not None:
-        groups = connected_components(first, f"{folder}/head-groups")
-    placed = entries if groups is None else entries.join(groups, "node", "left")
-    placed = placed.select("block", "node", (F.col("node") if groups is None else F.coalesce("component", "node")).alias("component"))
-    head_group = heads.join(placed, (heads["block"] == placed["block"]) & (heads["head"] == placed["node"])).select(
-        heads["block"], "head", F.col("component").alias("main"))
-    placed = placed.join(head_group, "block")
+                      .select("left", "right"), folder, name)
+
+    heads = stored(entries.groupBy("gram").agg(F.max(F.struct("score", "node"))["node"].alias("head")), folder, "heads")
+    links = linked(entries.join(heads, "gram").filter("node <> head").select(
+        F.col("head").alias("left"), F.col("node").alias("right")).distinct(), "head-links")
+    groups = connected_components(links, f"{folder}/head-groups")
+
+    placed = entries.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    main = heads.join(groups.withColumnRenamed("node", "head"), "head", "left").select(
+        "gram", F.coalesce("component", "head").alias("main"))
+    placed = stored(placed.join(main, "gram").join(nodes.select("node", "n", *[c.alias(k) for k, c in _folded().items()]), "node")
+                    .drop("score"), folder, "placed")
     # Two documents of different groups can't both belong to the head's: one of them is a stray.
-    placed = stored(placed.join(nodes.select("node", "n", *[c.alias(k) for k, c in _folded().items()]), "node").drop("head"), folder, "placed")
     stray, other = placed.filter("component <> main").alias("l"), placed.alias("r")
-    apart = (F.col("l.block") == F.col("r.block")) & (F.col("l.component") != F.col("r.component"))
-    again = stray.join(other, apart & _possible(percent, ["even", "odd"])).select(
-        F.least("l.node", "r.node").alias("left"), F.greatest("l.node", "r.node").alias("right"),
-        "l.block").distinct().groupBy("left", "right").agg(F.count(F.lit(1)).alias("met"))
-    second = linked(again, "stray")
-    if second is not None:
-        groups = connected_components(second if first is None else first.union(second), f"{folder}/all-groups")
-
-    member = nodes.select("node", "doc_id")
-    if groups is None:
-        names = member.withColumnRenamed("doc_id", "component_id")
-    else:
-        member = stored(member.join(groups, "node", "left").select(
-            "node", "doc_id", F.coalesce("component", "node").alias("component")), folder, "members")
-        smallest = member.groupBy("component").agg(F.min("doc_id").alias("component_id"))
-        names = stored(member.join(smallest, "component").select("node", "component_id"), folder, "names")
+    once = (F.col("r.component") == F.col("r.main")) | (F.col("l.node") < F.col("r.node"))
+    apart = (F.col("l.gram") == F.col("r.gram")) & (F.col("l.component") != F.col("r.component")) & once
+    again = stray.join(other, apart & _first_shared(percent) & _linkable(percent, ["even", "odd"])).select(
+        F.least("l.node", "r.node").alias("left"), F.greatest("l.node", "r.node").alias("right")).distinct()
+    groups = connected_components(links.union(linked(again, "stray-links")), f"{folder}/all-groups")
+
+    member = stored(nodes.join(groups, "node", "left").select(
+        "node", "doc_id", F.coalesce("component", "node").alias("component")), folder, "members")
+    smallest = member.groupBy("component").agg(F.min("doc_id").alias("component_id"))
+    names = stored(member.join(smallest, "component").select("node", "component_id"), folder, "names")
     out = sets.select("doc_id", "n", "node").join(names, "node", "left")
     return out.select("doc_id", F.col("n").alias("n_shingles"),
                       F.when(F.col("n") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id"))

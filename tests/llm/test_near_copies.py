@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import itertools
+import random
+
 from kestrel.llm.near_copies import drop_near_copies, similar_groups
 
 
@@ -11,3 +14,24 @@ def test_a_row_without_id_links_its_neighbours(spark):
     found = {r.doc_id: r.component_id for r in similar_groups(docs, words=1, percent=80).collect()}
     assert found == {1: 1, None: 1, 3: 1, 4: 4}
     assert sorted(r.doc_id for r in drop_near_copies(docs, words=1, percent=80).collect()) == [1, 4]
+
+
+def test_links_in_a_large_family_of_edited_texts_equal_brute_force(spark):
+    """Texts made up from one base with 0 to 40 of its 200 words replaced: some are linked, many just not."""
+    rng = random.Random(5)
+    texts = []
+    for doc in range(150):
+        text = [f"w{i}" for i in range(200)]
+        for place in rng.sample(range(200), rng.choice((0, 4, 8, 12, 16, 25, 40))):
+            text[place] = f"x{rng.randrange(60)}" if doc % 3 else f"own{doc}-{place}"
+        texts.append(text[: 200 - doc % 7])
+    sets = [set(t) for t in texts]
+    component = list(range(len(texts)))
+    for a, b in itertools.combinations(range(len(texts)), 2):
+        if 100 * len(sets[a] & sets[b]) >= 88 * len(sets[a] | sets[b]) and component[a] != component[b]:
+            low, high = sorted((component[a], component[b]))
+            component = [low if c == high else c for c in component]
+    assert 20 < len(set(component)) < 140
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    found = {r.doc_id: r.component_id for r in similar_groups(docs, words=1, percent=88).collect()}
+    assert found == dict(enumerate(component))
