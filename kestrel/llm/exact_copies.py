@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kestrel.llm.storage import stored
+from kestrel.llm.storage import stored, whole_rows
 from kestrel.session import new_run_dir
 
 
@@ -83,13 +83,12 @@ def drop_copies(docs: DataFrame, index: DigestIndex) -> DataFrame:
     folder = new_run_dir(docs.sparkSession, "exact-copies")
     per_id = stored(marks.groupBy("doc_id", "text_sha256").agg(F.first("kept").alias("kept"),
                                                                F.count(F.lit(1)).alias("times")),
-                    folder, "verdicts").withColumnRenamed("doc_id", "_id").withColumnRenamed("text_sha256", "_sha")
-    keyed = docs.withColumn("_digest", F.sha2(F.coalesce(docs["text"], F.lit("")), 256))
-    same = keyed["doc_id"].eqNullSafe(F.col("_id")) & (keyed["_digest"] == F.col("_sha"))
+                    folder, "verdicts")
+    keyed = whole_rows(docs).withColumn("digest", F.sha2(F.coalesce("row.text", F.lit("")), 256))
+    same = F.col("row.doc_id").eqNullSafe(F.col("doc_id")) & (F.col("digest") == F.col("text_sha256"))
     left = keyed.join(per_id.filter(~F.col("kept")), same, "left_anti")
     repeated = per_id.filter(F.col("kept") & (F.col("times") > 1))
     if repeated.isEmpty():
-        return left.select(*docs.columns)
-    once = (left.join(repeated, same, "left_semi").groupBy("doc_id", "_digest")
-            .agg(F.min(F.struct(*docs.columns)).alias("_row")).select("_row.*"))
-    return left.join(repeated, same, "left_anti").select(*docs.columns).unionByName(once)
+        return left.select("row.*")
+    once = left.join(repeated, same, "left_semi").groupBy("row.doc_id", "digest").agg(F.min("row").alias("row"))
+    return left.join(repeated, same, "left_anti").select("row.*").union(once.select("row.*"))

@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kestrel.llm.storage import stored
+from kestrel.llm.storage import stored, whole_rows
 from kestrel.session import new_run_dir
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -30,6 +30,11 @@ def word_count(text: Column) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
 
 
+def draw_order(doc_id: Column) -> Column:
+    """The order in which documents of one source and size take an extra copy."""
+    return F.xxhash64(F.coalesce(doc_id, F.lit(-1)))
+
+
 def capped_targets(sizes: DataFrame, weights: Sequence[float], cap: float) -> DataFrame:
     """Add ``target`` to one row per ``source`` with its ``source_size``.
 
@@ -80,7 +85,7 @@ def _extra_copies(rows: pd.DataFrame) -> pd.DataFrame:
 
 
 def mix_sources(docs: DataFrame, weights: Sequence[float] = (1, 2, 3), cap: float = 3) -> DataFrame:
-    """One row per document: ``doc_id, size, source_size, target, copies, taken``.
+    """One row per document: ``doc_id, size, source_size, target, copies, taken, source``.
 
     ``size`` is the number of words (NULL text: 0), ``copies`` how often the mix takes
     the document (at most ``cap``), ``taken`` its words so taken.  Documents of a source
@@ -95,8 +100,8 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (1, 2, 3), cap: floa
     folder = new_run_dir(docs.sparkSession, "mixing")
     sized = stored(docs.select("doc_id", "source", word_count(docs["text"]).alias("size")), folder, "sizes")
     buckets = sized.count() // ROWS_PER_BUCKET + 64
-    order = F.xxhash64(F.coalesce(F.col("doc_id"), F.lit(-1)))
-    sized = sized.withColumn("_order", order).withColumn("_bucket", F.pmod("_order", F.lit(buckets)))
+    upper = F.shiftright("_order", 32) + 2**31  # buckets are ranges of the order
+    sized = sized.withColumn("_order", draw_order(F.col("doc_id"))).withColumn("_bucket", F.shiftright(upper * buckets, 32))
 
     counts = stored(sized.groupBy("source", "size", "_bucket").agg(F.count(F.lit(1)).alias("docs")), folder, "counts")
     per_size = counts.groupBy("source", "size").agg(F.sum("docs").alias("docs"))
@@ -122,14 +127,22 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (1, 2, 3), cap: floa
     return (sized.join(plan, same(sized, plan, ("source", "size", "_bucket")))
             .withColumn("copies", copies)
             .select("doc_id", "size", "source_size", "target", "copies",
-                    (F.col("copies") * F.col("size")).alias("taken")))
+                    (F.col("copies") * F.col("size")).alias("taken"), sized["source"]))
 
 
 def apply_mix(docs: DataFrame, mix: DataFrame) -> DataFrame:
     """The documents as the mix takes them: each row repeated for its copies, same columns.
 
-    Rows that repeat an id all take the largest number of copies found for it."""
-    copies = mix.groupBy(F.col("doc_id").alias("_id")).agg(F.max("copies").alias("_copies")).filter("_copies > 0")
-    return (docs.join(copies, docs["doc_id"].eqNullSafe(F.col("_id")))
-            .withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), F.col("_copies"))))
-            .select(*[docs[c] for c in docs.columns]))
+    Rows that repeat an id, a source and a size all take the largest number of copies found for them.
+
+    Documents of a source and size take equally many copies but for one more up to a place in
+    their order.  That place is all a row needs to know, so texts are not shuffled while the
+    table of places is small enough for Spark to broadcast."""
+    folder = new_run_dir(docs.sparkSession, "mixing")
+    least, most = F.min("copies"), F.max(F.struct("copies", draw_order(F.col("doc_id")).alias("last")))
+    places = stored(mix.groupBy(F.col("source").alias("of"), "size").agg(least.alias("least"), most.alias("most")), folder, "places")
+    rows = whole_rows(docs)
+    same = F.col("row.source").eqNullSafe(F.col("of")) & (word_count(F.col("row.text")) == F.col("size"))
+    copies = F.when(draw_order(F.col("row.doc_id")) <= F.col("most.last"), F.col("most.copies")).otherwise(F.col("least"))
+    return (rows.join(places, same).withColumn("copies", copies).filter("copies > 0")
+            .select("row", F.explode(F.sequence(F.lit(1).cast("long"), "copies"))).select("row.*"))

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from kestrel.llm import word_hashes
 from kestrel.llm.components import connected_components
-from kestrel.llm.storage import stored
+from kestrel.llm.storage import discard, stored, whole_rows
 from kestrel.session import new_run_dir
 
 #: Words of 64 bits in the parity signature of a document.
@@ -243,6 +243,8 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80, lower: bo
         "node", "doc_id", F.coalesce("component", "node").alias("component")), folder, "members")
     smallest = member.groupBy("component").agg(F.min("doc_id").alias("component_id"))
     names = stored(member.join(smallest, "component").select("node", "component_id"), folder, "names")
+    discard(folder, "nodes", "meeting", "full", "entries", "bounds", "heads", "head-links", "head-groups", "placed",
+            "stray-links", "all-groups", "members")
     out = sets.select("doc_id", "n", "node").join(names, "node", "left")
     return out.select("doc_id", F.col("n").alias("n_shingles"),
                       F.when(F.col("n") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id"))
@@ -255,4 +257,4 @@ def drop_near_copies(docs: DataFrame, words: int = 5, percent: int = 80) -> Data
     groups = similar_groups(docs, words, percent)
     gone = (groups.groupBy(F.col("doc_id").alias("_id"))
             .agg(F.bool_or(F.col("doc_id").eqNullSafe(F.col("component_id"))).alias("_stays")).filter("NOT _stays"))
-    return docs.join(gone, docs["doc_id"].eqNullSafe(F.col("_id")), "left_anti")
+    return whole_rows(docs).join(gone, F.col("row.doc_id").eqNullSafe(F.col("_id")), "left_anti").select("row.*")

@@ -6,6 +6,7 @@ import re
 
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 _CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -26,6 +27,18 @@ def stored(df: DataFrame, folder: str, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def discard(folder: str, *names: str) -> None:
+    """Delete tables that ``stored`` wrote under ``folder`` in this run, once nothing reads them any more."""
+    for name in names:
+        system, path = open_folder(f"{folder}/{name}")
+        system.delete_dir(path)
+
+
+def whole_rows(docs: DataFrame) -> DataFrame:
+    """The rows of ``docs`` packed into one column ``row``, so that no name of theirs clashes in a join."""
+    return docs.select(F.struct(F.col("*")).alias("row"))
+
+
 def open_folder(uri: str) -> tuple[fs.FileSystem, str]:
     """The file system of ``uri`` (local mount, HDFS, S3, GCS) and the path in it."""
     if re.match(r"file:/|/", uri):
