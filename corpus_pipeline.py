@@ -2,6 +2,9 @@
 
 Each stage takes ``(spark, docs, folder)`` and returns a DataFrame.  All but the
 last return the columns of ``documents``; the last returns packed sequences.
+
+A NULL text counts as empty.  Documents with a NULL id are judged like others; rows that
+repeat an id are told apart by their texts.  An empty table gives no sequences.
 """
 
 from __future__ import annotations
@@ -22,7 +25,10 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one document of each text."""
-    return exact_copies.drop_copies(docs, exact_copies.DigestIndex(spark, f"corpus_digests_{uuid.uuid4().hex}"))
+    table = f"corpus_digests_{uuid.uuid4().hex}"
+    kept = exact_copies.drop_copies(docs, exact_copies.DigestIndex(spark, table))
+    spark.sql(f"DROP TABLE {table}")  # the verdicts are stored; no later batch follows
+    return kept
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
