@@ -32,7 +32,7 @@ from kestrel.session import new_run_dir
 #: Words of 64 bits in the parity signature of a document.
 SIGNATURE = 8
 _SIGNS = [f"s{i}" for i in range(SIGNATURE)]
-SETS = f"doc_id long, n long, node long, {', '.join(f'{s} long' for s in _SIGNS)}, blocks array<long>"
+SETS = f"doc_id long, n long, node long, least long, {', '.join(f'{s} long' for s in _SIGNS)}, blocks array<long>"
 
 
 def _shingles(texts: pa.Array, words: int, lower: bool) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -67,8 +67,9 @@ def _size_classes(largest: int, percent: int) -> np.ndarray:
     return np.array(bounds)
 
 
-def _blocks(found: np.ndarray, edges: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """Block keys of each document, ``(document, key)``; linked documents have one in common.
+def _blocks(found: np.ndarray, edges: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Block keys of each document, ``(document, key)``, and how many each has in common at least with
+    any linked document.
 
     Linked documents of sizes up to u differ in at most K = 2u (100 - percent) / (100 + percent)
     n-grams.  With more than K blocks, at least one is equal.  Equal blocks may all be empty only if
@@ -76,7 +77,7 @@ def _blocks(found: np.ndarray, edges: np.ndarray, percent: int) -> tuple[np.ndar
     sizes = np.diff(edges)
     bounds = _size_classes(int(sizes.max(initial=1)), percent)
     own = np.searchsorted(bounds, sizes, "right") - 1
-    out = []
+    out, least = [], np.full(len(sizes), np.iinfo(np.int64).max)
     for up in (0, 1):  # a document also meets larger partners in the next class
         chosen = np.flatnonzero((sizes > 0) & ((percent * bounds[own + 1] <= 100 * sizes) if up else True))
         kind = own[chosen] + up
@@ -92,12 +93,13 @@ def _blocks(found: np.ndarray, edges: np.ndarray, percent: int) -> tuple[np.ndar
         document = np.repeat(np.arange(len(chosen)), blocks)
         full = np.bincount(document, filled, len(chosen)).astype(np.int64)
         weak = full <= differ
+        least[chosen] = np.minimum(least[chosen], np.maximum(1, full - differ))
         number = np.arange(total) - first[document]
         keys = word_hashes.mix(word_hashes.mix(content) + (number + (kind[document] << 32)).astype(np.uint64))
         use = filled | weak[document]
         out.append((chosen[document[use]], keys[use]))
     documents, keys = map(np.concatenate, zip(*out))
-    return documents, keys
+    return documents, keys, least
 
 
 def _describe(batches: Iterable[pa.RecordBatch], words: int, percent: int, lower: bool) -> Iterator[pa.RecordBatch]:
@@ -113,7 +115,7 @@ def _describe(batches: Iterable[pa.RecordBatch], words: int, percent: int, lower
             parity, some = np.zeros((SIGNATURE, len(sizes)), np.uint64), sizes > 0
             for i in range(SIGNATURE if some.any() else 0):
                 parity[i][some] = np.bitwise_xor.reduceat(np.where(place == i, bit, np.uint64(0)), edges[:-1][some])
-            of, keys = _blocks(found, edges, percent)
+            of, keys, least = _blocks(found, edges, percent)
             # copies of a set have its blocks too; a task gives them once, so a hot text adds few entries
             new = np.zeros(len(sizes), bool)
             new[np.unique(node, return_index=True)[1]] = True
@@ -123,7 +125,7 @@ def _describe(batches: Iterable[pa.RecordBatch], words: int, percent: int, lower
             order = np.argsort(of, kind="stable")
             ends = np.concatenate(([0], np.cumsum(np.bincount(of, minlength=len(sizes)))))
             yield pa.RecordBatch.from_pydict({
-                "doc_id": batch.column(0).slice(row, len(sizes)), "n": sizes, "node": signed(node),
+                "doc_id": batch.column(0).slice(row, len(sizes)), "n": sizes, "node": signed(node), "least": least,
                 **{name: signed(parity[i]) for i, name in enumerate(_SIGNS)},
                 "blocks": pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(signed(keys[order])))})
 
@@ -162,14 +164,13 @@ def _folded() -> dict[str, Column]:
     return {"even": fold(_SIGNS[::2]), "odd": fold(_SIGNS[1::2])}
 
 
-def _rare_entries(full: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
+def _rare_entries(full: DataFrame, often: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
     """The incidence matrix cut to the rarest n-grams of each document: ``gram, node, place, own, score``.
 
     Linked documents lack at most ``100 - percent`` percent of each other's n-grams, so they share one
     among the rarest of that many and one more.  ``own`` counts those that no other document has; they
     come first in ``place`` and need no entry.  A document with too many has no link and no entry."""
     cells = full.select("node", F.explode("grams").alias("gram"))
-    often = cells.groupBy("gram").agg(F.count(F.lit(1)).alias("often")).filter("often > 1")
     document = Window.partitionBy("node")
     ranked = cells.join(often, "gram").select(
         "gram", "node", F.row_number().over(document.orderBy("often", "gram")).alias("rank"),
@@ -195,18 +196,23 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80, lower: bo
     texts = docs.select("doc_id", "text")
     sets = stored(texts.mapInArrow(lambda b: _describe(b, words, percent, lower), SETS), folder, "sets")
     nodes = stored(sets.filter("n > 0").groupBy("node").agg(
-        F.min("doc_id").alias("doc_id"), F.min("n").alias("n"), *[F.min(s).alias(s) for s in _SIGNS]), folder, "nodes")
+        *[F.min(c).alias(c) for c in ("doc_id", "n", "least", *_SIGNS)]), folder, "nodes")
 
-    # Most documents share no block with another.  One shuffle finds them; it moves two numbers an entry.
+    # Most documents share fewer blocks with all others than a link takes.  Two numbers an entry tell.
     same = Window.partitionBy("block")
     meeting = sets.select("node", F.explode("blocks").alias("block")).select(
         "node", F.min("node").over(same).alias("first"), F.max("node").over(same).alias("last"))
-    meeting = stored(nodes.join(meeting.filter("first < last"), "node", "left_semi").select("doc_id", "node"), folder, "meeting")
+    meeting = meeting.filter("first < last").groupBy("node").agg(F.count(F.lit(1)).alias("met"))
+    meeting = stored(nodes.join(meeting, "node").filter("met >= least").select("doc_id", "node"), folder, "meeting")
+    documents = stored(sets.select("doc_id", "n", "node"), folder, "documents")
+    discard(folder, "sets")
     ids = meeting.select(F.col("doc_id").alias("_id")).distinct()
     full = texts.join(ids, texts["doc_id"].eqNullSafe(F.col("_id")), "left_semi").mapInArrow(
         lambda b: _full_sets(b, words, lower), "node long, grams array<long>")
     full = stored(full.join(meeting.select("node"), "node", "left_semi").dropDuplicates(["node"]), folder, "full")
-    entries = stored(_rare_entries(full, nodes, percent), folder, "entries")
+    often = full.select(F.explode("grams").alias("gram")).groupBy("gram").agg(F.count(F.lit(1)).alias("often"))
+    often = stored(often.filter("often > 1"), folder, "often")
+    entries = stored(_rare_entries(full, often, nodes, percent), folder, "entries")
     bounds = stored(nodes.join(entries.select("node", "own").distinct(), "node"), folder, "bounds")
 
     def linked(pairs: DataFrame, name: str) -> DataFrame:
@@ -243,9 +249,9 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80, lower: bo
         "node", "doc_id", F.coalesce("component", "node").alias("component")), folder, "members")
     smallest = member.groupBy("component").agg(F.min("doc_id").alias("component_id"))
     names = stored(member.join(smallest, "component").select("node", "component_id"), folder, "names")
-    discard(folder, "nodes", "meeting", "full", "entries", "bounds", "heads", "head-links", "head-groups", "placed",
+    discard(folder, "nodes", "meeting", "full", "often", "entries", "bounds", "heads", "head-links", "head-groups", "placed",
             "stray-links", "all-groups", "members")
-    out = sets.select("doc_id", "n", "node").join(names, "node", "left")
+    out = documents.join(names, "node", "left")
     return out.select("doc_id", F.col("n").alias("n_shingles"),
                       F.when(F.col("n") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id"))
 
