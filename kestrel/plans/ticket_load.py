@@ -6,8 +6,8 @@ holds every order, prepared and with copies folded, and a log holds the caps aft
 the latest caps.  A batch is settled by three steps:
 
 * its orders are prepared and written, in order of revenue;
-* its rows are counted per range of revenue, which tells in which range each cap now lies;
-* only orders in the ranges between the old and the new cap are read again, for the exact cap and the report.
+* its rows are counted per range of revenue, and these counts, added up over the days, tell in which range each cap now lies;
+* only orders in these ranges and between the old and the new cap are read again, for the exact cap and the report.
 
 Days that arrive together take these steps together, and still get a cap and a report each.
 
@@ -19,27 +19,34 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
-from collections import Counter, defaultdict
-from collections.abc import Sequence
+from collections.abc import Iterable
 from functools import reduce
-from math import ceil, floor
 from operator import or_
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kestrel.operators.ranks import value_range
 from kestrel.plans.tickets import PREPARED_COLUMNS, enrich_orders, fold_reloads, raw_tables
 from kestrel.session import new_run_dir
 
-LOG = ("batch date, run string, currency_code string, cap double, cap_range long, added long, brought_back long, removed long, "
-       "ranges array<struct<range: long, raw_rows: long, orders: long>>")
+LOG = "batch date, run string, currency_code string, cap double, added long, brought_back long, removed long"
+COUNTS = "batch date, currency_code string, range long, raw_rows long"
 ORDERS = ("order_id long, user_id string, created_dt_msk date, created_ts_msk timestamp_ntz, event_id long, cinema_circuit string, "
           "age_limit int, currency_code string, device_type_canonical string, revenue double, service_name string, tickets_count int, "
           "total double, days_since_prev double, revenue_rub double, one_ticket_revenue_rub double, month int, season string, "
           "event_type_main string, region_name string, city_name string, copies long, range long, batch date")
 
 
+def revenue_range(revenue: Column) -> Column:
+    """A whole number that never falls as ``revenue`` rises; amounts within about one percent share it."""
+    return F.shiftright(value_range(revenue), 6)
+
+
+def _any(conditions: Iterable[Column]) -> Column:
+    return reduce(or_, conditions, F.lit(False))
+
+
 class OrderTable:
     """The stored orders under ``folder``, a shared folder that is new or holds such a table."""
 
@@ -48,19 +55,12 @@ class OrderTable:
         self.batches: set[dt.date] = set()
         self.runs: set[str] = set()
         self.caps: dict[str, float] = {}
-        self.cap_ranges: dict[str, int] = {}
-        #: raw rows per currency and range of revenue, over all batches
-        self.ranges: dict[str, Counter] = defaultdict(Counter)
         if not self._exists():
             spark.createDataFrame([], LOG).write.parquet(f"{folder}/log")
-        log = self.log()
-        for r in log.select("batch", "run", "currency_code", "cap", "cap_range").orderBy("batch").collect():
+        for r in self.log().select("batch", "run", "currency_code", "cap").orderBy("batch").collect():
             self.batches.add(r.batch)
             self.runs.add(r.run)
-            self.caps[r.currency_code], self.cap_ranges[r.currency_code] = r.cap, r.cap_range
-        counts = log.select("currency_code", F.explode("ranges").alias("r")).groupBy("currency_code", "r.range").agg(F.sum("r.raw_rows").alias("n"))
-        for r in counts.collect():  # at most a few thousand ranges for each currency
-            self.ranges[r.currency_code][r.range] = r.n
+            self.caps[r.currency_code] = r.cap
 
     def _exists(self) -> bool:
         path = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.folder}/log")
@@ -71,14 +71,18 @@ class OrderTable:
         back from earlier batches, or removed from them."""
         return self.spark.read.schema(LOG).parquet(f"{self.folder}/log")
 
-    def _stored(self) -> DataFrame:
-        runs = [self.spark.read.schema(ORDERS).parquet(f"{self.folder}/orders/{run}") for run in sorted(self.runs)]
-        return reduce(DataFrame.unionByName, runs, self.spark.createDataFrame([], ORDERS))
+    def _stored(self, runs: Iterable[str]) -> DataFrame:
+        tables = [self.spark.read.schema(ORDERS).parquet(f"{self.folder}/orders/{run}") for run in sorted(runs)]
+        return reduce(DataFrame.unionByName, tables, self.spark.createDataFrame([], ORDERS))
+
+    def _counts(self, runs: Iterable[str]) -> DataFrame:
+        """Raw rows per batch, currency and range of revenue."""
+        return self.spark.read.schema(COUNTS).parquet(*[f"{self.folder}/ranges/{run}" for run in sorted(runs)])
 
     def orders(self) -> DataFrame:
         """The prepared orders of all batches so far, as one full preparation of them would give them."""
-        below = [(F.col("currency_code") == c) & (F.col("revenue") < cap) for c, cap in self.caps.items()]
-        return self._stored().where(reduce(or_, below, F.lit(False))).select(*PREPARED_COLUMNS)
+        below = _any((F.col("currency_code") == c) & (F.col("revenue") < cap) for c, cap in self.caps.items())
+        return self._stored(self.runs).where(below).select(*PREPARED_COLUMNS)
 
     def add(self, orders: DataFrame, events: DataFrame, rates: DataFrame) -> list[dt.date]:
         """Add the orders of one or more days, one batch per ``created_dt_msk``, and return the days that were new.
@@ -89,77 +93,75 @@ class OrderTable:
             usable = usable.where(~F.col("created_dt_msk").isin(sorted(self.batches)))
         run = f"run-{uuid.uuid4().hex}"
         prepared = (enrich_orders(fold_reloads(usable, copies="copies"), events, rates, "copies")
-                    .withColumns({"batch": F.col("created_dt_msk"), "range": value_range(F.col("revenue"))}))
-        path = f"{self.folder}/orders/{run}"
-        prepared.hint("rebalance", "batch").sortWithinPartitions("batch", "range").write.partitionBy("batch").parquet(path)
-        written = self.spark.read.schema(ORDERS).parquet(path)
-        per_range = (written.groupBy("batch", "currency_code", "range").agg(F.sum("copies").alias("raw_rows"), F.count(F.lit(1)).alias("orders"))
-                     .groupBy("batch", "currency_code").agg(F.collect_list(F.struct("range", "raw_rows", "orders")).alias("ranges")))
-        waiting = defaultdict(dict)
-        for r in per_range.collect():
-            waiting[r.batch][r.currency_code] = r.ranges
-        if waiting:
-            self.runs.add(run)
-            lines = [(r[0], run, *r[1:]) for r in self._settle(self._stored(), waiting)]
+                    .withColumns({"batch": F.col("created_dt_msk"), "range": revenue_range(F.col("revenue"))}))
+        prepared.hint("rebalance", "batch").sortWithinPartitions("batch", "range").write.partitionBy("batch").parquet(f"{self.folder}/orders/{run}")
+        (self._stored([run]).groupBy("batch", "currency_code", "range").agg(F.sum("copies").alias("raw_rows"))
+         .write.parquet(f"{self.folder}/ranges/{run}"))
+        steps = self._steps(run)
+        if steps:
+            lines = self._settle(run, steps)
             self.spark.createDataFrame(lines, LOG).coalesce(1).write.mode("append").parquet(f"{self.folder}/log")
-            self.batches.update(waiting)
-        return sorted(waiting)
-
-    def _steps(self, waiting: dict[dt.date, dict[str, Sequence]]) -> list[tuple]:
-        """For each new batch and currency, in order: the lowest and highest range that may hold its cap or the one before,
-        the raw rows below them, and the cap's position among all raw rows so far."""
-        steps, last = [], {c: [r] for c, r in self.cap_ranges.items()}
-        for batch in sorted(waiting):
-            for currency, new in waiting[batch].items():
-                counts = self.ranges[currency]
-                counts.update({r.range: r.raw_rows for r in new})
-                position, below, found = (counts.total() - 1) * self.p, 0, []
-                for number in sorted(counts):
-                    if any(below <= wanted < below + counts[number] for wanted in (floor(position), ceil(position))):
-                        found.append(number)
-                    below += counts[number]
-                both = found + last.get(currency, [])
-                under = sum(n for number, n in counts.items() if number < min(both))
-                steps.append((batch, currency, min(both), max(both), under, position))
-                last[currency] = found
-        return steps
-
-    def _settle(self, stored: DataFrame, waiting: dict[dt.date, dict[str, Sequence]]) -> list[tuple]:
-        """The log lines of the new batches, without their run.  Each batch is judged by the orders up to its day."""
-        steps = self._steps(waiting)
-        lowest = {}
-        for _, currency, low, *_ in steps:
-            lowest[currency] = min(low, lowest.get(currency, low))
-        near = reduce(or_, [(F.col("currency_code") == c) & (F.col("range") >= low) for c, low in lowest.items()])
-        known = self.spark.createDataFrame(steps, "step date, currency string, low long, high long, under long, position double")
+            self.runs.add(run)
+            for batch, _, currency, cap, *_ in lines:
+                self.batches.add(batch)
+                self.caps[currency] = cap
+        return sorted({r.step for r in steps})
+
+    def _steps(self, run: str) -> list[Row]:
+        """For each batch of ``run`` and currency, in order: the cap's ``position`` among all raw rows so far, the ranges
+        ``low`` and ``high`` of the amounts around it, and the raw rows ``under`` them."""
+        counts = self._counts(self.runs | {run})
+        steps = self._counts([run]).select("batch", "currency_code").distinct()
+        asked = counts.select("currency_code", "range").distinct().join(steps, "currency_code")
+        # an empty entry for each new batch and range takes up what was counted there until then
+        entries = counts.withColumn("asked", F.lit(False)).unionByName(asked.withColumns({"raw_rows": F.lit(0), "asked": F.lit(True)}))
+        until = Window.partitionBy("currency_code", "range").orderBy("batch")
+        step = Window.partitionBy("batch", "currency_code")
+        ends = entries.withColumn("n", F.sum("raw_rows").over(until)).where("asked").select(
+            F.col("batch").alias("step"), F.col("currency_code").alias("currency"), "range",
+            F.sum("n").over(step.orderBy("range")).alias("end"), ((F.sum("n").over(step) - 1) * self.p).alias("position"))
+        end, place = F.col("end"), F.col("position")
+        return ends.groupBy("step", "currency", "position").agg(
+            F.min(F.when(end > F.floor(place), F.col("range"))).alias("low"), F.min(F.when(end > F.ceil(place), F.col("range"))).alias("high"),
+            F.coalesce(F.max(F.when(end <= F.floor(place), end)), F.lit(0)).alias("under")).orderBy("step", "currency").collect()
+
+    def _exact_caps(self, stored: DataFrame, steps: list[Row]) -> dict[tuple[dt.date, str], float]:
+        """The interpolated cap after each step."""
+        near = _any((F.col("currency_code") == c) & F.col("range").between(min(r.low for r in steps if r.currency == c),
+                                                                          max(r.high for r in steps if r.currency == c))
+                    for c in {r.currency for r in steps})
         # one row for each new day and currency
-        upto = stored.where(near).join(F.broadcast(known), (F.col("currency_code") == F.col("currency")) & (F.col("batch") <= F.col("step"))
+        known = F.broadcast(self.spark.createDataFrame(steps, "step date, currency string, position double, low long, high long, under long"))
+        upto = stored.where(near).join(known, (F.col("currency_code") == F.col("currency")) & (F.col("batch") <= F.col("step"))
                                        & F.col("range").between(F.col("low"), F.col("high")))
         values = upto.groupBy("step", "currency", "revenue", "under", "position").agg(F.sum("copies").alias("n"))
         running = Window.partitionBy("step", "currency").orderBy("revenue")
-        end = F.col("under") + F.sum("n").over(running)
-        place, revenue = F.col("position"), F.col("revenue")
-        at = lambda position: F.min(F.when((F.col("end") - F.col("n") <= position) & (position < F.col("end")), revenue))
-        caps = (values.withColumn("end", end).groupBy("step", "currency", "position")
-                .agg(at(F.floor(place)).alias("low"), at(F.ceil(place)).alias("high"))
-                .withColumn("cap", F.col("low") + (place - F.floor(place)) * (F.col("high") - F.col("low")))
-                .select("step", "currency", "cap", value_range(F.col("cap")).alias("cap_range")).collect())
-        found, pairs = {(r.step, r.currency): r for r in caps}, []
-        for step, currency, *_ in steps:
-            pairs.append((step, currency, found[step, currency].cap, self.caps.get(currency)))
-            self.caps[currency], self.cap_ranges[currency] = found[step, currency].cap, found[step, currency].cap_range
-
-        cap, old, own = F.col("cap"), F.col("old"), F.col("batch") == F.col("step")
-        moves = upto.join(F.broadcast(self.spark.createDataFrame(pairs, "step date, currency string, cap double, old double")), ["step", "currency"])
-        report = {(r.step, r.currency): r for r in moves.groupBy("step", "currency").agg(
-            F.count_if(own & (revenue < cap)).alias("added"), F.count_if(~own & (revenue < cap) & (revenue >= old)).alias("back"),
-            F.count_if(~own & (revenue >= cap) & (revenue < old)).alias("removed")).collect()}
-        lines = []
-        for step, currency, low, *_ in steps:
-            r, new = report[step, currency], waiting[step][currency]
-            added = r.added + sum(x.orders for x in new if x.range < low)
-            lines.append((step, currency, found[step, currency].cap, found[step, currency].cap_range, added, r.back, r.removed, new))
-        return lines
+        place = F.col("position")
+        at = lambda position: F.min(F.when((F.col("end") - F.col("n") <= position) & (position < F.col("end")), F.col("revenue")))
+        caps = (values.withColumn("end", F.col("under") + F.sum("n").over(running)).groupBy("step", "currency", "position")
+                .agg(at(F.floor(place)).alias("lower"), at(F.ceil(place)).alias("upper"))
+                .select("step", "currency", (F.col("lower") + (place - F.floor(place)) * (F.col("upper") - F.col("lower"))).alias("cap")))
+        return {(r.step, r.currency): r.cap for r in caps.collect()}
+
+    def _settle(self, run: str, steps: list[Row]) -> list[tuple]:
+        """The log lines of the batches of ``run``.  Each batch is judged by the orders up to its day."""
+        stored = self._stored(self.runs | {run})
+        caps, last, moves = self._exact_caps(stored, steps), dict(self.caps), []
+        for r in steps:
+            cap = caps[r.step, r.currency]
+            moves.append((r.step, r.currency, cap, last.get(r.currency, cap)))
+            last[r.currency] = cap
+        known = F.broadcast(self.spark.createDataFrame(moves, "step date, currency string, cap double, old double"))
+        same, revenue = F.col("currency_code") == F.col("currency"), F.col("revenue")
+        own = self._stored([run]).join(known, same & (F.col("batch") == F.col("step"))).where(revenue < F.col("cap"))
+        between = _any((F.col("currency_code") == c) & (revenue >= min(min(m[2:]) for m in moves if m[1] == c))
+                       & (revenue < max(max(m[2:]) for m in moves if m[1] == c)) for c in {m[1] for m in moves})
+        moved = stored.where(between).join(known, same & (F.col("batch") < F.col("step")) & (revenue >= F.least("cap", "old"))
+                                           & (revenue < F.greatest("cap", "old")))
+        count = lambda df: {(r.step, r.currency): r.n for r in df.groupBy("step", "currency").agg(F.count(F.lit(1)).alias("n")).collect()}
+        added, crossed = count(own), count(moved)
+        return [(step, run, currency, cap, added.get((step, currency), 0), crossed.get((step, currency), 0) if cap > old else 0,
+                 crossed.get((step, currency), 0) if cap < old else 0) for step, currency, cap, old in moves]
 
 
 def ticket_order_daily_load(spark: SparkSession, root: str) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import functions as F
 
 from kestrel.plans.ticket_load import OrderTable
@@ -57,3 +59,24 @@ def test_a_run_that_stopped_before_the_log_is_repeated(spark, tables_dir, tmp_pa
     again = OrderTable(spark, str(tmp_path))
     assert again.orders().isEmpty() and len(again.add(orders, events, rates)) == 3
     assert _rows(again.orders()) == _rows(prepare_orders(orders, events, rates))
+
+
+def test_what_a_load_collects_does_not_grow_with_the_different_amounts(spark, tables_dir, tmp_path, monkeypatch):
+    orders, events, rates = raw_tables(spark, f"{tables_dir}/sf0.001")
+    day = F.date_add(F.lit(dt.date(2025, 6, 1)), (F.col("id") % 3).cast("int"))
+    first = orders.where("currency_code = 'rub'").limit(1).drop("order_id", "created_dt_msk", "revenue")
+    # 6000 made-up orders, each with an amount of its own
+    many = spark.range(6000).crossJoin(first).select(
+        F.col("id").alias("order_id"), day.alias("created_dt_msk"), F.exp(F.col("id") / 600).alias("revenue"), *first.columns)
+    table, values, collect = OrderTable(spark, str(tmp_path)), [], type(orders).collect
+
+    def counted(df):
+        rows = collect(df)
+        values.extend(v for r in rows for c in r for v in (c if isinstance(c, list) else [c]))
+        return rows
+
+    with monkeypatch.context() as m:
+        m.setattr(type(orders), "collect", counted)
+        assert len(table.add(many, events, rates)) == 3
+    assert len(values) < 100
+    assert _rows(table.orders()) == _rows(prepare_orders(many.select(*orders.columns), events, rates))
