@@ -2,7 +2,7 @@
 
 Text encoders of the word kind drop white space and never merge across it, so
 the ids of a text are the ids of its words in order.  Corpora repeat words far
-more often than texts: Arrow finds the distinct words of a slice of texts, only
+more often than texts: Arrow finds the distinct words of many texts at once, only
 words not met before reach the tokenizer, and the ids are laid out by numpy.
 """
 
@@ -17,10 +17,12 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-#: Texts are encoded in slices of about this many bytes, which bounds the arrays in memory.
+#: Ids are laid out for slices of about this many bytes of text, which bounds the arrays in memory.
 SLICE_BYTES = 2_000_000
+#: Slices whose words are looked up together: the more, the fewer words occur in several lookups.
+SLICES_PER_LOOKUP = 8
 #: Words remembered by a worker process; beyond it the memory starts afresh.
-REMEMBERED_WORDS = 300_000
+REMEMBERED_WORDS = 1_000_000
 #: Punctuation after a word; not the apostrophe, which can join the letters after it.
 _TAIL = "!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"
 _WORDS_PER_LINE = 1000
@@ -68,39 +70,53 @@ class WordEncoder:
                 alone += line
         self.known.update(zip(alone, (ids.tobytes() for ids in self._encode(alone))))
 
-    def _slice(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        words = pc.ascii_split_whitespace(texts)
-        coded = words.flatten().dictionary_encode()
-        parts = [_split(word) for word in coded.dictionary.to_pylist()]
+    def _ids(self, words: list[str]) -> list[bytes]:
+        """The ids of each word, from memory where it was met before."""
         if len(self.known) > REMEMBERED_WORDS:
             self.known = {"": b""}
         known = self.known
+        ids = list(map(known.get, words))
+        new = [i for i, found in enumerate(ids) if found is None]
+        parts = [_split(words[i]) for i in new]
         if missing := {part for pair in parts for part in pair if part not in known}:
             self._learn(list(missing))
-        ids = [known[core] + known[tail] if tail else known[core] for core, tail in parts]
-        sizes = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
-        starts, flat = np.cumsum(sizes) - sizes, np.frombuffer(b"".join(ids), "<u4")
-        index = coded.indices.to_numpy(zero_copy_only=False)
-        taken = sizes[index]
-        ends = np.concatenate(([0], np.cumsum(taken)))
-        where = np.repeat((starts[index] - ends[:-1]).astype(np.int32), taken)
-        where += np.arange(ends[-1], dtype=np.int32)
-        edges = words.offsets.to_numpy() - words.offsets[0].as_py()
-        return flat[where], ends[edges]
+        for i, (core, tail) in zip(new, parts):
+            ids[i] = known[words[i]] = known[core] + known[tail] if tail else known[core]
+        return ids
 
     def encode(self, texts: pa.Array, end_id: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         """Yield slices ``(first row, ids, edges)``: row ``first + i`` has the ids
         ``ids[edges[i]:edges[i + 1]]``, ``end_id`` last.  NULL counts as the empty text."""
         texts = pc.fill_null(texts.cast(pa.large_string()), "")
         lengths = np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False))
-        row = 0
-        while row < len(texts):
-            before = lengths[row - 1] if row else 0
-            stop = max(row + 1, int(np.searchsorted(lengths, before + SLICE_BYTES, "right")))
-            ids, edges = self._slice(texts.slice(row, stop - row))
-            rows = np.arange(1, len(edges))
-            yield row, np.insert(ids, edges[1:], np.uint32(end_id)), edges + np.concatenate(([0], rows))
-            row = stop
+        cuts = [0]
+        while cuts[-1] < len(texts):
+            before = lengths[cuts[-1] - 1] if cuts[-1] else 0
+            cuts.append(max(cuts[-1] + 1, int(np.searchsorted(lengths, before + SLICE_BYTES, "right"))))
+        for at in range(0, len(cuts) - 1, SLICES_PER_LOOKUP):
+            rows = cuts[at:at + SLICES_PER_LOOKUP + 1]
+            words = pc.ascii_split_whitespace(texts.slice(rows[0], rows[-1] - rows[0]))
+            coded = words.flatten().dictionary_encode()
+            ids = self._ids(coded.dictionary.to_pylist())
+            sizes = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
+            starts, flat = np.cumsum(sizes) - sizes, np.frombuffer(b"".join(ids), "<u4")
+            index = coded.indices.to_numpy(zero_copy_only=False)
+            offsets = words.offsets.to_numpy() - words.offsets[0].as_py()
+            for first, stop in zip(rows, rows[1:]):
+                edges = offsets[first - rows[0]:stop - rows[0] + 1]
+                yield first, *_lay_out(index[edges[0]:edges[-1]], edges - edges[0], starts, sizes, flat, end_id)
+
+
+def _lay_out(index: np.ndarray, edges: np.ndarray, starts: np.ndarray, sizes: np.ndarray, flat: np.ndarray,
+             end_id: int) -> tuple[np.ndarray, np.ndarray]:
+    """Ids and edges of texts whose words are ``index[edges[i]:edges[i + 1]]``; word ``w`` has ``sizes[w]`` ids in
+    ``flat`` from ``starts[w]``."""
+    taken = sizes[index]
+    ends = np.concatenate(([0], np.cumsum(taken)))
+    where = np.repeat((starts[index] - ends[:-1]).astype(np.int32), taken)
+    where += np.arange(ends[-1], dtype=np.int32)
+    edges = ends[edges]
+    return np.insert(flat[where], edges[1:], np.uint32(end_id)), edges + np.arange(len(edges))
 
 
 @cache
