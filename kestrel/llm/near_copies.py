@@ -26,12 +26,14 @@ from pyspark.sql import functions as F
 
 from kestrel.llm import word_hashes
 from kestrel.llm.components import connected_components
-from kestrel.llm.storage import discard, stored, whole_rows
+from kestrel.llm.storage import discard, stored, stored_in_parts, whole_rows
 from kestrel.session import new_run_dir
 
 #: Words of 64 bits in the parity signature of a document.
 SIGNATURE = 8
 _SIGNS = [f"s{i}" for i in range(SIGNATURE)]
+#: Blocks and n-grams are shuffled in this many parts, one after the other, which bounds the disk space in use.
+PARTS = 4
 SETS = f"doc_id long, n long, node long, least long, {', '.join(f'{s} long' for s in _SIGNS)}, blocks array<long>"
 
 
@@ -117,10 +119,7 @@ def _describe(batches: Iterable[pa.RecordBatch], words: int, percent: int, lower
                 parity[i][some] = np.bitwise_xor.reduceat(np.where(place == i, bit, np.uint64(0)), edges[:-1][some])
             of, keys, least = _blocks(found, edges, percent)
             # copies of a set have its blocks too; a task gives them once, so a hot text adds few entries
-            new = np.zeros(len(sizes), bool)
-            new[np.unique(node, return_index=True)[1]] = True
-            new &= [x not in seen for x in node.tolist()]
-            seen.update(node.tolist())
+            new = _first_seen(node, seen)
             of, keys = of[new[of]], keys[new[of]]
             order = np.argsort(of, kind="stable")
             ends = np.concatenate(([0], np.cumsum(np.bincount(of, minlength=len(sizes)))))
@@ -130,14 +129,26 @@ def _describe(batches: Iterable[pa.RecordBatch], words: int, percent: int, lower
                 "blocks": pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(signed(keys[order])))})
 
 
+def _first_seen(nodes: np.ndarray, seen: set[int]) -> np.ndarray:
+    """Which of ``nodes`` stand there for the first time and are not in ``seen``, to which they are added."""
+    new = np.zeros(len(nodes), bool)
+    new[np.unique(nodes, return_index=True)[1]] = True
+    new &= [x not in seen for x in nodes.tolist()]
+    seen.update(nodes.tolist())
+    return new
+
+
 def _full_sets(batches: Iterable[pa.RecordBatch], words: int, lower: bool) -> Iterator[pa.RecordBatch]:
+    """The distinct sets of a task, so that a hot text is shuffled once for each task."""
+    seen: set[int] = set()
     for batch in batches:
-        for row, found, edges in _shingles(batch.column(1), words, lower):
+        for _, found, edges in _shingles(batch.column(0), words, lower):
             sizes = np.diff(edges)
             document = np.repeat(np.arange(len(sizes)), sizes)
             node = word_hashes.mix(_sums(word_hashes.mix(found + np.uint64(1)), document, len(sizes)) + sizes.astype(np.uint64))
-            yield pa.RecordBatch.from_pydict({"node": node.view(np.int64), "grams": pa.ListArray.from_arrays(
-                pa.array(edges, pa.int32()), pa.array(found.view(np.int64)))})
+            new = pa.array(_first_seen(node, seen))
+            yield pa.RecordBatch.from_pydict({"node": pa.array(node.view(np.int64)).filter(new), "grams": pa.ListArray.from_arrays(
+                pa.array(edges, pa.int32()), pa.array(found.view(np.int64))).filter(new)})
 
 
 def _linkable(percent: int, signs: list[str]) -> Column:
@@ -199,20 +210,23 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80, lower: bo
         *[F.min(c).alias(c) for c in ("doc_id", "n", "least", *_SIGNS)]), folder, "nodes")
 
     # Most documents share fewer blocks with all others than a link takes.  Two numbers an entry tell.
-    same = Window.partitionBy("block")
-    meeting = sets.select("node", F.explode("blocks").alias("block")).select(
-        "node", F.min("node").over(same).alias("first"), F.max("node").over(same).alias("last"))
-    meeting = meeting.filter("first < last").groupBy("node").agg(F.count(F.lit(1)).alias("met"))
-    meeting = stored(nodes.join(meeting, "node").filter("met >= least").select("doc_id", "node"), folder, "meeting")
+    same, blocks = Window.partitionBy("block"), sets.select("node", F.explode("blocks").alias("block"))
+    part_of = lambda name, part: F.pmod(F.col(name), F.lit(PARTS)) == part
+    met = stored_in_parts((
+        blocks.filter(part_of("block", part))
+        .select("node", F.min("node").over(same).alias("first"), F.max("node").over(same).alias("last"))
+        .filter("first < last").groupBy("node").agg(F.count(F.lit(1)).alias("met")) for part in range(PARTS)), folder, "met")
+    met = met.groupBy("node").agg(F.sum("met").alias("met"))
+    meeting = stored(nodes.join(met, "node").filter("met >= least").select("node"), folder, "meeting")
     documents = stored(sets.select("doc_id", "n", "node"), folder, "documents")
-    discard(folder, "sets")
-    ids = meeting.select(F.col("doc_id").alias("_id")).distinct()
-    full = texts.join(ids, texts["doc_id"].eqNullSafe(F.col("_id")), "left_semi").mapInArrow(
-        lambda b: _full_sets(b, words, lower), "node long, grams array<long>")
-    full = stored(full.join(meeting.select("node"), "node", "left_semi").dropDuplicates(["node"]), folder, "full")
+    discard(folder, "sets", "met")
+    full = texts.select("text").mapInArrow(lambda b: _full_sets(b, words, lower), "node long, grams array<long>")
+    full = stored(full.join(meeting, "node", "left_semi").dropDuplicates(["node"]), folder, "full")
     often = full.select(F.explode("grams").alias("gram")).groupBy("gram").agg(F.count(F.lit(1)).alias("often"))
     often = stored(often.filter("often > 1"), folder, "often")
-    entries = stored(_rare_entries(full, often, nodes, percent), folder, "entries")
+    entries = stored_in_parts((_rare_entries(full.filter(part_of("node", part)), often, nodes, percent) for part in range(PARTS)),
+                              folder, "entries")
+    discard(folder, "often")
     bounds = stored(nodes.join(entries.select("node", "own").distinct(), "node"), folder, "bounds")
 
     def linked(pairs: DataFrame, name: str) -> DataFrame:
@@ -249,7 +263,7 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80, lower: bo
         "node", "doc_id", F.coalesce("component", "node").alias("component")), folder, "members")
     smallest = member.groupBy("component").agg(F.min("doc_id").alias("component_id"))
     names = stored(member.join(smallest, "component").select("node", "component_id"), folder, "names")
-    discard(folder, "nodes", "meeting", "full", "often", "entries", "bounds", "heads", "head-links", "head-groups", "placed",
+    discard(folder, "nodes", "meeting", "full", "entries", "bounds", "heads", "head-links", "head-groups", "placed",
             "stray-links", "all-groups", "members")
     out = documents.join(names, "node", "left")
     return out.select("doc_id", F.col("n").alias("n_shingles"),

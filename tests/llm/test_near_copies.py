@@ -5,6 +5,7 @@ from __future__ import annotations
 import itertools
 import random
 
+from kestrel.llm import near_copies
 from kestrel.llm.near_copies import drop_near_copies, similar_groups
 
 
@@ -35,3 +36,25 @@ def test_links_in_a_large_family_of_edited_texts_equal_brute_force(spark):
     docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
     found = {r.doc_id: r.component_id for r in similar_groups(docs, words=1, percent=88).collect()}
     assert found == dict(enumerate(component))
+
+
+def test_texts_are_read_into_sets_without_a_shuffle(spark, monkeypatch):
+    below, stored = [], near_copies.stored
+
+    def planned(df, folder, name):
+        lines = df._jdf.queryExecution().executedPlan().toString().splitlines()
+        for at, line in enumerate(lines):
+            if "MapInArrow" in line:
+                depth = line.index("MapInArrow")
+                below.append([])
+                for later in lines[at + 1:]:
+                    if len(later) - len(later.lstrip(" :+-*()0123456789")) <= depth:
+                        break
+                    below[-1].append(later)
+        return stored(df, folder, name)
+
+    monkeypatch.setattr(near_copies, "stored", planned)
+    docs = spark.createDataFrame([(i, f"one two three {i // 2}") for i in range(6)], "doc_id long, text string")
+    assert sorted(r.component_id for r in similar_groups(docs, words=1, percent=90).collect()) == [0, 0, 2, 2, 4, 4]
+    assert len(below) == 2 and all(below)
+    assert not [line for lines in below for line in lines if "Exchange" in line or "Join" in line]
