@@ -22,10 +22,13 @@ SLICE_BYTES = 2_000_000
 #: Slices whose words are looked up together: the more, the fewer words occur in several lookups.
 SLICES_PER_LOOKUP = 8
 #: Words remembered by a worker process; beyond it the memory starts afresh.
-REMEMBERED_WORDS = 1_000_000
+REMEMBERED_WORDS = 300_000
 #: Punctuation after a word; not the apostrophe, which can join the letters after it.
 _TAIL = "!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"
 _WORDS_PER_LINE = 1000
+_WORDS_AT_ONCE = 50_000
+#: Lines given to the tokenizer at once; its results take many times the memory of the ids.
+_LINES_PER_CALL = 32
 
 
 def default_tokenizer() -> str:
@@ -53,11 +56,14 @@ class WordEncoder:
         self.ends_word[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
         self.known: dict[str, bytes] = {"": b""}
 
-    def _encode(self, texts: list[str]) -> list[np.ndarray]:
-        return [np.array(x.ids, "<u4") for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+    def _encode(self, texts: list[str]) -> Iterator[np.ndarray]:
+        for at in range(0, len(texts), _LINES_PER_CALL):
+            for found in self.tokenizer.encode_batch_fast(texts[at:at + _LINES_PER_CALL], add_special_tokens=False):
+                yield np.array(found.ids, "<u4")
 
-    def _learn(self, parts: list[str]) -> None:
-        """Encode ``parts``: words of letters many to a line, which is faster, the others alone."""
+    def _learn(self, parts: list[str]) -> dict[str, bytes]:
+        """The ids of each of ``parts``: words of letters many to a line, which is faster, the others alone."""
+        learnt: dict[str, bytes] = {}
         alone = [part for part in parts if not part.isalpha()]
         plain = [part for part in parts if part.isalpha()]
         lines = [plain[i:i + _WORDS_PER_LINE] for i in range(0, len(plain), _WORDS_PER_LINE)]
@@ -65,23 +71,28 @@ class WordEncoder:
             ends = (4 * (np.flatnonzero(self.ends_word[ids]) + 1)).tolist()
             if len(ends) == len(line):
                 raw = ids.tobytes()
-                self.known.update(zip(line, map(raw.__getitem__, map(slice, [0, *ends], ends))))
+                learnt.update(zip(line, map(raw.__getitem__, map(slice, [0, *ends], ends))))
             else:
                 alone += line
-        self.known.update(zip(alone, (ids.tobytes() for ids in self._encode(alone))))
+        learnt.update(zip(alone, (ids.tobytes() for ids in self._encode(alone))))
+        return learnt
 
-    def _ids(self, words: list[str]) -> list[bytes]:
-        """The ids of each word, from memory where it was met before."""
+    def _ids(self, words: list[str], often: np.ndarray) -> list[bytes]:
+        """The ids of each word, from memory where it was met before.  Only words that are there ``often``
+        are remembered: most distinct words of a corpus hardly ever return."""
         if len(self.known) > REMEMBERED_WORDS:
             self.known = {"": b""}
         known = self.known
         ids = list(map(known.get, words))
-        new = [i for i, found in enumerate(ids) if found is None]
-        parts = [_split(words[i]) for i in new]
-        if missing := {part for pair in parts for part in pair if part not in known}:
-            self._learn(list(missing))
-        for i, (core, tail) in zip(new, parts):
-            ids[i] = known[words[i]] = known[core] + known[tail] if tail else known[core]
+        unknown = [i for i, found in enumerate(ids) if found is None]
+        for at in range(0, len(unknown), _WORDS_AT_ONCE):
+            new = unknown[at:at + _WORDS_AT_ONCE]
+            parts = [_split(words[i]) for i in new]
+            learnt = self._learn(list({part for pair in parts for part in pair if part not in known}))
+            of = lambda part: known[part] if part in known else learnt[part]
+            for i, (core, tail) in zip(new, parts):
+                ids[i] = of(core) + of(tail) if tail else of(core)
+            known.update((words[i], ids[i]) for i in new if often[i])
         return ids
 
     def encode(self, texts: pa.Array, end_id: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -96,12 +107,15 @@ class WordEncoder:
         for at in range(0, len(cuts) - 1, SLICES_PER_LOOKUP):
             rows = cuts[at:at + SLICES_PER_LOOKUP + 1]
             words = pc.ascii_split_whitespace(texts.slice(rows[0], rows[-1] - rows[0]))
+            offsets = words.offsets.to_numpy() - words.offsets[0].as_py()
             coded = words.flatten().dictionary_encode()
-            ids = self._ids(coded.dictionary.to_pylist())
+            index = coded.indices.to_numpy(zero_copy_only=False)
+            distinct = coded.dictionary.to_pylist()
+            del words, coded
+            pa.default_memory_pool().release_unused()  # else the process keeps it, also through later work
+            ids = self._ids(distinct, np.bincount(index, minlength=len(distinct)) > 1)
             sizes = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
             starts, flat = np.cumsum(sizes) - sizes, np.frombuffer(b"".join(ids), "<u4")
-            index = coded.indices.to_numpy(zero_copy_only=False)
-            offsets = words.offsets.to_numpy() - words.offsets[0].as_py()
             for first, stop in zip(rows, rows[1:]):
                 edges = offsets[first - rows[0]:stop - rows[0] + 1]
                 yield first, *_lay_out(index[edges[0]:edges[-1]], edges - edges[0], starts, sizes, flat, end_id)

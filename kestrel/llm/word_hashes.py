@@ -48,6 +48,8 @@ def slices(texts: pa.Array, lower: bool = False) -> Iterator[tuple[int, pa.Array
         hashes = distinct[coded.indices.to_numpy(zero_copy_only=False)] if len(words) else np.empty(0, np.uint64)
         yield row, words, hashes, edges
         row = stop
+        del part, split, words, coded
+    pa.default_memory_pool().release_unused()  # else the process keeps it, also through later work
 
 
 def windows(hashes: np.ndarray, starts: np.ndarray, lengths: np.ndarray | int) -> np.ndarray:

@@ -19,3 +19,12 @@ def test_known_words_are_looked_up_without_taking_them_apart(monkeypatch):
         for text, ids in zip(texts.to_pylist(), found, strict=True):
             assert np.array_equal(ids, encoder.tokenizer.encode(text or "", add_special_tokens=False).ids + [1])
     assert len(taken_apart) == len(set(taken_apart))
+
+
+def test_only_words_that_return_take_up_memory():
+    # made-up words; those that start with "once" stand in one text only
+    texts = pa.array([f"common word{i % 3}, once{i}" for i in range(500)])
+    encoder = encoding.WordEncoder(encoding.default_tokenizer())
+    found = [ids[a:b].tolist() for _, ids, edges in encoder.encode(texts, 1) for a, b in zip(edges, edges[1:])]
+    assert found == [encoder.tokenizer.encode(text, add_special_tokens=False).ids + [1] for text in texts.to_pylist()]
+    assert set(encoder.known) == {"", "common", "word0,", "word1,", "word2,"}
