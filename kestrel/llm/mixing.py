@@ -24,6 +24,8 @@ WORD = r"[^\x20\x09-\x0D]+"
 NEWTON_STEPS = 64
 #: Documents of one source and size are dealt into buckets of about this many rows of the whole table.
 ROWS_PER_BUCKET = 100_000
+#: Sources times document lengths up to which every task gets the whole table of places, some 50 MB.
+BROADCAST_PLACES = 500_000
 
 
 def word_count(text: Column) -> Column:
@@ -136,11 +138,14 @@ def apply_mix(docs: DataFrame, mix: DataFrame) -> DataFrame:
     Rows that repeat an id, a source and a size all take the largest number of copies found for them.
 
     Documents of a source and size take equally many copies but for one more up to a place in
-    their order.  That place is all a row needs to know, so texts are not shuffled while the
-    table of places is small enough for Spark to broadcast."""
+    their order.  That place is all a row needs to know.  The table of places grows with the sources
+    and lengths, not with the documents; up to ``BROADCAST_PLACES`` rows it goes to the texts, so that
+    these are not shuffled."""
     folder = new_run_dir(docs.sparkSession, "mixing")
     least, most = F.min("copies"), F.max(F.struct("copies", draw_order(F.col("doc_id")).alias("last")))
     places = stored(mix.groupBy(F.col("source").alias("of"), "size").agg(least.alias("least"), most.alias("most")), folder, "places")
+    if places.count() <= BROADCAST_PLACES:
+        places = F.broadcast(places)
     rows = whole_rows(docs)
     same = F.col("row.source").eqNullSafe(F.col("of")) & (word_count(F.col("row.text")) == F.col("size"))
     copies = F.when(draw_order(F.col("row.doc_id")) <= F.col("most.last"), F.col("most.copies")).otherwise(F.col("least"))

@@ -39,6 +39,17 @@ def test_the_mix_repeats_each_row_as_often_as_planned(docs):
     assert len(set(planned.values())) > 1
 
 
+def test_texts_are_repeated_without_a_shuffle(spark, docs):
+    mix, name = mix_sources(docs), "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(name)
+    spark.conf.set(name, -1)
+    try:
+        plan = apply_mix(docs, mix)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set(name, before)
+    assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
+
+
 def test_one_row_of_each_text_stays(docs, index):
     kept = drop_copies(docs, index)
     assert kept.columns == docs.columns
