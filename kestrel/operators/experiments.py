ab_clean_cohort: find clean participants with one shuffle

Symptom: ab_clean_cohort wrote 124 MB and read 153 MB of shuffle data for 0.02 GB of input.
Evidence: counting distinct tests and arms per user made three rows of every participant row and shuffled them twice, and the query needs the clean participants three times.
Fix: a user's least and greatest arm and the number of rows in other tests tell the same, and are combined before a single shuffle.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 463 -> 357 s, shuffle 1.29 -> 0.66 GB, spill 0.00 -> 0.00 GB, read 0.28 -> 0.46 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 388 -> 348 MB; at 6 GB of input CPU 1262 -> 838 s, shuffle 7.73 -> 3.87 GB, spill 0.00 -> 0.00 GB, read 1.57 -> 2.69 GB, longest task 13 -> 11 s, peak JVM execution memory of a task 470 -> 470 MB; with hot keys, at 1 GB of input CPU 447 -> 321 s, shuffle 1.22 -> 0.60 GB, spill 0.00 -> 0.00 GB, read 0.26 -> 0.42 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 575 -> 538 MB.

@@ -52,14 +52,14 @@ def contamination(participants: DataFrame, user: str = "user_id", test: str = "a
 def clean_participants(participants: DataFrame, studied: str, user: str = "user_id",
                        test: str = "ab_test", arm: str = "group") -> DataFrame:
     """(user, arm) of users in the studied test, in no other test, and in
-    exactly one of its arms."""
+    exactly one of its arms.  A user is in one arm when their least and
+    greatest arm are the same, so no distinct values have to be counted."""
+    in_studied = F.col(test) == studied
+    studied_arm = F.when(in_studied, F.col(arm))
     per_user = participants.where(F.col(user).isNotNull()).groupBy(user).agg(
-        F.count_distinct(test).alias("_tests"),
-        F.max((F.col(test) == studied).cast("int")).alias("_in_studied"),
-        F.count_distinct(F.when(F.col(test) == studied, F.col(arm))).alias("_arms"),
-        F.max(F.when(F.col(test) == studied, F.col(arm))).alias(arm))
-    return per_user.where((F.col("_tests") == 1) & (F.col("_in_studied") == 1) & (F.col("_arms") == 1)) \
-        .select(user, arm)
+        F.count_if(~in_studied).alias("_elsewhere"),
+        F.min(studied_arm).alias("_least_arm"), F.max(studied_arm).alias(arm))
+    return per_user.where((F.col("_elsewhere") == 0) & (F.col("_least_arm") == F.col(arm))).select(user, arm)
 
 
 def lifetime_days(events: DataFrame, user: str, ts: str, first: str = "first_day",
