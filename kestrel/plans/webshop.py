ab_conversion_test: drop repeated events last, from participants alone

Symptom: ab_conversion_test wrote 108 MB and read 111 MB of shuffle data for 0.02 GB of input.
Evidence: all events were shuffled once by their whole key to drop repeats and again by user to join the arms, both twice over, because the users' first days come from the same rows.
Fix: events are joined to their users and first days before repeats are dropped; conversion counts users, which repeats do not change, so there Spark leaves the step out.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 395 -> 275 s, shuffle 1.38 -> 0.48 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.34 GB, longest task 7 -> 10 s, peak JVM execution memory of a task 426 -> 386 MB; at 6 GB of input CPU 1131 -> 619 s, shuffle 8.36 -> 2.91 GB, spill 0.00 -> 0.00 GB, read 2.13 -> 2.03 GB, longest task 17 -> 12 s, peak JVM execution memory of a task 470 -> 456 MB; with hot keys, at 1 GB of input CPU 385 -> 281 s, shuffle 1.29 -> 0.44 GB, spill 0.00 -> 0.00 GB, read 0.33 -> 0.31 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 610 -> 572 MB.

@@ -35,17 +35,27 @@ def event_problem() -> Column:
             .when(~F.col("event_name").isin(*EVENT_NAMES), "unknown event_name"))
 
 
-def clean_events(events: DataFrame) -> DataFrame:
-    """Distinct valid events (NULL details equal) with their event_day."""
-    return (events.where(event_problem().isNull()).select(*EVENT_KEY).distinct()
+def clean_events(events: DataFrame, *more: str) -> DataFrame:
+    """Distinct valid events (NULL details equal) with their event_day; ``more``
+    names columns to keep that depend on the event alone."""
+    return (events.where(event_problem().isNull()).select(*EVENT_KEY, *more).distinct()
             .withColumn("event_day", F.to_date("event_dt")))
 
 
-def cohort(participants: DataFrame, events: DataFrame, studied: str = STUDIED_TEST) -> DataFrame:
-    """Events of clean participants of ``studied`` with arm, first day and day since first."""
+def cohort(participants: DataFrame, events: DataFrame, studied: str = STUDIED_TEST,
+           spread: bool = True) -> DataFrame:
+    """Events of clean participants of ``studied`` with arm, first day and day since first.
+
+    Repeated events do not change a user's first day, so they are dropped last,
+    when only the participants' events are left.  ``spread`` deals these over all
+    tasks for that, so one very active user does not fill a task.  Pass False
+    where repeats make no difference: Spark can then leave the step out."""
     users = clean_participants(participants, studied)
-    tagged = clean_events(events).drop("event_day").join(users, "user_id")
-    return lifetime_days(tagged, "user_id", "event_dt").select(
+    valid = events.where(event_problem().isNull()).select(*EVENT_KEY)
+    dated = lifetime_days(valid.join(users, "user_id"), "user_id", "event_dt")
+    if spread:
+        dated = dated.repartition("user_id", "event_dt")
+    return clean_events(dated, "group", "first_day", "day_since_first").select(
         "user_id", "group", "event_dt", "event_name", "details", "first_day", "day_since_first")
 
 
@@ -53,8 +63,8 @@ def _tables(spark: SparkSession, root: str):
     return read_table(spark, root, "ab_participants"), read_table(spark, root, "ab_events")
 
 
-def _window(spark: SparkSession, root: str) -> DataFrame:
-    return cohort(*_tables(spark, root)).where(F.col("day_since_first").between(0, LIFETIME_DAYS))
+def _window(spark: SparkSession, root: str, spread: bool = True) -> DataFrame:
+    return cohort(*_tables(spark, root), spread=spread).where(F.col("day_since_first").between(0, LIFETIME_DAYS))
 
 
 def ab_participant_balance(spark: SparkSession, root: str) -> DataFrame:
@@ -109,8 +119,9 @@ def ab_event_counts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def ab_conversion_test(spark: SparkSession, root: str) -> DataFrame:
-    """Seven-day purchase conversion per arm, lift and one-sided pooled z-test."""
-    return conversion(_window(spark, root), "user_id", "group", F.col("event_name") == "purchase")
+    """Seven-day purchase conversion per arm, lift and one-sided pooled z-test.
+    Users are counted once, however often an event is repeated."""
+    return conversion(_window(spark, root, spread=False), "user_id", "group", F.col("event_name") == "purchase")
 
 
 def ab_revenue_per_user(spark: SparkSession, root: str) -> DataFrame:
