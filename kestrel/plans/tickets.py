@@ -23,7 +23,7 @@ from kestrel.operators.inference import rank_and_normality_tests
 from kestrel.operators.outliers import iqr_fences, trim_below_group_quantile
 from kestrel.operators.profile import (downcast, downcast_plan, profile_categories, profile_duplicates,
                                        profile_table)
-from kestrel.operators.sequence import previous_values
+from kestrel.operators.sequence import frequent, previous_values
 from kestrel.operators.setops import membership_masks, overlap_two
 from kestrel.session import new_run_dir
 from kestrel.sources.tables import read_table
@@ -166,7 +166,7 @@ def order_gaps(orders: DataFrame) -> DataFrame:
     timestamp then order id; NULL on a first order."""
     prev = previous_values(orders, "user_id", ["created_ts_msk", "order_id"],
                            ["created_ts_msk", "created_dt_msk"],
-                           bucket=F.to_date("created_ts_msk"))
+                           bucket=F.to_date("created_ts_msk"), large=frequent(orders, "user_id"))
     return prev.select(
         "order_id", "user_id",
         hours_between(F.col("prev_created_ts_msk"), F.col("created_ts_msk")).alias("hours_since_prev"),
